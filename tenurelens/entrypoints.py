@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CONFIG as CFG
+from tenurelens.config import DEFAULT_CELL_VERSION
+from tenurelens.operators import cells as c
 from tenurelens.operators import issues as iss
 from tenurelens.operators import profiles as prof
 from tenurelens.operators import shares as sh
 from tenurelens.operators import worklogs as wl
+from tenurelens.operators import model as m
+from tenurelens.plans import analysis as an
 from tenurelens.plans import features as feat
+from tenurelens.plans import publishing as pub
+from tenurelens.session import work_path
+from tenurelens.sources.storage import path_exists, write_parquet
 from tenurelens.sources.tables import TrackerTables
 
 
@@ -24,6 +31,15 @@ def _t(spark: SparkSession, root: str) -> TrackerTables:
     return TrackerTables(spark, root)
 
 
+def _slug(root: str) -> str:
+    """A folder name for outputs derived from one data folder."""
+    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in root.strip("/")) or "data"
+
+
+def _out(spark: SparkSession, root: str, *parts: str) -> str:
+    return work_path(spark, "jobs", _slug(root), *parts)
+
+
 # Work-log measures
 
 def work_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -149,6 +165,11 @@ def prepare_features_plan(spark: SparkSession, root: str) -> DataFrame:
     return feat.prepare_features(t.issues, t.worklogs, t.priorities, CFG)
 
 
+def prepare_features(spark: SparkSession, root: str) -> DataFrame:
+    """Build the feature table, store it (replacing an earlier one) and read it back."""
+    return write_parquet(prepare_features_plan(spark, root), _out(spark, root, "features"))
+
+
 def features_before_year(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return feat.features_before_year(t.issues, t.worklogs, t.priorities, 2015, CFG).select(
@@ -156,4 +177,143 @@ def features_before_year(spark: SparkSession, root: str) -> DataFrame:
         "normal", "high", "issuetype1", "is_off")
 
 
+# Classifier
+
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    return prepare_features(spark, root)
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    return m.assemble_features(_stored_features(spark, root))
+
+
+def training_sample(spark: SparkSession, root: str) -> DataFrame:
+    return m.training_sample(assemble_features(spark, root))
+
+
+def holdout_rest(spark: SparkSession, root: str) -> DataFrame:
+    rows = assemble_features(spark, root)
+    return m.holdout_rest(rows, m.training_sample(rows))
+
+
+def _fit(spark: SparkSession, root: str):
+    table = _stored_features(spark, root)
+    return table, m.train_classifier(m.training_sample(table))
+
+
+def train_classifier(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _fit(spark, root)
+    return m.coefficients(spark, model)
+
+
+def _model_path(spark: SparkSession, root: str) -> str:
+    return _out(spark, root, "model")
+
+
+def persist_model(spark: SparkSession, root: str) -> DataFrame:
+    table, model = _fit(spark, root)
+    reloaded = m.persist_model(model, _model_path(spark, root))
+    return m.score(reloaded, table)
+
+
+def score_staff(spark: SparkSession, root: str) -> DataFrame:
+    table, model = _fit(spark, root)
+    return m.score(model, table, keep=("staff", "label")).select(
+        "staff", "label", "probability", "prediction")
+
+
+def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    table, model = _fit(spark, root)
+    return write_parquet(an.holdout_evaluation(table, model), _out(spark, root, "holdout_metrics"))
+
+
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score features prepared as of 2015-05-31 with the model saved by `persist_model`."""
+    import datetime as dt
+    from dataclasses import replace
+    path = _model_path(spark, root)
+    if not path_exists(spark, path + "/metadata"):
+        persist_model(spark, root)
+    t = _t(spark, root)
+    later = feat.prepare_features(t.issues, t.worklogs, t.priorities,
+                                  replace(CFG, as_of=dt.date(2015, 5, 31)))
+    return m.score(m.load_model(path), later)
+
+
+def analyze_features(spark: SparkSession, root: str) -> DataFrame:
+    result = an.analyze_features(_stored_features(spark, root), _model_path(spark, root),
+                                 _out(spark, root, "analysis"))
+    return result.scores
+
+
+def analyze_with_estimator(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis job with a random forest in place of logistic regression."""
+    from pyspark.ml.classification import RandomForestClassifier
+    forest = RandomForestClassifier(featuresCol=m.VECTOR_COLUMN, labelCol="label",
+                                    numTrees=50, maxDepth=5, seed=11)
+    result = an.analyze_features(_stored_features(spark, root), _out(spark, root, "forest_model"),
+                                 _out(spark, root, "forest_analysis"), estimator=forest)
+    return result.scores
+
+
+# Serving store
+
+def upsert_cells(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return c.upsert_cells(t.served_cells, t.cell_puts, max_versions=1)
+
+
+def relation_cells(spark: SparkSession, root: str) -> DataFrame:
+    wl_ = _t(spark, root).worklogs
+    edges = wl_.select(F.col("author").alias("row_key"), F.col("issueid").alias("target"))
+    return c.relation_cells(edges, "issues", DEFAULT_CELL_VERSION)
+
+
+def link_assigned_issues(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pub.link_assigned_issues(t.issues, t.served_cells, _out(spark, root, "links_store"))
+
+
+def lookup_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return c.lookup_rows(t.served_cells, t.cell_gets)
+
+
+def lookup_family(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return c.lookup_family(t.served_cells, t.cell_gets)
+
+
+def lookup_versions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return c.lookup_versions(t.served_cells, t.cell_gets, 3)
+
+
+def lookup_family_versions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return c.lookup_family_versions(t.served_cells, t.cell_gets, 3)
+
+
+def serve_cell_gets(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    store = c.upsert_cells(t.served_cells, t.cell_puts, max_versions=None, rank_column="_pos")
+    return c.answer_gets(store, t.cell_gets)
+
+
+def cells_to_profile(spark: SparkSession, root: str) -> DataFrame:
+    return c.cells_to_profile(_t(spark, root).served_cells)
+
+
+def serving_staleness(spark: SparkSession, root: str) -> DataFrame:
+    return c.serving_staleness(_t(spark, root).served_cells)
+
+
+def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Score everyone and merge their cells into the given store at the default version."""
+    features = _stored_features(spark, root)
+    result = an.analyze_features(features, _model_path(spark, root), _out(spark, root, "analysis"))
+    return pub.publish_predictions(features, result.scores, _t(spark, root).served_cells,
+                                   _out(spark, root, "prediction_store"), DEFAULT_CELL_VERSION)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
