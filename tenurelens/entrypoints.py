@@ -23,6 +23,7 @@ from tenurelens.plans import analysis as an
 from tenurelens.plans import features as feat
 from tenurelens.plans import publishing as pub
 from tenurelens.session import work_path
+from tenurelens.sources import dumps
 from tenurelens.sources.storage import path_exists, write_parquet
 from tenurelens.sources.tables import TrackerTables
 
@@ -316,4 +317,30 @@ def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
                                    _out(spark, root, "prediction_store"), DEFAULT_CELL_VERSION)
 
 
+# Raw exports
+
+def _import(spark: SparkSession, root: str, file_name: str, table: str,
+            with_line_id: bool = True) -> DataFrame:
+    result = dumps.import_dump_to(_t(spark, root).dump_lines, file_name,
+                                  _out(spark, root, "imported", table),
+                                  _out(spark, root, "quarantine", table), with_line_id)
+    return result.records
+
+
+def import_worklog_dump(spark: SparkSession, root: str) -> DataFrame:
+    return _import(spark, root, "worklog.csv", "worklogs")
+
+
+def import_issue_dump(spark: SparkSession, root: str) -> DataFrame:
+    return _import(spark, root, "issue.csv", "issues")
+
+
+def import_priority_dump(spark: SparkSession, root: str) -> DataFrame:
+    return _import(spark, root, "priority.csv", "priorities", with_line_id=False)
+
+
+def quarantine_dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    return dumps.quarantine_dump_lines(_t(spark, root).dump_lines)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
