@@ -23,7 +23,11 @@ from tenurelens.plans import analysis as an
 from tenurelens.plans import features as feat
 from tenurelens.plans import publishing as pub
 from tenurelens.session import work_path
+from tenurelens import schemas
+from tenurelens.plans import attrition_job as job
+from tenurelens.sources import delimited as text
 from tenurelens.sources import dumps
+from tenurelens.sources import tables as tbl
 from tenurelens.sources.storage import path_exists, write_parquet
 from tenurelens.sources.tables import TrackerTables
 
@@ -343,4 +347,61 @@ def quarantine_dump_lines(spark: SparkSession, root: str) -> DataFrame:
     return dumps.quarantine_dump_lines(_t(spark, root).dump_lines)
 
 
+# Tables and text
+
+def _namespace(spark: SparkSession, root: str) -> str:
+    name = "work_" + "".join(ch if ch.isalnum() else "_" for ch in _slug(root))[-40:]
+    return tbl.ensure_namespace(spark, name, _out(spark, root, "warehouse"))
+
+
+def scan_table(spark: SparkSession, root: str) -> DataFrame:
+    return tbl.scan_table(spark, "worklogs", root)
+
+
+def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
+    ns = _namespace(spark, root)
+    rows = _t(spark, root).issues.select("id", "assignee", "issuetype", "priority", "created",
+                                         "timeoriginalestimate", "timespent")
+    return tbl.snapshot_table(rows, f"`{ns}`.issues_snapshot", "overwrite")
+
+
+DAILY_SECONDS = schemas._struct(("staff", schemas.S), ("log_date", schemas.T.DateType()),
+                                ("seconds", schemas.L))
+
+
+def overwrite_table(spark: SparkSession, root: str) -> DataFrame:
+    ns = _namespace(spark, root)
+    rows = _t(spark, root).worklogs.select("author", "startdate", "timeworked")
+    return tbl.overwrite_table(rows, f"`{ns}`.daily_seconds", DAILY_SECONDS)
+
+
+def write_delimited_table(spark: SparkSession, root: str) -> DataFrame:
+    ns = _namespace(spark, root)
+    stored = text.write_delimited_table(_stored_features(spark, root), f"`{ns}`.features_text")
+    return stored.select("staff", "avg_timespent", "diff_time", "times_sat_sun", "times_ten",
+                         "num_daysoff", "normal", "issuetype1", "is_off")
+
+
+ISSUE_TEXT = schemas._struct(("id", schemas.L), ("pkey", schemas.S), ("assignee", schemas.S),
+                             ("summary", schemas.S), ("description", schemas.S))
+
+
+def export_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """Export issue text columns to a folder and read the folder back by position."""
+    path = _out(spark, root, "exports", "issues")
+    text.export_delimited(_t(spark, root).issues.select(*ISSUE_TEXT.names), path)
+    return text.load_delimited(spark, path, ISSUE_TEXT)
+
+
+def snapshot_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    return job.snapshot_source_tables(_t(spark, root), _namespace(spark, root), 2015)
+
+
+def run_attrition_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job in a fresh run folder; returns the published store."""
+    import uuid
+    run_root = _out(spark, root, "runs", uuid.uuid4().hex)
+    return job.run_attrition_job(spark, _t(spark, root), run_root)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
