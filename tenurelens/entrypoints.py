@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CONFIG as CFG
 from tenurelens.config import DEFAULT_CELL_VERSION
+from tenurelens.operators import approx
 from tenurelens.operators import cells as c
 from tenurelens.operators import issues as iss
 from tenurelens.operators import profiles as prof
@@ -404,4 +405,18 @@ def run_attrition_job(spark: SparkSession, root: str) -> DataFrame:
     return job.run_attrition_job(spark, _t(spark, root), run_root)
 
 
+# Approximate summaries
+
+def approx_active_authors_per_week(spark: SparkSession, root: str) -> DataFrame:
+    return approx.active_authors_per_week(_t(spark, root).worklogs, CFG.day_shift)
+
+
+def approx_daily_seconds_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.daily_seconds_quantiles(_t(spark, root).worklogs)
+
+
+def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.feature_quantiles(prepare_features_plan(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
