@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenurelens.config import FEATURE_COLUMNS, LABEL_COLUMN
 from tenurelens.functions.sampling import in_sample
+from tenurelens.operators.profiles import FEATURE_TABLE_SQL
 
 VECTOR_COLUMN = "features_vec"
 
@@ -148,3 +149,15 @@ SELECT CASE WHEN tp + tn + fp + fn = 0 THEN NULL ELSE (tp + tn) / (tp + tn + fp
        CASE WHEN tn + fn = 0 THEN NULL ELSE tn / (tn + fn) END AS npv
 FROM counts
 """
+
+
+# Reference SQL (DuckDB) for the assembled rows and the key-hash split.
+ASSEMBLE_FEATURES_SQL = (
+    "SELECT staff, [" + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in FEATURE_COLUMNS)
+    + "] AS features, CAST(is_off AS DOUBLE) AS label FROM (" + FEATURE_TABLE_SQL + ")")
+
+_IN_SAMPLE = "CAST('0x' || substr(md5('11:' || staff), 1, 8) AS UBIGINT) < 0.7 * 4294967296"
+
+TRAINING_SAMPLE_SQL = f"SELECT * FROM ({ASSEMBLE_FEATURES_SQL}) WHERE {_IN_SAMPLE}"
+
+HOLDOUT_REST_SQL = f"SELECT * FROM ({ASSEMBLE_FEATURES_SQL}) WHERE NOT ({_IN_SAMPLE})"
