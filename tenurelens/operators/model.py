@@ -53,7 +53,7 @@ def default_estimator(max_iter: int = 1000) -> Estimator:
     """Logistic regression with no intercept and no penalty."""
     return LogisticRegression(featuresCol=VECTOR_COLUMN, labelCol="label", maxIter=max_iter,
                               regParam=0.0, elasticNetParam=0.0, fitIntercept=False,
-                              standardization=True, tol=1e-12, threshold=0.5)
+                              standardization=True, tol=1e-10, threshold=0.5)
 
 
 def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE_COLUMNS) -> Pipeline:
@@ -65,10 +65,22 @@ def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE
     return Pipeline(stages=[prep, assembler, estimator or default_estimator()])
 
 
+# Training rows per task.  Iterative solvers run one job per iteration, so a
+# small table spread over many tasks pays the task overhead hundreds of times.
+ROWS_PER_TRAINING_TASK = 500_000
+
+
+def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> DataFrame:
+    """Merge partitions (without a shuffle) so each holds about `rows_per_task` rows."""
+    n = df.count()
+    want = max(1, -(-n // rows_per_task))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def train_classifier(training: DataFrame, estimator: Estimator | None = None,
                      feature_columns=FEATURE_COLUMNS) -> PipelineModel:
-    """Fit the pipeline on feature-table rows."""
-    return feature_pipeline(estimator, feature_columns).fit(training)
+    """Fit the pipeline on feature-table rows (one row per person)."""
+    return feature_pipeline(estimator, feature_columns).fit(right_sized(training))
 
 
 def coefficients(spark: SparkSession, model: PipelineModel,
