@@ -66,3 +66,43 @@ def value_parses(text: Column, dtype: T.DataType, required: bool = False) -> Col
     if required:
         return text.isNotNull() & typed.isNotNull()
     return text.isNull() | typed.isNotNull()
+
+
+def _kind(dtype: T.DataType, required: bool) -> str:
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        base = "long" if isinstance(dtype, T.LongType) else "int"
+    elif isinstance(dtype, T.TimestampNTZType):
+        base = "ts"
+    else:
+        base = "text"
+    return base + ("!" if required else "")
+
+
+def _field_ok(value: Column, kind: Column) -> Column:
+    def ok(dtype):
+        return typed_value(value, dtype).isNotNull()
+    return (F.when(kind.endswith("!") & value.isNull(), F.lit(False))
+            .when(value.isNull(), F.lit(True))
+            .when(kind.startswith("long"), ok(T.LongType()))
+            .when(kind.startswith("int"), ok(T.IntegerType()))
+            .when(kind.startswith("ts"), ok(T.TimestampNTZType()))
+            .otherwise(F.lit(True)))
+
+
+def line_reason(text: Column, raw: Column, schema: T.StructType, required=("id",)) -> Column:
+    """'blank', 'field_count', 'bad_value', or null for an importable record.
+
+    `raw` is referenced once (bound through a one-element array), so the
+    field split is not repeated per field even when the optimizer inlines
+    this expression into a filter.
+    """
+    n = len(schema.fields)
+    kinds = F.array(*[F.lit(_kind(f.dataType, f.name in required)) for f in schema.fields])
+
+    def judge(r: Column) -> Column:
+        values = decode_fields(r)
+        all_ok = F.forall(F.zip_with(values, kinds, _field_ok), lambda b: b)
+        return (F.when(text == "", F.lit("blank"))
+                .when((F.array_join(r, ",") != text) | (F.size(r) != n), F.lit("field_count"))
+                .when(~all_ok, F.lit("bad_value")))
+    return F.element_at(F.transform(F.array(raw), judge), 1)

@@ -39,22 +39,11 @@ def classify_lines(lines: DataFrame, file_name: str, schema: T.StructType) -> Da
 
     `reason` is null for an importable record.
     """
-    text = d.strip_line_end(F.col("line"))
-    raw = d.raw_fields(F.col("_text"))
-    fields = d.decode_fields(F.col("_raw"))
-    n = len(schema.fields)
-    ok = F.lit(True)
-    for i, f in enumerate(schema.fields):
-        ok = ok & d.value_parses(F.col("_fields")[i], f.dataType, required=(f.name == "id"))
-    reason = (F.when(F.col("_text") == "", "blank")
-              .when(~d.well_formed(F.col("_text"), F.col("_raw")) | (F.size("_fields") != n),
-                    "field_count")
-              .when(~ok, "bad_value"))
     return (lines.where((file_kind(F.col("file")) == file_name) & (F.col("line_no") != 1))
-            .withColumn("_text", text)
-            .withColumn("_raw", raw)
-            .withColumn("_fields", fields)
-            .withColumn("reason", reason))
+            .withColumn("_text", d.strip_line_end(F.col("line")))
+            .withColumn("_raw", d.raw_fields(F.col("_text")))
+            .withColumn("_fields", d.decode_fields(F.col("_raw")))
+            .withColumn("reason", d.line_reason(F.col("_text"), F.col("_raw"), schema)))
 
 
 def typed_records(classified: DataFrame, schema: T.StructType, with_line_id: bool = True) -> DataFrame:
