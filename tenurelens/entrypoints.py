@@ -89,8 +89,14 @@ def attendance_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_worklogs(spark: SparkSession, root: str) -> DataFrame:
-    return wl.dedupe_worklogs(_t(spark, root).worklogs).select(
-        "id", "issueid", "author", "startdate", "timeworked")
+    """Distinct work-log rows, reported by five columns.
+
+    Rows with equal ids are copies of each other, so the distinct rows of the
+    projection (which keeps the id) are the distinct rows of the table; the
+    projection keeps long text columns out of the shuffle.
+    """
+    return wl.dedupe_worklogs(_t(spark, root).worklogs.select(
+        "id", "issueid", "author", "startdate", "timeworked"))
 
 
 def orphan_worklogs(spark: SparkSession, root: str) -> DataFrame:

@@ -60,14 +60,6 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
-def value_parses(text: Column, dtype: T.DataType, required: bool = False) -> Column:
-    """True when `text` is null (and not required) or converts to `dtype`."""
-    typed = typed_value(text, dtype)
-    if required:
-        return text.isNotNull() & typed.isNotNull()
-    return text.isNull() | typed.isNotNull()
-
-
 def _kind(dtype: T.DataType, required: bool) -> str:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         base = "long" if isinstance(dtype, T.LongType) else "int"

@@ -82,7 +82,7 @@ def latest_versions(cells: DataFrame, n: int | None = 1, rank_column: str | None
 
 
 def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None = 1,
-                 rank_column: str | None = None) -> DataFrame:
+                 rank_column: str | None = None, store_is_merged: bool = False) -> DataFrame:
     """Merge a batch of cell writes into the store.
 
     At one cell and version an update beats a store row; among updates the
@@ -90,6 +90,12 @@ def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None
     store rows the greatest value, null lowest.  Per cell the `max_versions`
     newest versions are kept (None keeps all).  Exact repeats count once, and
     applying the same batch twice gives the same store.
+
+    `store_is_merged=True` declares that `store` is itself the output of a
+    merge with the same cap (no repeats, no ties, already capped).  Then only
+    the cells the batch touches are shuffled and re-ranked; every other cell
+    passes through a semi/anti join on the batch's cell keys, which the
+    planner can broadcast when the batch is small.
     """
     def side(df: DataFrame, src: int) -> DataFrame:
         arrived = F.col("arrived_at") if "arrived_at" in df.columns else F.lit(None)
@@ -98,7 +104,6 @@ def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None
                          arrived.cast("timestamp_ntz").alias("_arrived"),
                          put.cast("bigint").alias("_put"))
 
-    rows = side(store, 0).unionByName(side(updates, 1))
     v = F.col("value")
     rank = F.struct(
         F.col("_src").alias("src"),
@@ -107,7 +112,14 @@ def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None
         v.isNotNull().alias("has"),
         v.alias("value"),
     )
-    return _pick_versions(rows, rank, max_versions, rank_column)
+    if not store_is_merged or rank_column is not None:
+        rows = side(store, 0).unionByName(side(updates, 1))
+        return _pick_versions(rows, rank, max_versions, rank_column)
+    touched_keys = updates.select(*CELL_KEY).distinct()
+    touched = store.join(touched_keys, list(CELL_KEY), "left_semi")
+    untouched = store.join(touched_keys, list(CELL_KEY), "left_anti").select(*CELL_COLUMNS)
+    merged = _pick_versions(side(touched, 0).unionByName(side(updates, 1)), rank, max_versions)
+    return untouched.unionByName(merged)
 
 
 def _requested(cells: DataFrame, requests: DataFrame, keys: tuple[str, ...]) -> DataFrame:

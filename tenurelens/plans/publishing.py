@@ -22,14 +22,16 @@ def scored_features(features: DataFrame, scores: DataFrame) -> DataFrame:
 
 def publish_predictions(features: DataFrame, scores: DataFrame, store: DataFrame,
                         store_root: str | None = None,
-                        version: int = DEFAULT_CELL_VERSION) -> DataFrame:
+                        version: int = DEFAULT_CELL_VERSION,
+                        store_is_merged: bool = False) -> DataFrame:
     """47 content cells per scored person merged into `store` (one version kept).
 
     With `store_root` the merged store is written as its next generation and
-    returned read back.
+    returned read back.  `store_is_merged` (the store came from an earlier
+    merge) lets untouched cells skip the shuffle.
     """
     cells = c.prediction_cells(scored_features(features, scores), version)
-    merged = c.upsert_cells(store, cells, max_versions=1)
+    merged = c.upsert_cells(store, cells, max_versions=1, store_is_merged=store_is_merged)
     return publish_generation(merged, store_root) if store_root else merged
 
 
@@ -40,7 +42,9 @@ def assigned_issue_cells(issues: DataFrame, version: int = DEFAULT_CELL_VERSION)
 
 
 def link_assigned_issues(issues: DataFrame, store: DataFrame, store_root: str | None = None,
-                         version: int = DEFAULT_CELL_VERSION) -> DataFrame:
+                         version: int = DEFAULT_CELL_VERSION,
+                         store_is_merged: bool = False) -> DataFrame:
     """Merge assignee-to-issue link cells into the store (one version kept)."""
-    merged = c.upsert_cells(store, assigned_issue_cells(issues, version), max_versions=1)
+    merged = c.upsert_cells(store, assigned_issue_cells(issues, version), max_versions=1,
+                            store_is_merged=store_is_merged)
     return publish_generation(merged, store_root) if store_root else merged

@@ -66,3 +66,15 @@ def test_prediction_cells_are_47_per_person(spark, sf):
     assert c.decimal_text(F.lit(2255913.0)) is not None
     (txt,) = spark.range(1).select(c.decimal_text(F.lit(12345678.0)).alias("t")).collect()
     assert txt.t == "12345678.0"
+
+
+def test_merge_of_a_merged_store_touches_only_updated_cells(spark, sf):
+    store = spark.read.parquet(f"{sf}/served_cells.parquet")
+    puts = spark.read.parquet(f"{sf}/cell_puts.parquet")
+    half = puts.where("put_id % 2 = 0")
+    rest = puts.where("put_id % 2 = 1")
+    for cap in (1, 2, None):
+        base = c.upsert_cells(store, half, max_versions=cap).cache()
+        full = c.upsert_cells(base, rest, max_versions=cap)
+        fast = c.upsert_cells(base, rest, max_versions=cap, store_is_merged=True)
+        assert sorted(fast.collect(), key=repr) == sorted(full.collect(), key=repr)
