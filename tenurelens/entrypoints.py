@@ -29,7 +29,7 @@ from tenurelens.plans import attrition_job as job
 from tenurelens.sources import delimited as text
 from tenurelens.sources import dumps
 from tenurelens.sources import tables as tbl
-from tenurelens.sources.storage import path_exists, write_parquet
+from tenurelens.sources.storage import path_exists, publish_generation, write_parquet
 from tenurelens.sources.tables import TrackerTables
 
 
@@ -271,8 +271,10 @@ def analyze_with_estimator(spark: SparkSession, root: str) -> DataFrame:
 # Serving store
 
 def upsert_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all puts into the store and publish the result as the store's next generation."""
     t = _t(spark, root)
-    return c.upsert_cells(t.served_cells, t.cell_puts, max_versions=1)
+    merged = c.upsert_cells(t.served_cells, t.cell_puts, max_versions=1)
+    return publish_generation(merged, _out(spark, root, "cell_store"))
 
 
 def relation_cells(spark: SparkSession, root: str) -> DataFrame:
