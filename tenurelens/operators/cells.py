@@ -178,14 +178,21 @@ def cells_to_profile(cells: DataFrame, family: str = "content",
 
 def serving_staleness(cells: DataFrame, family: str = "content",
                       qualifiers=CONTENT_QUALIFIERS) -> DataFrame:
-    """Newest content version per row key and how many standard cells are missing at it."""
-    content = cells.where(F.col("family") == family).select("row_key", "qualifier", "version")
-    latest = F.max("version").over(Window.partitionBy("row_key"))
-    at_latest = (F.col("version") == F.col("latest_version")) & F.col("qualifier").isin(*qualifiers)
-    return (content.withColumn("latest_version", latest)
-            .groupBy("row_key", "latest_version")
-            .agg(F.count_distinct(F.when(at_latest, F.col("qualifier"))).alias("cells_at_latest"))
-            .withColumn("missing", F.lit(len(qualifiers)) - F.col("cells_at_latest")))
+    """Newest content version per row key and how many standard cells are missing at it.
+
+    Two aggregations and no window: standard qualifiers are counted per
+    (row key, version) with partial aggregation, then each row key keeps
+    the count of its newest version.
+    """
+    content = cells.where(F.col("family") == family)
+    standard = F.when(F.col("qualifier").isin(*qualifiers), F.col("qualifier"))
+    per_version = content.groupBy("row_key", "version").agg(
+        F.count_distinct(standard).alias("cells"))
+    newest = F.max_by(F.struct("version", "cells"), "version")
+    return (per_version.groupBy("row_key").agg(newest.alias("_n"))
+            .select("row_key", F.col("_n.version").alias("latest_version"),
+                    F.col("_n.cells").alias("cells_at_latest"),
+                    (F.lit(len(qualifiers)) - F.col("_n.cells")).alias("missing")))
 
 
 # Reference SQL (DuckDB) over served_cells, cell_puts, cell_gets.
