@@ -17,6 +17,7 @@ from tenurelens.operators import approx
 from tenurelens.operators import cells as c
 from tenurelens.operators import issues as iss
 from tenurelens.operators import profiles as prof
+from tenurelens.operators import reviews
 from tenurelens.operators import shares as sh
 from tenurelens.operators import worklogs as wl
 from tenurelens.operators import model as m
@@ -427,4 +428,19 @@ def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.feature_quantiles(prepare_features_plan(spark, root))
 
 
+# Review tables
+
+def person_week_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.person_week_activity(_t(spark, root).worklogs, CFG.day_shift)
+
+
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reviews.name_variants(t.worklogs, t.issues)
+
+
+def monthly_inactivity(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.monthly_inactivity(_t(spark, root).worklogs, CFG.inactive_days)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for
 from tenurelens import entrypoints as ep
-from tenurelens.operators import cells, issues, model, profiles, shares, worklogs
+from tenurelens.operators import cells, issues, model, profiles, reviews, shares, worklogs
 from tenurelens.plans import attrition_job, features
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     ("cells_to_profile", cells.CELLS_TO_PROFILE_SQL),
     ("serving_staleness", cells.SERVING_STALENESS_SQL),
     ("snapshot_source_tables", attrition_job.SNAPSHOT_COUNTS_SQL),
+    ("person_week_activity", reviews.PERSON_WEEK_ACTIVITY_SQL),
+    ("name_variants", reviews.NAME_VARIANTS_SQL),
+    ("monthly_inactivity", reviews.MONTHLY_INACTIVITY_SQL),
 ]
 
 
@@ -60,10 +63,17 @@ def test_matches_reference_sql(spark, sf, name, sql):
 
 ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot_shares",
              "workload_profile", "prepare_features_plan", "upsert_cells", "serve_cell_gets",
-             "cells_to_profile", "serving_staleness", "lookup_family_versions"]
+             "cells_to_profile", "serving_staleness", "lookup_family_versions",
+             "person_week_activity", "name_variants", "monthly_inactivity"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     sql = dict(CASES)[name]
     assert_same_rows(getattr(ep, name)(spark, odd), duck_for(odd), sql)
+
+
+def test_month_ends():
+    import datetime as dt
+    assert reviews.month_ends(dt.date(2011, 12, 5), dt.date(2012, 2, 29)) == [
+        dt.date(2011, 12, 31), dt.date(2012, 1, 31), dt.date(2012, 2, 29)]
