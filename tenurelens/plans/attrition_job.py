@@ -26,6 +26,15 @@ from tenurelens.sources.tables import TrackerTables, ensure_namespace, snapshot_
 
 STAGES = ("snapshot", "features", "analysis", "publish")
 
+# Columns the feature table reads; the job snapshots only these, so long text
+# columns (descriptions, work-log bodies) are never copied.
+FEATURE_INPUTS = {
+    "issues": ("id", "assignee", "issuetype", "priority", "created", "timeoriginalestimate",
+               "timespent"),
+    "worklogs": ("id", "author", "created", "startdate", "timeworked"),
+    "priorities": ("id", "pname"),
+}
+
 
 def snapshot_source_tables(tables: TrackerTables, namespace: str, year: int = 2015,
                            location: str | None = None) -> DataFrame:
@@ -75,8 +84,8 @@ class JobPaths:
         return self.stage("publish/store")
 
 
-def _snapshot_paths(spark: SparkSession, paths: JobPaths) -> dict[str, str]:
-    return {t: paths.stage(f"snapshot/{t}") for t in ("issues", "worklogs", "priorities")}
+def _snapshot_paths(paths: JobPaths) -> dict[str, str]:
+    return {t: paths.stage(f"snapshot/{t}") for t in FEATURE_INPUTS}
 
 
 def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
@@ -89,15 +98,15 @@ def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after}")
     paths = JobPaths(run_root.rstrip("/"))
-    snaps = _snapshot_paths(spark, paths)
+    snaps = _snapshot_paths(paths)
 
     def done(path: str) -> bool:
         return resume and is_committed(spark, path)
 
-    # 1. snapshot the sources (row for row copies)
+    # 1. snapshot the columns the job reads (row for row)
     for name, path in snaps.items():
         if not done(path):
-            write_parquet(getattr(tables, name), path)
+            write_parquet(getattr(tables, name).select(*FEATURE_INPUTS[name]), path)
     if stop_after == "snapshot":
         return None
     issues, worklogs, priorities = (spark.read.parquet(snaps[t])
