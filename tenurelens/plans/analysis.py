@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurelens.config import FEATURE_COLUMNS
+from tenurelens.config import FEATURE_COLUMNS, LABEL_COLUMN
 from tenurelens.functions.sampling import in_sample
 from tenurelens.operators import model as m
 from tenurelens.sources.storage import write_parquet
@@ -28,14 +28,16 @@ class Analysis:
 
 def analyze_features(table: DataFrame, model_path: str, output_dir: str | None = None,
                      estimator: Estimator | None = None, fraction: float = 0.7,
-                     seed: int = 11, feature_columns=FEATURE_COLUMNS) -> Analysis:
+                     seed: int = 11, feature_columns=FEATURE_COLUMNS,
+                     label_column: str = LABEL_COLUMN) -> Analysis:
     """Fit on the hash-selected training rows, save the model, evaluate and score.
 
     With `output_dir`, the hold-out metrics and everyone's scores are written
     there (`metrics/`, `scores/`) and returned read back.
     """
     train = m.training_sample(table, fraction, seed)
-    model = m.persist_model(m.train_classifier(train, estimator, feature_columns), model_path)
+    model = m.persist_model(m.train_classifier(train, estimator, feature_columns, label_column),
+                            model_path)
     flagged = table.withColumn("in_training", in_sample(F.col("staff"), fraction, seed))
     scores = m.score(model, flagged, keep=("staff", "label", "in_training")).select(
         "staff", "label", "in_training", "probability", "prediction")

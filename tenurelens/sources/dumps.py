@@ -37,7 +37,8 @@ def file_kind(file: Column) -> Column:
 def classify_lines(lines: DataFrame, file_name: str, schema: T.StructType) -> DataFrame:
     """Non-header lines of one export kind with their decoded fields and a reason.
 
-    `reason` is null for an importable record.
+    `reason` is null for an importable record.  Line 1 of each file is the
+    header.
     """
     return (lines.where((file_kind(F.col("file")) == file_name) & (F.col("line_no") != 1))
             .withColumn("_text", d.strip_line_end(F.col("line")))
@@ -93,3 +94,28 @@ def import_dump_to(lines: DataFrame, file_name: str, records_path: str,
     finally:
         classified.unpersist()
     return ImportResult(records, bad)
+
+
+# A header line: dotted column names such as `issue.id,issue.pkey,...`.
+HEADER_PATTERN = r"^[A-Za-z_]+\.[A-Za-z_]+(,[A-Za-z_]+\.[A-Za-z_]+)*\r?$"
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Export files as a table of lines (line_id, file, line_no, line).
+
+    Files are read as text in parallel; a line's position within its file is
+    not tracked, so header lines are recognised by their dotted column names
+    and given line_no 1, every other line 0.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.input_file_name().alias("file"),
+        F.when(F.col("value").rlike(HEADER_PATTERN), 1).otherwise(0).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_export(spark, path: str, file_name: str) -> DataFrame:
+    """Typed rows of the export files under `path` of one kind (e.g. 'worklog.csv')."""
+    return import_dump(read_export_files(spark, path), file_name, with_line_id=False)

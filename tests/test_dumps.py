@@ -105,3 +105,17 @@ def test_import_writes_records_and_quarantine(spark, tmp_path):
     out = dumps.import_dump_to(df, "worklog.csv", str(tmp_path / "rec"), str(tmp_path / "bad"))
     assert out.records.count() == 1
     assert {r.reason for r in out.quarantine.collect()} == {"blank", "bad_value", "field_count"}
+
+
+def test_read_export_files_from_disk(spark, sf, tmp_path):
+    lines = spark.read.parquet(f"{sf}/dump_lines.parquet")
+    rows = lines.where("file LIKE '%worklog.csv'").orderBy("line_no").collect()
+    folder = tmp_path / "export-1"
+    folder.mkdir()
+    with open(folder / "worklog.csv", "w", encoding="utf-8", newline="") as f:
+        for r in rows:
+            f.write(r.line if r.line.endswith("\r") else r.line + "\r")
+            f.write("\n")
+    got = sorted(tuple(r) for r in dumps.read_export(spark, str(folder), "worklog.csv").collect())
+    want = sorted(tuple(r)[1:] for r in dumps.import_dump(lines, "worklog.csv").collect())
+    assert got == want

@@ -110,3 +110,12 @@ def test_other_estimator_plugs_in(spark, table, tmp_path):
     fitted = m.train_classifier(m.training_sample(table), svc)
     out = fitted.transform(table).select("staff", F.col("prediction")).collect()
     assert len(out) == table.count()
+
+
+def test_any_keyed_table_with_features_and_label(spark, tmp_path):
+    # made-up table with two features and its own label column name
+    rows = [(f"p{i}", float(i % 7), float(i % 3), 1 if i % 7 > 3 else 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "staff string, a double, b double, gone int")
+    out = an.analyze_features(df, str(tmp_path / "m"), feature_columns=("a", "b"), label_column="gone")
+    assert out.scores.count() == 60
+    assert {r.label for r in out.scores.collect()} == {0.0, 1.0}
