@@ -195,7 +195,7 @@ def serving_staleness(cells: DataFrame, family: str = "content",
                     (F.lit(len(qualifiers)) - F.col("_n.cells")).alias("missing")))
 
 
-# Reference SQL (DuckDB) over served_cells, cell_puts, cell_gets.
+# Expected-result SQL (DuckDB) over served_cells, cell_puts, cell_gets.
 
 def _latest_sql(source: str, n: str) -> str:
     return f"""

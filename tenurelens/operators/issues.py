@@ -76,7 +76,7 @@ def priority_share(issues: DataFrame, priorities: DataFrame) -> DataFrame:
     return _share(priority_counts(issues, priorities), "priority")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 BEFORE_YEAR_SQL = """
 SELECT id, assignee, created FROM issues WHERE created < TIMESTAMP '2015-01-01 00:00:00'

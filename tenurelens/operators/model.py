@@ -158,7 +158,7 @@ def evaluation_row(scored: DataFrame, label: str = "label",
         "tp", "tn", "fp", "fn", *metric_columns())
 
 
-# Reference SQL (DuckDB) for the two ratio steps, given a relation `counts`.
+# Expected-result SQL (DuckDB) for the two ratio steps, given a relation `counts`.
 CLASSIFICATION_METRICS_FROM_COUNTS_SQL = """
 SELECT CASE WHEN tp + tn + fp + fn = 0 THEN NULL ELSE (tp + tn) / (tp + tn + fp + fn) END AS accuracy,
        CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS sensitivity,
@@ -169,7 +169,7 @@ FROM counts
 """
 
 
-# Reference SQL (DuckDB) for the assembled rows and the key-hash split.
+# Expected-result SQL (DuckDB) for the assembled rows and the key-hash split.
 ASSEMBLE_FEATURES_SQL = (
     "SELECT staff, [" + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in FEATURE_COLUMNS)
     + "] AS features, CAST(is_off AS DOUBLE) AS label FROM (" + FEATURE_TABLE_SQL + ")")

@@ -65,7 +65,7 @@ def feature_table_stepwise(issues: DataFrame, worklogs: DataFrame, priorities: D
                          pivot_shares_of(issues, priorities, cfg))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 WORKLOAD_PROFILE_SQL = f"""
 SELECT coalesce(w.staff, l.staff, e.staff) AS staff, e.avg_timespent, e.diff_time,

@@ -97,7 +97,7 @@ def monthly_inactivity(worklogs: DataFrame, days: int = 25) -> DataFrame:
             .withColumn("off_share", F.col("people_off") / F.col("people_seen")))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
 WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(timeworked) AS seconds

@@ -67,7 +67,7 @@ def pivot_shares(shares: DataFrame,
     return shares.groupBy("staff").agg(*cols)
 
 
-# Reference SQL (DuckDB), built on the issue-side SQL.
+# Expected-result SQL (DuckDB), built on the issue-side SQL.
 
 SHARE_PAIRS_SQL = f"""
 SELECT p.staff, p.priority, p.percentage AS percentage_priority,

@@ -135,7 +135,7 @@ def orphan_worklogs(worklogs: DataFrame, issues: DataFrame) -> DataFrame:
     return worklogs.join(issues.select(F.col("id").alias("issueid")), "issueid", "left_anti")
 
 
-# Reference SQL (DuckDB) for the steps above, over tables named as stored.
+# Expected-result SQL (DuckDB) for the steps above, over tables named as stored.
 
 WORK_CALENDAR_SQL = """
 SELECT id, author, timeworked,

@@ -138,7 +138,7 @@ def load_model_of_run(run_root: str):
     return m.load_model(JobPaths(run_root.rstrip("/")).model)
 
 
-# Reference SQL (DuckDB): row counts of the five copies.
+# Expected-result SQL (DuckDB): row counts of the five copies.
 SNAPSHOT_COUNTS_SQL = """
 SELECT 'issues' AS table_name, COUNT(*) AS row_count FROM issues
 UNION ALL SELECT 'worklogs', COUNT(*) FROM worklogs

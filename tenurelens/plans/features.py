@@ -136,7 +136,7 @@ def features_before_year(issues: DataFrame, worklogs: DataFrame, priorities: Dat
     return prepare_features(before_year(issues, year), before_year(worklogs, year), priorities, cut)
 
 
-# Reference SQL (DuckDB): the feature table over rows created before 2015,
+# Expected-result SQL (DuckDB): the feature table over rows created before 2015,
 # labelled as of 2015-01-01, projected to the columns the job reports.
 def _before_2015(sql: str) -> str:
     return (sql.replace("FROM worklogs", "FROM (SELECT * FROM worklogs WHERE created < TIMESTAMP '2015-01-01')")

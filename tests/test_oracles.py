@@ -1,4 +1,4 @@
-"""Each operator against reference SQL run by DuckDB over the same tables."""
+"""Each operator against expected-result SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -57,7 +57,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, sql):
+def test_matches_expected_sql(spark, sf, name, sql):
     assert_same_rows(getattr(ep, name)(spark, sf), duck_for(sf), sql)
 
 
@@ -68,7 +68,7 @@ ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
     sql = dict(CASES)[name]
     assert_same_rows(getattr(ep, name)(spark, odd), duck_for(odd), sql)
 
