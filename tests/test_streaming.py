@@ -72,3 +72,14 @@ def test_cell_stream_equals_one_batch(spark, sf, tmp_path):
     want = c.upsert_cells(store, puts, max_versions=1)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert got.schema == spark.createDataFrame([], CELLS).schema
+
+
+def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
+    from tenurelens.streaming.sinks import KeyedUpsertSink
+    sink = KeyedUpsertSink(str(tmp_path / "t"), ("k",), "k string, v bigint")
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    b1 = spark.createDataFrame([("a", 5)], "k string, v bigint")
+    sink(b0, 0)
+    sink(b1, 1)
+    sink(b1, 1)  # the same batch again after a restart
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 2)]
