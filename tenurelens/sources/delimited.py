@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tenurelens.sources.tables import overwrite_table
+from tenurelens.sources.tables import overwrite_table, table_path
 
 NULL_TEXT = r"\N"
 
@@ -33,11 +33,12 @@ def write_delimited_table(df: DataFrame, name: str, location: str | None = None)
 
     The catalog keeps the schema, so the rows read back with their types.
     """
+    spark = df.sparkSession
+    path = location or table_path(spark, name)
     writer = df.write.mode("overwrite").format("csv").options(**TEXT_OPTIONS)
-    if location:
-        writer = writer.option("path", location)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name)
-    spark = df.sparkSession
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

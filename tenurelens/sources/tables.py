@@ -41,7 +41,39 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     return namespace
 
 
-def snapshot_table(df: DataFrame, name: str, if_exists: str = "overwrite") -> DataFrame:
+def _split_name(name: str) -> tuple[str | None, str]:
+    parts = [p.strip("`") for p in name.split(".")]
+    return (parts[-2] if len(parts) > 1 else None), parts[-1]
+
+
+def table_path(spark: SparkSession, name: str) -> str | None:
+    """Where table `name` keeps its files: `<namespace location>/<table>`.
+
+    Tables of this library are external tables at these fixed paths, so a
+    new session (with a fresh catalog) replaces the same files instead of
+    failing on a folder an earlier session left behind.
+    """
+    namespace, table = _split_name(name)
+    ns = namespace or spark.catalog.currentDatabase()
+    for row in spark.sql(f"DESCRIBE NAMESPACE `{ns}`").collect():
+        if row[0].lower() == "location" and row[1]:
+            return f"{row[1].rstrip('/')}/{table}"
+    return None
+
+
+def _registered(spark: SparkSession, name: str, path: str | None, fmt: str = "parquet") -> bool:
+    """True when the table is in the catalog, registering committed files at `path` if needed."""
+    if spark.catalog.tableExists(name):
+        return True
+    from tenurelens.sources.storage import is_committed
+    if path and is_committed(spark, path):
+        spark.catalog.createTable(name, path=path, source=fmt)
+        return True
+    return False
+
+
+def snapshot_table(df: DataFrame, name: str, if_exists: str = "overwrite",
+                   location: str | None = None) -> DataFrame:
     """Store `df` as table `name`; 'ignore' leaves an existing table alone.
 
     Returns the stored table read back.
@@ -49,23 +81,28 @@ def snapshot_table(df: DataFrame, name: str, if_exists: str = "overwrite") -> Da
     if if_exists not in ("overwrite", "ignore"):
         raise ValueError("if_exists must be 'overwrite' or 'ignore'")
     spark = df.sparkSession
-    if if_exists == "ignore" and spark.catalog.tableExists(name):
+    path = location or table_path(spark, name)
+    if if_exists == "ignore" and _registered(spark, name, path):
         return spark.table(name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return spark.table(name)
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType,
                   location: str | None = None) -> None:
-    """Create an empty Parquet table with a declared schema if it does not exist."""
+    """Create a Parquet table with a declared schema if it does not exist."""
     if not schema.fields:
         raise ValueError(f"table {name} declares no columns")
+    path = location or table_path(spark, name)
     if spark.catalog.tableExists(name):
         return
-    writer = spark.createDataFrame([], schema).write.format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    if path:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    else:
+        spark.catalog.createTable(name, source="parquet", schema=schema)
 
 
 def overwrite_table(df: DataFrame, name: str, schema: T.StructType,

@@ -12,7 +12,7 @@ from tenurelens.sources.tables import TrackerTables
 
 
 def _split(df, when):
-    old = F.col("created") < F.lit(when).cast("timestamp_ntz")
+    old = F.col("created") < F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
     return df.where(old), df.where(~old)
 
 

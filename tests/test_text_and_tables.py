@@ -73,3 +73,23 @@ def test_snapshot_overwrite_and_ignore(spark, tmp_path):
     assert tbl.snapshot_table(a, "t_snap.s").count() == 2
     assert [r.id for r in tbl.snapshot_table(b, "t_snap.s", "ignore").collect()] == [1, 1]
     assert [r.id for r in tbl.snapshot_table(b, "t_snap.s").collect()] == [2]
+
+
+def test_tables_survive_a_fresh_catalog(spark, tmp_path):
+    # dropping the catalog entries (files stay) stands for a new session
+    tbl.ensure_namespace(spark, "t_fresh", str(tmp_path / "wh"))
+    a = spark.createDataFrame([(1,)], "id bigint")
+    b = spark.createDataFrame([(2,), (3,)], "id bigint")
+    tbl.snapshot_table(a, "t_fresh.s")
+    spark.sql("DROP TABLE t_fresh.s")
+    assert [r.id for r in tbl.snapshot_table(b, "t_fresh.s", "ignore").collect()] == [1]
+    spark.sql("DROP TABLE t_fresh.s")
+    assert sorted(r.id for r in tbl.snapshot_table(b, "t_fresh.s").collect()) == [2, 3]
+    from pyspark.sql import types as T
+    decl = T.StructType([T.StructField("id", T.LongType())])
+    tbl.overwrite_table(a, "t_fresh.o", decl)
+    spark.sql("DROP TABLE t_fresh.o")
+    assert sorted(r.id for r in tbl.overwrite_table(b, "t_fresh.o", decl).collect()) == [2, 3]
+    text.write_delimited_table(a, "t_fresh.c")
+    spark.sql("DROP TABLE t_fresh.c")
+    assert sorted(r.id for r in text.write_delimited_table(b, "t_fresh.c").collect()) == [2, 3]
