@@ -231,7 +231,7 @@ def persist_model(spark: SparkSession, root: str) -> DataFrame:
 
 def score_staff(spark: SparkSession, root: str) -> DataFrame:
     table, model = _fit(spark, root)
-    return m.score(model, table, keep=("staff", "label")).select(
+    return m.score(model, m.with_label(table), keep=("staff", "label")).select(
         "staff", "label", "probability", "prediction")
 
 

@@ -56,16 +56,19 @@ def default_estimator(max_iter: int = 1000) -> Estimator:
                               standardization=True, tol=1e-10, threshold=0.5)
 
 
-def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE_COLUMNS,
-                     label_column: str = LABEL_COLUMN) -> Pipeline:
-    """Nulls to 0, features into a vector, then the classifier.
+def with_label(table: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:
+    """The table with `label`: its 0/1 label column as a double."""
+    return table.withColumn("label", F.col(label_column).cast("double"))
 
-    Any table with numeric feature columns and a 0/1 label column fits: the
-    column lists are parameters.
+
+def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE_COLUMNS) -> Pipeline:
+    """Nulls to 0, features into a vector, then the classifier (label column `label`).
+
+    Any table with numeric feature columns fits; the fitted model scores
+    tables without a label too.
     """
     fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D) AS `__in_{c}`" for c in feature_columns)
-    prep = SQLTransformer(statement=(
-        f"SELECT *, {fill}, CAST(`{label_column}` AS DOUBLE) AS label FROM __THIS__"))
+    prep = SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"__in_{c}" for c in feature_columns],
                                 outputCol=VECTOR_COLUMN)
     return Pipeline(stages=[prep, assembler, estimator or default_estimator()])
@@ -86,7 +89,8 @@ def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> D
 def train_classifier(training: DataFrame, estimator: Estimator | None = None,
                      feature_columns=FEATURE_COLUMNS, label_column: str = LABEL_COLUMN) -> PipelineModel:
     """Fit the pipeline on feature-table rows (one row per person)."""
-    return feature_pipeline(estimator, feature_columns, label_column).fit(right_sized(training))
+    labelled = with_label(training, label_column)
+    return feature_pipeline(estimator, feature_columns).fit(right_sized(labelled))
 
 
 def coefficients(spark: SparkSession, model: PipelineModel,

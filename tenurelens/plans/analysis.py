@@ -39,7 +39,8 @@ def analyze_features(table: DataFrame, model_path: str, output_dir: str | None =
     model = m.persist_model(m.train_classifier(train, estimator, feature_columns, label_column),
                             model_path)
     flagged = table.withColumn("in_training", in_sample(F.col("staff"), fraction, seed))
-    scores = m.score(model, flagged, keep=("staff", "label", "in_training")).select(
+    scores = m.score(model, m.with_label(flagged, label_column),
+                     keep=("staff", "label", "in_training")).select(
         "staff", "label", "in_training", "probability", "prediction")
     if output_dir:
         scores = write_parquet(scores, f"{output_dir}/scores")
@@ -54,4 +55,4 @@ def holdout_evaluation(table: DataFrame, model: PipelineModel, fraction: float =
     """Counts and ratios of the model on the rows outside the training sample."""
     train = m.training_sample(table, fraction, seed)
     rest = m.holdout_rest(table, train)
-    return m.evaluation_row(m.score(model, rest, keep=("staff", "label")))
+    return m.evaluation_row(m.score(model, m.with_label(rest), keep=("staff", "label")))

@@ -119,3 +119,9 @@ def test_any_keyed_table_with_features_and_label(spark, tmp_path):
     out = an.analyze_features(df, str(tmp_path / "m"), feature_columns=("a", "b"), label_column="gone")
     assert out.scores.count() == 60
     assert {r.label for r in out.scores.collect()} == {0.0, 1.0}
+
+
+def test_fitted_model_scores_unlabelled_rows(spark, table):
+    model = m.train_classifier(m.training_sample(table))
+    unlabelled = table.drop("is_off")
+    assert m.score(model, unlabelled).count() == table.count()
