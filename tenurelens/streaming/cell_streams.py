@@ -11,9 +11,11 @@ readers never see half of one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenurelens.operators.cells import upsert_cells
 from tenurelens.schemas import CELL_PUTS
+from tenurelens.sources.storage import current_generation, generation_path, write_parquet
 from tenurelens.streaming.sinks import BATCH_COLUMN, read_batches, run_available, write_batch
 
 PUT_DDL = ("put_id bigint, row_key string, family string, qualifier string, value string, "
@@ -21,19 +23,51 @@ PUT_DDL = ("put_id bigint, row_key string, family string, qualifier string, valu
 
 
 class PutLog:
+    """Per-batch folders of puts, with optional compaction into merged stores.
+
+    `compact` writes base + every committed batch as a merged store
+    (`<root>_compacted/g=<last batch>`); later views merge only the batches
+    after it into that store, touching only the cells they name.
+    """
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.snapshots = self.root + "_compacted"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.root, batch_id)
 
+    def batches(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.root, PUT_DDL)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.root, PUT_DDL).drop(BATCH_COLUMN)
+        return self.batches(spark).drop(BATCH_COLUMN)
+
+    def view(self, base: DataFrame, max_versions: int | None = 1) -> DataFrame:
+        spark = base.sparkSession
+        folded = current_generation(spark, self.snapshots)
+        puts = self.batches(spark)
+        if folded is None:
+            return upsert_cells(base, puts.drop(BATCH_COLUMN), max_versions)
+        merged = spark.read.parquet(generation_path(self.snapshots, folded))
+        later = puts.where(F.col(BATCH_COLUMN) > folded).drop(BATCH_COLUMN)
+        return upsert_cells(merged, later, max_versions, store_is_merged=True)
+
+    def compact(self, base: DataFrame, max_versions: int | None = 1) -> int | None:
+        """Fold base and every committed batch into a merged store; returns the last batch."""
+        spark = base.sparkSession
+        last = self.batches(spark).agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None or last == current_generation(spark, self.snapshots):
+            return last
+        puts = self.batches(spark).where(F.col(BATCH_COLUMN) <= last).drop(BATCH_COLUMN)
+        write_parquet(upsert_cells(base, puts, max_versions),
+                      generation_path(self.snapshots, int(last)))
+        return int(last)
 
 
 def store_view(base: DataFrame, log: PutLog, max_versions: int | None = 1) -> DataFrame:
     """The store as readers see it: base merged with every committed batch of puts."""
-    return upsert_cells(base, log.read(base.sparkSession), max_versions)
+    return log.view(base, max_versions)
 
 
 def stream_cell_upserts(spark: SparkSession, base: DataFrame, source_dir: str, log_dir: str,

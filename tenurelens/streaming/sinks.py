@@ -7,7 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurelens.sources.storage import path_exists
+from tenurelens.sources.storage import (
+    current_generation,
+    generation_path,
+    path_exists,
+    write_parquet,
+)
 
 BATCH_COLUMN = "batch"
 
@@ -34,21 +39,45 @@ class KeyedUpsertSink:
     In update mode an aggregation emits the full current value of every key
     it touched, so the newest batch that mentions a key holds that key's
     value.  Writes are append-only per batch (and idempotent); reads pick
-    the newest row per key.
+    the newest row per key.  `compact` folds the batches seen so far into a
+    snapshot (`<root>_compacted/g=<last batch>`); later reads start from the
+    newest snapshot and only the batch folders after it, found by partition
+    pruning on the batch number.
     """
 
     def __init__(self, root: str, keys: tuple[str, ...], schema_ddl: str):
         self.root, self.keys, self.schema_ddl = root.rstrip("/"), keys, schema_ddl
+        self.snapshots = self.root + "_compacted"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.root, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = read_batches(spark, self.root, self.schema_ddl)
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
+        latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
 
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        rows = read_batches(spark, self.root, self.schema_ddl)
+        folded = current_generation(spark, self.snapshots)
+        if folded is None:
+            return rows
+        base = spark.read.parquet(generation_path(self.snapshots, folded))
+        return base.unionByName(rows.where(F.col(BATCH_COLUMN) > folded))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._latest(self._rows(spark)).drop(BATCH_COLUMN)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every committed batch into a new snapshot; returns the last batch folded."""
+        rows = read_batches(spark, self.root, self.schema_ddl)
+        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None or last == current_generation(spark, self.snapshots):
+            return last
+        snapshot = self._latest(self._rows(spark).where(F.col(BATCH_COLUMN) <= last))
+        write_parquet(snapshot, generation_path(self.snapshots, int(last)))
+        return int(last)
+
 
 def run_available(stream_df: DataFrame, sink: Callable[[DataFrame, int], None],
                   checkpoint: str, output_mode: str = "update",

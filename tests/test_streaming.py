@@ -83,3 +83,33 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     sink(b1, 1)
     sink(b1, 1)  # the same batch again after a restart
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_compaction_keeps_the_same_view(spark, tmp_path):
+    from tenurelens.streaming.sinks import KeyedUpsertSink
+    sink = KeyedUpsertSink(str(tmp_path / "t"), ("k",), "k string, v bigint")
+    ddl = "k string, v bigint"
+    sink(spark.createDataFrame([("a", 1), ("b", 2)], ddl), 0)
+    sink(spark.createDataFrame([("a", 5)], ddl), 1)
+    assert sink.compact(spark) == 1
+    sink(spark.createDataFrame([("b", 7), ("c", 1)], ddl), 2)
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 7), ("c", 1)]
+    assert sink.compact(spark) == 2
+    assert sink.compact(spark) == 2
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [("a", 5), ("b", 7), ("c", 1)]
+
+
+def test_put_log_compaction_keeps_the_same_store(spark, sf, tmp_path):
+    store = spark.read.parquet(f"{sf}/served_cells.parquet")
+    puts = spark.read.parquet(f"{sf}/cell_puts.parquet")
+    rows = puts.orderBy("arrived_at", "put_id").collect()
+    n = len(rows)
+    log = cell_streams.PutLog(str(tmp_path / "log"))
+    for b, (i, j) in enumerate(((0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n))):
+        log(spark.createDataFrame(rows[i:j], CELL_PUTS), b)
+        if b == 1:
+            assert log.compact(store) == 1
+    want = sorted(c.upsert_cells(store, puts).collect(), key=repr)
+    assert sorted(log.view(store).collect(), key=repr) == want
+    assert log.compact(store) == 2
+    assert sorted(log.view(store).collect(), key=repr) == want
