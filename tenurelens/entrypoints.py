@@ -441,6 +441,3 @@ def name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_inactivity(spark: SparkSession, root: str) -> DataFrame:
     return reviews.monthly_inactivity(_t(spark, root).worklogs, CFG.inactive_days)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]

@@ -104,9 +104,15 @@ def coefficients(spark: SparkSession, model: PipelineModel,
                                  "feature string, coefficient double")
 
 
+def save_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save over any earlier model at `path`; returns the same model."""
+    model.write().overwrite().save(path)
+    return model
+
+
 def persist_model(model: PipelineModel, path: str) -> PipelineModel:
     """Save over any earlier model at `path` and return the reloaded model."""
-    model.write().overwrite().save(path)
+    save_model(model, path)
     return PipelineModel.load(path)
 
 

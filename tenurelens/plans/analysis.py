@@ -36,8 +36,8 @@ def analyze_features(table: DataFrame, model_path: str, output_dir: str | None =
     there (`metrics/`, `scores/`) and returned read back.
     """
     train = m.training_sample(table, fraction, seed)
-    model = m.persist_model(m.train_classifier(train, estimator, feature_columns, label_column),
-                            model_path)
+    model = m.save_model(m.train_classifier(train, estimator, feature_columns, label_column),
+                         model_path)
     flagged = table.withColumn("in_training", in_sample(F.col("staff"), fraction, seed))
     scores = m.score(model, m.with_label(flagged, label_column),
                      keep=("staff", "label", "in_training")).select(
