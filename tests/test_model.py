@@ -125,3 +125,22 @@ def test_fitted_model_scores_unlabelled_rows(spark, table):
     model = m.train_classifier(m.training_sample(table))
     unlabelled = table.drop("is_off")
     assert m.score(model, unlabelled).count() == table.count()
+
+
+def test_one_hot_fit_recovers_group_label_rates(spark):
+    # made-up people in three groups with label rates 0.8, 0.25 and 0.6; with one-hot
+    # features and no intercept the likelihood optimum predicts each group's rate
+    rows = []
+    for g, (n, ones) in enumerate(((10, 8), (8, 2), (5, 3))):
+        for i in range(n):
+            onehot = [1.0 if k == g else 0.0 for k in range(3)]
+            rows.append((f"g{g}-{i}", *onehot, 1 if i < ones else 0))
+    df = spark.createDataFrame(rows, "staff string, g0 double, g1 double, g2 double, is_off int")
+    model = m.train_classifier(df, feature_columns=("g0", "g1", "g2"))
+    got = {r.staff[:2]: r.probability for r in m.score(model, df).collect()}
+    assert got["g0"] == pytest.approx(0.8, abs=1e-6)
+    assert got["g1"] == pytest.approx(0.25, abs=1e-6)
+    assert got["g2"] == pytest.approx(0.6, abs=1e-6)
+    coef = m.coefficients(spark, model, ("g0", "g1", "g2")).collect()
+    assert [r.feature for r in coef] == ["g0", "g1", "g2"]
+    assert coef[0].coefficient == pytest.approx(np.log(0.8 / 0.2), rel=1e-4)
