@@ -441,3 +441,9 @@ def name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_inactivity(spark: SparkSession, root: str) -> DataFrame:
     return reviews.monthly_inactivity(_t(spark, root).worklogs, CFG.inactive_days)
+
+
+def label_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The label as of 2015-01-01 next to whether each person logged work again after it."""
+    import datetime as dt
+    return reviews.label_backtest(_t(spark, root).worklogs, dt.date(2015, 1, 1), CFG.inactive_days)

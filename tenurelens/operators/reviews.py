@@ -9,6 +9,9 @@
 * `monthly_inactivity`: at each month end, how many people had started
   logging and how many of them had been silent for more than the inactivity
   window, computed from the history up to that date only.
+* `label_backtest`: the inactivity label as of a past cut-off, from the
+  history up to it, next to whether the person logged work again later;
+  it measures how often the rule marks someone who comes back.
 """
 
 from __future__ import annotations
@@ -97,6 +100,25 @@ def monthly_inactivity(worklogs: DataFrame, days: int = 25) -> DataFrame:
             .withColumn("off_share", F.col("people_off") / F.col("people_seen")))
 
 
+def label_backtest(worklogs: DataFrame, cutoff: dt.date = dt.date(2015, 1, 1),
+                   days: int = 25) -> DataFrame:
+    """Per author with a log on or before `cutoff`: last date, label at the cut-off, return.
+
+    One grouped aggregation with conditional min/max, so it is a single
+    shuffle with partial aggregation.
+    """
+    d = F.to_date("startdate")
+    before = F.max(F.when(d <= F.lit(cutoff), d))
+    after = F.min(F.when(d > F.lit(cutoff), d))
+    per = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
+           .groupBy(F.col("author").alias("staff"))
+           .agg(before.alias("last_date"), after.alias("first_return")))
+    label = F.when(F.datediff(F.lit(cutoff), F.col("last_date")) > days, 1).otherwise(0)
+    return per.where(F.col("last_date").isNotNull()).select(
+        "staff", "last_date", label.alias("is_off"),
+        F.col("first_return").isNotNull().alias("returned"), "first_return")
+
+
 # Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
@@ -140,3 +162,16 @@ SELECT s.month_end, s.people_seen, s.people_seen - coalesce(a.people_active, 0)
        (s.people_seen - coalesce(a.people_active, 0)) / s.people_seen AS off_share
 FROM seen s LEFT JOIN act a ON s.month_end = a.month_end
 """
+
+LABEL_BACKTEST_SQL = """
+WITH p AS (SELECT author AS staff,
+                  MAX(CASE WHEN CAST(startdate AS DATE) <= DATE '2015-01-01'
+                           THEN CAST(startdate AS DATE) END) AS last_date,
+                  MIN(CASE WHEN CAST(startdate AS DATE) > DATE '2015-01-01'
+                           THEN CAST(startdate AS DATE) END) AS first_return
+           FROM worklogs WHERE author IS NOT NULL AND startdate IS NOT NULL GROUP BY author)
+SELECT staff, last_date,
+       CAST(CASE WHEN DATE '2015-01-01' - last_date > 25 THEN 1 ELSE 0 END AS INTEGER) AS is_off,
+       first_return IS NOT NULL AS returned, first_return
+FROM p WHERE last_date IS NOT NULL
+"""

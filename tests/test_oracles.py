@@ -53,6 +53,7 @@ CASES = [
     ("person_week_activity", reviews.PERSON_WEEK_ACTIVITY_SQL),
     ("name_variants", reviews.NAME_VARIANTS_SQL),
     ("monthly_inactivity", reviews.MONTHLY_INACTIVITY_SQL),
+    ("label_backtest", reviews.LABEL_BACKTEST_SQL),
 ]
 
 
