@@ -21,7 +21,12 @@ from tenurelens.operators.issues import before_year
 from tenurelens.plans import analysis as an
 from tenurelens.plans import publishing as pub
 from tenurelens.plans.features import prepare_features
-from tenurelens.sources.storage import is_committed, write_parquet
+from tenurelens.sources.storage import (
+    current_generation,
+    generation_path,
+    is_committed,
+    write_parquet,
+)
 from tenurelens.sources.tables import TrackerTables, ensure_namespace, snapshot_table
 
 STAGES = ("snapshot", "features", "analysis", "publish")
@@ -90,10 +95,16 @@ def _snapshot_paths(paths: JobPaths) -> dict[str, str]:
 
 def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
                       cfg: FeatureConfig = DEFAULT_CONFIG, version: int = DEFAULT_CELL_VERSION,
-                      resume: bool = True, stop_after: str | None = None) -> DataFrame | None:
+                      resume: bool = True, stop_after: str | None = None,
+                      store_root: str | None = None) -> DataFrame | None:
     """Run (or resume) the job under `run_root`; returns the published store.
 
     `stop_after` ends the run after the named stage (None runs all stages).
+    Without `store_root` the cells are merged into the tables' `served_cells`
+    and written under the run folder.  With `store_root` they are merged into
+    that long-lived store's newest generation (its untouched cells are not
+    reshuffled) and published as its next generation; the first run seeds
+    the store from `served_cells`.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after}")
@@ -128,10 +139,21 @@ def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
         return None
 
     # 4. publish cells into the store
-    publish_path = paths.store
-    if not done(f"{publish_path}/g=1"):
-        pub.publish_predictions(features, scores, tables.served_cells, publish_path, version)
-    return spark.read.parquet(f"{publish_path}/g=1")
+    if store_root is None:
+        if not done(f"{paths.store}/g=1"):
+            pub.publish_predictions(features, scores, tables.served_cells, paths.store, version)
+        return spark.read.parquet(f"{paths.store}/g=1")
+    marker = paths.stage("publish/published")
+    if done(marker):
+        return spark.read.parquet(generation_path(store_root, spark.read.parquet(marker).first()[0]))
+    current = current_generation(spark, store_root)
+    base = tables.served_cells if current is None else \
+        spark.read.parquet(generation_path(store_root, current))
+    published = pub.publish_predictions(features, scores, base, store_root, version,
+                                        store_is_merged=current is not None)
+    write_parquet(spark.createDataFrame([(current_generation(spark, store_root),)], "generation int"),
+                  marker)
+    return published
 
 
 def load_model_of_run(run_root: str):
