@@ -78,7 +78,8 @@ def interior_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_off(spark: SparkSession, root: str) -> DataFrame:
-    return wl.days_off(_t(spark, root).worklogs, CFG.week_length, CFG.day_shift)
+    """Days off per person, from the one-scan attendance plan."""
+    return wl.attendance_measures(_t(spark, root).worklogs, CFG).select("staff", "num_daysoff")
 
 
 def inactivity_label(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +87,9 @@ def inactivity_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_profile(spark: SparkSession, root: str) -> DataFrame:
-    return prof.attendance_profile_of(_t(spark, root).worklogs, CFG)
+    """Days off and the inactivity label per person, from the one-scan attendance plan."""
+    return wl.attendance_measures(_t(spark, root).worklogs, CFG).select(
+        "staff", "num_daysoff", "is_off")
 
 
 def dedupe_worklogs(spark: SparkSession, root: str) -> DataFrame:

@@ -14,76 +14,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CONFIG, FEATURE_TABLE_COLUMNS, FeatureConfig
-from tenurelens.functions import calendar as cal
 from tenurelens.functions.effort import cleaned, effort_is_valid
 from tenurelens.functions.joins import checked_broadcast
 from tenurelens.operators.issues import before_year
+from tenurelens.operators.worklogs import attendance_measures
 from tenurelens.operators.profiles import FEATURE_TABLE_SQL
 
 
-def _null_if_zero(c: Column) -> Column:
-    return F.when(c > 0, c)
-
-
 def worklog_person_features(worklogs: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """staff, times_sat_sun, times_ten, num_daysoff, is_off for people with an interior week.
-
-    One scan: entries roll up to (person, day) with map-side partial sums;
-    the day rows are hash-partitioned by person once, a whole-partition
-    window adds each person's first and last work date, and a two-level
-    aggregation over the same partitioning (person and week key,
-    then person) yields every measure.
-    """
-    days = (
-        worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
-        .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"))
-        .agg(F.sum("timeworked").alias("seconds"))
-    )
-    wd = cal.work_date(F.col("log_date"), cfg.day_shift)
-    span = Window.partitionBy("staff")
-    days = days.select(
-        "staff", "log_date", "seconds",
-        wd.alias("work_date"),
-        cal.is_weekend(wd).alias("is_weekend"),
-        cal.week_year(wd, cfg.iso_year).alias("year"),
-        cal.week_number(wd).alias("week"),
-        F.min(wd).over(span).alias("min_date"),
-        F.max(wd).over(span).alias("max_date"),
-    )
-    y, w = F.col("year"), F.col("week")
-    first = (y == cal.week_year(F.col("min_date"), cfg.iso_year)) & (w == cal.week_number(F.col("min_date")))
-    last = (y == cal.week_year(F.col("max_date"), cfg.iso_year)) & (w == cal.week_number(F.col("max_date")))
-    weekday = ~F.col("is_weekend")
-    # (person, week key) buckets; grouping by a superset of the person key
-    # reuses the window's partitioning, so neither grouping shuffles again.
-    weeks = days.groupBy("staff", "year", "week").agg(
-        F.max("log_date").alias("last_date"),
-        F.count_if(F.col("is_weekend")).alias("weekend_days"),
-        F.count_if(weekday & (F.col("seconds") > cfg.long_day_seconds)).alias("long_days"),
-        F.count_if(weekday).alias("weekday_rows"),
-        F.count_distinct(F.when(weekday, F.dayofmonth("work_date"))).alias("worked"),
-        F.max(~first & ~last).alias("interior"),
-    )
-    counted = F.col("interior") & (F.col("weekday_rows") > 0)
-    person = weeks.groupBy("staff").agg(
-        F.max("last_date").alias("last_date"),
-        F.sum("weekend_days").alias("weekend_days"),
-        F.sum("long_days").alias("long_days"),
-        F.count_if(counted).alias("interior_weeks"),
-        F.sum(F.when(counted, F.lit(cfg.week_length) - F.col("worked"))).alias("num_daysoff"),
-    )
-    label = F.when(F.datediff(F.lit(cfg.as_of), F.col("last_date")) > cfg.inactive_days, 1).otherwise(0)
-    return person.where(F.col("interior_weeks") > 0).select(
-        "staff",
-        _null_if_zero(F.col("weekend_days")).alias("times_sat_sun"),
-        _null_if_zero(F.col("long_days")).alias("times_ten"),
-        "num_daysoff",
-        label.alias("is_off"),
-    )
+    """staff, times_sat_sun, times_ten, num_daysoff, is_off for people with an interior week."""
+    return attendance_measures(worklogs, cfg)
 
 
 def issue_person_features(issues: DataFrame, priorities: DataFrame,
