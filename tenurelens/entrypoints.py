@@ -450,3 +450,8 @@ def label_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The label as of 2015-01-01 next to whether each person logged work again after it."""
     import datetime as dt
     return reviews.label_backtest(_t(spark, root).worklogs, dt.date(2015, 1, 1), CFG.inactive_days)
+
+
+def project_inactivity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reviews.project_inactivity(t.worklogs, t.issues, CFG.as_of, CFG.inactive_days)

@@ -12,6 +12,9 @@
 * `label_backtest`: the inactivity label as of a past cut-off, from the
   history up to it, next to whether the person logged work again later;
   it measures how often the rule marks someone who comes back.
+* `project_inactivity`: per project, the people who logged work on its
+  issues and how many of them the inactivity label marks, to see where
+  attrition concentrates.
 """
 
 from __future__ import annotations
@@ -119,6 +122,28 @@ def label_backtest(worklogs: DataFrame, cutoff: dt.date = dt.date(2015, 1, 1),
         F.col("first_return").isNotNull().alias("returned"), "first_return")
 
 
+def project_inactivity(worklogs: DataFrame, issues: DataFrame,
+                       as_of: dt.date = dt.date(2015, 4, 25), days: int = 25) -> DataFrame:
+    """Per project: people who logged work on its issues, how many are inactive, the share.
+
+    Work logs first collapse to (author, issue) with their last date (partial
+    aggregation, so repeated and heavy authors shrink before any shuffle);
+    the label per author and the (project, author) pairs both come from that
+    table, and a join on the author brings them together.
+    """
+    per_issue = (worklogs.where(F.col("author").isNotNull())
+                 .groupBy(F.col("author").alias("staff"), "issueid")
+                 .agg(F.max(F.to_date("startdate")).alias("last_date")))
+    label = F.when(F.datediff(F.lit(as_of), F.max("last_date")) > days, 1).otherwise(0)
+    labels = per_issue.groupBy("staff").agg(label.alias("is_off"))
+    projects = issues.select(F.col("id").alias("issueid"), "project")
+    pairs = per_issue.join(projects, "issueid").select("project", "staff").distinct()
+    return (pairs.join(labels, "staff")
+            .groupBy("project")
+            .agg(F.count(F.lit(1)).alias("people"), F.sum("is_off").cast("bigint").alias("inactive"))
+            .withColumn("inactive_share", F.col("inactive") / F.col("people")))
+
+
 # Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
@@ -175,3 +200,15 @@ SELECT staff, last_date,
        first_return IS NOT NULL AS returned, first_return
 FROM p WHERE last_date IS NOT NULL
 """
+
+PROJECT_INACTIVITY_SQL = """
+WITH l AS (SELECT author AS staff,
+                  CASE WHEN DATE '2015-04-25' - MAX(CAST(startdate AS DATE)) > 25 THEN 1 ELSE 0 END
+                    AS is_off
+           FROM worklogs WHERE author IS NOT NULL GROUP BY author),
+p AS (SELECT DISTINCT i.project, w.author AS staff FROM worklogs w JOIN issues i ON w.issueid = i.id
+      WHERE w.author IS NOT NULL)
+SELECT p.project, COUNT(*) AS people, CAST(SUM(l.is_off) AS BIGINT) AS inactive,
+       SUM(l.is_off) / COUNT(*) AS inactive_share
+FROM p JOIN l ON p.staff = l.staff GROUP BY p.project
+"""

@@ -54,6 +54,7 @@ CASES = [
     ("name_variants", reviews.NAME_VARIANTS_SQL),
     ("monthly_inactivity", reviews.MONTHLY_INACTIVITY_SQL),
     ("label_backtest", reviews.LABEL_BACKTEST_SQL),
+    ("project_inactivity", reviews.PROJECT_INACTIVITY_SQL),
 ]
 
 
@@ -65,7 +66,8 @@ def test_matches_expected_sql(spark, sf, name, sql):
 ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot_shares",
              "workload_profile", "prepare_features_plan", "upsert_cells", "serve_cell_gets",
              "cells_to_profile", "serving_staleness", "lookup_family_versions",
-             "person_week_activity", "name_variants", "monthly_inactivity"]
+             "person_week_activity", "name_variants", "monthly_inactivity", "label_backtest",
+             "project_inactivity"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
