@@ -20,7 +20,7 @@ CELL_COLUMNS = CELL_KEY + ("value", "version")
 
 def decimal_text(x: Column) -> Column:
     """A double as plain decimal text: whole numbers as '123.0', others as Spark prints them."""
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
+    whole = (F.abs(x) < F.lit(1e15)) & (x == F.floor(x))
     return F.when(whole, F.concat(x.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
         x.cast("string"))
 
