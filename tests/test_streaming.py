@@ -24,7 +24,7 @@ def _pieces(spark):
                 ((0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n))]
 
 
-def _run_in_two_rounds(pieces, source, run):
+def _run_in_two_parts(pieces, source, run):
     for p in pieces[:2]:
         p.write.mode("append").parquet(source)
     run()
@@ -35,7 +35,7 @@ def _run_in_two_rounds(pieces, source, run):
 def test_daily_totals_and_long_days(spark, tmp_path):
     whole, pieces = _pieces(spark)
     src = str(tmp_path / "src")
-    totals = _run_in_two_rounds(pieces, src, lambda: worklog_streams.stream_daily_worklog_totals(
+    totals = _run_in_two_parts(pieces, src, lambda: worklog_streams.stream_daily_worklog_totals(
         spark, src, str(tmp_path / "out"), str(tmp_path / "ckpt")))
     batch = (whole.where(F.col("startdate").isNotNull())
              .groupBy(F.col("author").alias("staff"), F.to_date("startdate").alias("log_date"))
@@ -43,7 +43,7 @@ def test_daily_totals_and_long_days(spark, tmp_path):
     assert sorted(totals.collect(), key=repr) == sorted(batch.collect(), key=repr)
 
     src2 = str(tmp_path / "src2")
-    long = _run_in_two_rounds(pieces, src2, lambda: worklog_streams.stream_long_days(
+    long = _run_in_two_parts(pieces, src2, lambda: worklog_streams.stream_long_days(
         spark, src2, str(tmp_path / "out2"), str(tmp_path / "ckpt2")))
     assert sorted(long.collect(), key=repr) == sorted(wl.long_days(whole).collect(), key=repr)
 
@@ -51,7 +51,7 @@ def test_daily_totals_and_long_days(spark, tmp_path):
 def test_inactivity_label_stream(spark, tmp_path):
     whole, pieces = _pieces(spark)
     src = str(tmp_path / "src")
-    got = _run_in_two_rounds(pieces, src, lambda: worklog_streams.stream_inactivity_label(
+    got = _run_in_two_parts(pieces, src, lambda: worklog_streams.stream_inactivity_label(
         spark, src, str(tmp_path / "out"), str(tmp_path / "ckpt")))
     rows = {r.staff: (r.last_date, r.is_off) for r in got.collect()}
     assert rows["u9"] == (None, 0)
@@ -67,7 +67,7 @@ def test_cell_stream_equals_one_batch(spark, sf, tmp_path):
     pieces = [spark.createDataFrame(ordered[i:j], CELL_PUTS)
               for i, j in ((0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n))]
     src = str(tmp_path / "src")
-    got = _run_in_two_rounds(pieces, src, lambda: cell_streams.stream_cell_upserts(
+    got = _run_in_two_parts(pieces, src, lambda: cell_streams.stream_cell_upserts(
         spark, store, src, str(tmp_path / "log"), str(tmp_path / "ckpt")))
     want = c.upsert_cells(store, puts, max_versions=1)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
