@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurelens.config import DEFAULT_CONFIG as CFG
 from tenurelens.config import DEFAULT_CELL_VERSION
+from tenurelens.config import DEFAULT_CONFIG as CFG
 from tenurelens.operators import approx
 from tenurelens.operators import cells as c
 from tenurelens.operators import issues as iss
+from tenurelens.operators import model as m
 from tenurelens.operators import profiles as prof
 from tenurelens.operators import reviews
 from tenurelens.operators import shares as sh
 from tenurelens.operators import worklogs as wl
-from tenurelens.operators import model as m
 from tenurelens.plans import analysis as an
+from tenurelens.plans import attrition_job as job
 from tenurelens.plans import features as feat
 from tenurelens.plans import publishing as pub
+from tenurelens.schemas import DAILY_SECONDS, ISSUE_TEXT
 from tenurelens.session import work_path
-from tenurelens import schemas
-from tenurelens.plans import attrition_job as job
 from tenurelens.sources import delimited as text
 from tenurelens.sources import dumps
 from tenurelens.sources import tables as tbl
@@ -378,10 +378,6 @@ def snapshot_table(spark: SparkSession, root: str) -> DataFrame:
     return tbl.snapshot_table(rows, f"`{ns}`.issues_snapshot", "overwrite")
 
 
-DAILY_SECONDS = schemas._struct(("staff", schemas.S), ("log_date", schemas.T.DateType()),
-                                ("seconds", schemas.L))
-
-
 def overwrite_table(spark: SparkSession, root: str) -> DataFrame:
     ns = _namespace(spark, root)
     rows = _t(spark, root).worklogs.select("author", "startdate", "timeworked")
@@ -395,10 +391,6 @@ def write_delimited_table(spark: SparkSession, root: str) -> DataFrame:
                          "num_daysoff", "normal", "issuetype1", "is_off")
 
 
-ISSUE_TEXT = schemas._struct(("id", schemas.L), ("pkey", schemas.S), ("assignee", schemas.S),
-                             ("summary", schemas.S), ("description", schemas.S))
-
-
 def export_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Export issue text columns to a folder and read the folder back by position."""
     path = _out(spark, root, "exports", "issues")

@@ -57,5 +57,11 @@ def _feature_type(name: str) -> T.DataType:
 
 FEATURE_TABLE = _struct(*[(c, _feature_type(c)) for c in FEATURE_TABLE_COLUMNS])
 
+# A declared table of seconds logged per person and day.
+DAILY_SECONDS = _struct(("staff", S), ("log_date", T.DateType()), ("seconds", L))
+
+# The text columns of issues, as exported to delimited text.
+ISSUE_TEXT = _struct(("id", L), ("pkey", S), ("assignee", S), ("summary", S), ("description", S))
+
 # Tracker tables by name, for typed loads of text exports.
 TRACKER_SCHEMAS = {"issues": ISSUES, "worklogs": WORKLOGS, "priorities": PRIORITIES}
