@@ -1,14 +1,16 @@
 """Headerless comma-separated text: tables, folder exports and typed loads.
 
 Text is written and read with the same dialect: comma separator, fields
-quoted with double quotes when they hold commas, quotes or line breaks,
-quotes doubled inside, null written as \\N, UTF-8, no header, and no
-trimming of leading or trailing white space.
+quoted with double quotes when they hold commas, quotes, tabs or line
+breaks (and empty strings, to tell them from nulls), quotes doubled inside,
+null written as \\N, UTF-8, no header, and no trimming of leading or
+trailing white space.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenurelens.sources.tables import overwrite_table, table_path
@@ -25,8 +27,29 @@ TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Characters that make a field quoted in folder exports.
+NEEDS_QUOTES = '[,"\t\r\n]'
+
+
+def _field_text(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.TimestampNTZType):
+        txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    else:
+        txt = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(txt, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (F.when(c.isNull(), F.lit(NULL_TEXT))
+            .when(txt.rlike(NEEDS_QUOTES) | (txt == ""), quoted)
+            .otherwise(txt))
+
+
+def delimited_lines(df: DataFrame) -> DataFrame:
+    """Each row as one line of the text dialect (a single `value` column)."""
+    fields = [_field_text(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    return df.select(F.concat_ws(",", *fields).alias("value"))
+
 
 def write_delimited_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Store `df` as a comma-separated text table (replacing it) and read it back.
@@ -46,14 +69,16 @@ def write_delimited_table(df: DataFrame, name: str, location: str | None = None)
 def export_delimited(df: DataFrame, path: str) -> None:
     """Replace the folder `path` with the rows as headerless comma-separated text.
 
-    Output goes through Spark's file commit protocol with the version-1
+    Lines are formatted with JVM expressions (so fields with tabs are quoted
+    too) and written through Spark's file commit protocol with the version-1
     committer: task files are staged and only moved into `path` when the
     whole job commits, and an aborted job removes its staged files, so a
     failure leaves no partial export behind.
     """
-    (df.write.mode("overwrite").options(**TEXT_OPTIONS)
+    (delimited_lines(df).write.mode("overwrite")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
-     .csv(path))
+     .option("lineSep", "\n")
+     .text(path))
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType,

@@ -93,3 +93,16 @@ def test_tables_survive_a_fresh_catalog(spark, tmp_path):
     text.write_delimited_table(a, "t_fresh.c")
     spark.sql("DROP TABLE t_fresh.c")
     assert sorted(r.id for r in text.write_delimited_table(b, "t_fresh.c").collect()) == [2, 3]
+
+
+def test_export_quotes_tabs_and_keeps_timestamps(spark, tmp_path):
+    import datetime as dt
+    import glob
+    df = spark.createDataFrame(
+        [(1, "a\tb", None, "", dt.datetime(2015, 1, 2, 3, 4, 5, 670000), 1.5e7, True)],
+        "id bigint, a string, b string, c string, t timestamp_ntz, x double, f boolean")
+    folder = str(tmp_path / "tabs")
+    text.export_delimited(df, folder)
+    content = "".join(open(p, encoding="utf-8").read() for p in glob.glob(folder + "/part-*"))
+    assert '"a\tb"' in content and r",\N," in content and ',"",' in content
+    assert text.load_delimited(spark, folder, df.schema).collect() == df.collect()
