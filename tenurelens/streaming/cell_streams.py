@@ -78,4 +78,5 @@ def stream_cell_upserts(spark: SparkSession, base: DataFrame, source_dir: str, l
             .parquet(source_dir))
     log = PutLog(log_dir)
     run_available(puts, log, checkpoint, output_mode="append")
+    log.compact(base, max_versions)
     return store_view(base, log, max_versions)

@@ -1,5 +1,8 @@
 """Work-log measures kept current as entries arrive, late entries included.
 
+After each run the batches written so far are folded into a snapshot, so a
+read costs the current state plus the batches of later runs.
+
 No watermark is set: an entry may arrive months after the day it reports,
 and it must still update that day, so the aggregation state keeps every
 (person, day) or person key.  That state grows with people times days, not
@@ -42,6 +45,7 @@ def stream_daily_worklog_totals(spark: SparkSession, source_dir: str, output_dir
     sink = daily_totals_sink(output_dir)
     run_available(_day_totals(read_worklog_stream(spark, source_dir, files_per_batch)),
                   sink, checkpoint)
+    sink.compact(spark)
     return sink.read(spark)
 
 
@@ -56,6 +60,7 @@ def stream_long_days(spark: SparkSession, source_dir: str, output_dir: str, chec
     weekday = ~cal.is_weekend(cal.work_date(cal.log_date(F.col("startdate")), day_shift))
     sink = daily_totals_sink(output_dir)
     run_available(_day_totals(entries.where(weekday)), sink, checkpoint)
+    sink.compact(spark)
     return (sink.read(spark).where(F.col("seconds") > seconds)
             .select("staff", "log_date", "seconds"))
 
@@ -69,5 +74,6 @@ def stream_inactivity_label(spark: SparkSession, source_dir: str, output_dir: st
             .agg(F.max(cal.log_date(F.col("startdate"))).alias("last_date")))
     sink = KeyedUpsertSink(output_dir, ("staff",), "staff string, last_date date")
     run_available(last, sink, checkpoint)
+    sink.compact(spark)
     label = F.when(F.datediff(F.lit(as_of), F.col("last_date")) > days, 1).otherwise(0)
     return sink.read(spark).select("staff", "last_date", label.alias("is_off"))
