@@ -447,3 +447,7 @@ def label_backtest(spark: SparkSession, root: str) -> DataFrame:
 def project_inactivity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reviews.project_inactivity(t.worklogs, t.issues, CFG.as_of, CFG.inactive_days)
+
+
+def effort_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.effort_trend(_t(spark, root).worklogs, CFG.long_day_seconds, CFG.day_shift)

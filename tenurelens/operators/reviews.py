@@ -12,6 +12,8 @@
 * `label_backtest`: the inactivity label as of a past cut-off, from the
   history up to it, next to whether the person logged work again later;
   it measures how often the rule marks someone who comes back.
+* `effort_trend`: per person and month, seconds logged, weekday days
+  worked and long days, to show the slowdown that can precede silence.
 * `project_inactivity`: per project, the people who logged work on its
   issues and how many of them the inactivity label marks, to see where
   attrition concentrates.
@@ -144,6 +146,22 @@ def project_inactivity(worklogs: DataFrame, issues: DataFrame,
             .withColumn("inactive_share", F.col("inactive") / F.col("people")))
 
 
+def effort_trend(worklogs: DataFrame, long_day_seconds: int = 36000, day_shift: int = 1) -> DataFrame:
+    """Per person and month of the log date: seconds, weekday days worked, long days.
+
+    Entries roll up to (person, day) first, so the monthly grouping sees at
+    most one row per person and day.
+    """
+    days = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
+            .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"))
+            .agg(F.sum("timeworked").alias("seconds")))
+    weekday = ~cal.is_weekend(cal.work_date(F.col("log_date"), day_shift))
+    return (days.groupBy("staff", F.trunc("log_date", "month").alias("month"))
+            .agg(F.sum("seconds").alias("seconds"),
+                 F.count_if(weekday).alias("weekday_days"),
+                 F.count_if(weekday & (F.col("seconds") > long_day_seconds)).alias("long_days")))
+
+
 # Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
@@ -212,3 +230,13 @@ SELECT p.project, COUNT(*) AS people, CAST(SUM(l.is_off) AS BIGINT) AS inactive,
        SUM(l.is_off) / COUNT(*) AS inactive_share
 FROM p JOIN l ON p.staff = l.staff GROUP BY p.project
 """
+
+EFFORT_TREND_SQL = """
+WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(timeworked) AS seconds
+           FROM worklogs WHERE author IS NOT NULL AND startdate IS NOT NULL GROUP BY 1, 2)
+SELECT staff, CAST(date_trunc('month', log_date) AS DATE) AS month,
+       CAST(SUM(seconds) AS BIGINT) AS seconds,
+       COUNT(*) FILTER (WHERE isodow(log_date + 1) < 6) AS weekday_days,
+       COUNT(*) FILTER (WHERE isodow(log_date + 1) < 6 AND seconds > 36000) AS long_days
+FROM d GROUP BY 1, 2
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("monthly_inactivity", reviews.MONTHLY_INACTIVITY_SQL),
     ("label_backtest", reviews.LABEL_BACKTEST_SQL),
     ("project_inactivity", reviews.PROJECT_INACTIVITY_SQL),
+    ("effort_trend", reviews.EFFORT_TREND_SQL),
 ]
 
 
@@ -67,7 +68,7 @@ ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot
              "workload_profile", "prepare_features_plan", "upsert_cells", "serve_cell_gets",
              "cells_to_profile", "serving_staleness", "lookup_family_versions",
              "person_week_activity", "name_variants", "monthly_inactivity", "label_backtest",
-             "project_inactivity"]
+             "project_inactivity", "effort_trend"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
