@@ -30,7 +30,7 @@ from tenurelens.session import work_path
 from tenurelens.sources import delimited as text
 from tenurelens.sources import dumps
 from tenurelens.sources import tables as tbl
-from tenurelens.sources.storage import path_exists, publish_generation, write_parquet
+from tenurelens.sources.storage import publish_generation, write_parquet
 from tenurelens.sources.tables import TrackerTables
 
 
@@ -244,12 +244,12 @@ def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
-    """Score features prepared as of 2015-05-31 with the model saved by `persist_model`."""
+    """Save a fitted model, then load it and score features prepared as of 2015-05-31."""
     import datetime as dt
     from dataclasses import replace
     path = _model_path(spark, root)
-    if not path_exists(spark, path + "/metadata"):
-        persist_model(spark, root)
+    _, model = _fit(spark, root)
+    m.save_model(model, path)
     t = _t(spark, root)
     later = feat.prepare_features(t.issues, t.worklogs, t.priorities,
                                   replace(CFG, as_of=dt.date(2015, 5, 31)))
