@@ -30,10 +30,14 @@ def active_authors_per_week(worklogs: DataFrame, day_shift: int = 1,
 
 
 def daily_totals(worklogs: DataFrame) -> DataFrame:
-    """Seconds logged per (author, date of startdate), repeats counting."""
+    """Seconds logged per (author, date of startdate), repeats counting.
+
+    A missing duration adds nothing, so a day whose entries all lack one
+    totals 0 seconds.
+    """
     return (worklogs.where(F.col("startdate").isNotNull() & F.col("author").isNotNull())
             .groupBy(F.col("author").alias("staff"), F.to_date("startdate").alias("log_date"))
-            .agg(F.sum("timeworked").alias("seconds")))
+            .agg(F.sum(F.coalesce(F.col("timeworked"), F.lit(0))).alias("seconds")))
 
 
 def daily_seconds_quantiles(worklogs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

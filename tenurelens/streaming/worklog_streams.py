@@ -31,7 +31,8 @@ def read_worklog_stream(spark: SparkSession, source_dir: str, files_per_batch: i
 def _day_totals(entries: DataFrame) -> DataFrame:
     return (entries.where(F.col("startdate").isNotNull())
             .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"))
-            .agg(F.sum("timeworked").alias("seconds"), F.count(F.lit(1)).alias("entries")))
+            .agg(F.sum(F.coalesce(F.col("timeworked"), F.lit(0))).alias("seconds"),
+                 F.count(F.lit(1)).alias("entries")))
 
 
 def daily_totals_sink(output_dir: str) -> KeyedUpsertSink:
@@ -41,7 +42,11 @@ def daily_totals_sink(output_dir: str) -> KeyedUpsertSink:
 
 def stream_daily_worklog_totals(spark: SparkSession, source_dir: str, output_dir: str,
                                 checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Per (author, log date) seconds and entry count, upserted per batch."""
+    """Per (author, log date) seconds and entry count, upserted per batch.
+
+    A missing duration adds nothing, so a day whose entries all lack one
+    totals 0 seconds.
+    """
     sink = daily_totals_sink(output_dir)
     run_available(_day_totals(read_worklog_stream(spark, source_dir, files_per_batch)),
                   sink, checkpoint)

@@ -39,7 +39,8 @@ def test_daily_totals_and_long_days(spark, tmp_path):
         spark, src, str(tmp_path / "out"), str(tmp_path / "ckpt")))
     batch = (whole.where(F.col("startdate").isNotNull())
              .groupBy(F.col("author").alias("staff"), F.to_date("startdate").alias("log_date"))
-             .agg(F.sum("timeworked").alias("seconds"), F.count("*").alias("entries")))
+             .agg(F.sum(F.coalesce("timeworked", F.lit(0))).alias("seconds"),
+                  F.count("*").alias("entries")))
     assert sorted(totals.collect(), key=repr) == sorted(batch.collect(), key=repr)
 
     src2 = str(tmp_path / "src2")
