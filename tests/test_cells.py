@@ -78,3 +78,20 @@ def test_merge_of_a_merged_store_touches_only_updated_cells(spark, sf):
         full = c.upsert_cells(base, rest, max_versions=cap)
         fast = c.upsert_cells(base, rest, max_versions=cap, store_is_merged=True)
         assert sorted(fast.collect(), key=repr) == sorted(full.collect(), key=repr)
+
+
+def test_read_requests(spark):
+    store = spark.createDataFrame(
+        [("u1", "content", "predict", "0", 1), ("u1", "content", "predict", "1", 2),
+         ("u1", "issues", "10", None, 1), ("U1", "content", "predict", "1", 5)], CELL)
+    ranked = c.upsert_cells(store, spark.createDataFrame([], CELL), max_versions=None,
+                            rank_column="_pos")
+    gets = spark.createDataFrame(
+        [(1, "u1", None, None), (2, "u1", "content", 3), (3, "u1", "content", 0),
+         (4, "u1", "nope", 1), (5, "nobody", None, 1), (6, "U1", None, 1)],
+        "get_id bigint, row_key string, family string, versions int")
+    got = sorted((r.get_id, r.family, r.qualifier, r.version)
+                 for r in c.answer_gets(ranked, gets).collect())
+    assert got == [(1, "content", "predict", 2), (1, "issues", "10", 1),
+                   (2, "content", "predict", 1), (2, "content", "predict", 2),
+                   (6, "content", "predict", 5)]
