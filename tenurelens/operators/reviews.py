@@ -14,6 +14,8 @@
   it measures how often the rule marks someone who comes back.
 * `effort_trend`: per person and month, seconds logged, weekday days
   worked and long days, to show the slowdown that can precede silence.
+
+A missing duration adds nothing to a total of seconds.
 * `project_inactivity`: per project, the people who logged work on its
   issues and how many of them the inactivity label marks, to see where
   attrition concentrates.
@@ -33,7 +35,7 @@ def person_week_activity(worklogs: DataFrame, day_shift: int = 1) -> DataFrame:
     """Per person and (calendar year, ISO week) of the work date: days, seconds, interior flag."""
     days = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
             .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"))
-            .agg(F.sum("timeworked").alias("seconds")))
+            .agg(F.sum(F.coalesce(F.col("timeworked"), F.lit(0))).alias("seconds")))
     wd = cal.work_date(F.col("log_date"), day_shift)
     span = Window.partitionBy("staff")
     days = days.select("staff", "seconds", wd.alias("work_date"),
@@ -154,7 +156,7 @@ def effort_trend(worklogs: DataFrame, long_day_seconds: int = 36000, day_shift:
     """
     days = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
             .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"))
-            .agg(F.sum("timeworked").alias("seconds")))
+            .agg(F.sum(F.coalesce(F.col("timeworked"), F.lit(0))).alias("seconds")))
     weekday = ~cal.is_weekend(cal.work_date(F.col("log_date"), day_shift))
     return (days.groupBy("staff", F.trunc("log_date", "month").alias("month"))
             .agg(F.sum("seconds").alias("seconds"),
@@ -165,7 +167,7 @@ def effort_trend(worklogs: DataFrame, long_day_seconds: int = 36000, day_shift:
 # Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
-WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(timeworked) AS seconds
+WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(coalesce(timeworked, 0)) AS seconds
            FROM worklogs WHERE author IS NOT NULL AND startdate IS NOT NULL GROUP BY 1, 2),
 c AS (SELECT staff, seconds, log_date + 1 AS work_date, isodow(log_date + 1) >= 6 AS is_weekend,
              CAST(year(log_date + 1) AS INTEGER) AS year, CAST(weekofyear(log_date + 1) AS INTEGER) AS week,
@@ -232,7 +234,7 @@ FROM p JOIN l ON p.staff = l.staff GROUP BY p.project
 """
 
 EFFORT_TREND_SQL = """
-WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(timeworked) AS seconds
+WITH d AS (SELECT author AS staff, CAST(startdate AS DATE) AS log_date, SUM(coalesce(timeworked, 0)) AS seconds
            FROM worklogs WHERE author IS NOT NULL AND startdate IS NOT NULL GROUP BY 1, 2)
 SELECT staff, CAST(date_trunc('month', log_date) AS DATE) AS month,
        CAST(SUM(seconds) AS BIGINT) AS seconds,
