@@ -151,7 +151,7 @@ def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
     """
     names = sorted(r[0] for r in labels.where("label is not null").select("label").distinct().collect())
     texts, names_of = [], []
-    for r in sampled_texts(documents, labels, names, SAMPLE_PER_LANGUAGE).orderBy("doc_id").toLocalIterator():
+    for r in sampled_texts(documents, labels, names, SAMPLE_PER_LANGUAGE).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         texts.append(r["text"])
         names_of.append(r["label"])
     if not texts:

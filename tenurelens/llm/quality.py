@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenurelens.llm.sampling import sampled_texts
 
-# Labelled texts read per class to fit a model; two thirds of the smaller class build each dictionary, the rest calibrate.
-SAMPLE_PER_CLASS = 2_000
+# Labelled texts read per class to fit a model; four fifths of the smaller class build each dictionary, the rest calibrate.
+SAMPLE_PER_CLASS = 3_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # Added to lengths so that very short texts have moderate ratios.
@@ -71,13 +72,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     the share of label 1 (a half without labels).
     """
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sampled_texts(documents, labels, [0, 1], SAMPLE_PER_CLASS).orderBy("doc_id").toLocalIterator():
+    for row in sampled_texts(documents, labels, [0, 1], SAMPLE_PER_CLASS).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         texts[row["label"]].append(row["text"].encode())
     if min(map(len, texts.values())) < 3:
         total = len(texts[0]) + len(texts[1])
         share = (len(texts[1]) + 1) / (total + 2)
         return QualityModel(_dictionary([]), _dictionary([]), (float(np.log(share / (1 - share))), 0.0, 0.0))
-    cut = 2 * min(map(len, texts.values())) // 3
+    cut = 4 * min(map(len, texts.values())) // 5
     good, bad = (_dictionary(texts[label][:cut]) for label in (1, 0))
     rest = [(t, label) for label in (0, 1) for t in texts[label][cut:]]
     kinds = np.array([y for _, y in rest])
