@@ -13,6 +13,7 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Examples that wait for room in one task.
-WAITING = 1024
+WAITING = 256
 # Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 CLOSING_ID = 0
 
-_SPACE_RUN = re.compile(r" \s")
+_LONG_SPACE = re.compile(r"[ \n]\s")
+_PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,9 @@ class Limits:
 class WordTokenizer:
     """Byte-level BPE of texts, word by word, with the ids of words remembered.
 
-    The vocabulary's split pattern always starts a new piece at a space before a
-    character that is not white space, so words can be encoded apart.  Texts with
-    other white space around a space are encoded whole.
+    The vocabulary's split pattern always starts a new piece at a space or line break
+    between other characters, and between a letter or digit and punctuation, so these
+    parts can be encoded apart.  Texts with longer white space are encoded whole.
     """
 
     path: str
@@ -60,28 +62,28 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        cut = [None if _irregular(t) else _words(t) for t in texts]
-        new = list({w for words in cut if words for w in words if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({w for words in cut if words for w in words})
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, from those of their stems and closing punctuation."""
+        cut = {}
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            cut[word] = (stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, "")
+        new = list({part for parts in cut.values() for part in parts}.difference(self.known))
         self.known.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([t for t, words in zip(texts, cut, strict=True) if words is None]))
-        get = self.known.__getitem__
-        return [next(whole) if words is None else b"".join(map(get, words)) for words in cut]
-
-
-def _words(text: str) -> list[str]:
-    """The text cut before each space, spaces kept."""
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+        self.known.update((word, self.known[stem] + self.known[rest]) for word, (stem, rest) in cut.items())
 
-
-def _irregular(text: str) -> bool:
-    """A space before other white space, or at the end."""
-    return text.endswith(" ") or _SPACE_RUN.search(text) is not None
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids of a text."""
+        if text.endswith((" ", "\n")) or _LONG_SPACE.search(text):
+            return self._encode([text])[0]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self._learn(set(words).difference(self.known))
+            return b"".join(map(self.known.__getitem__, words))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -89,6 +91,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 def _tokenizer(path: str) -> WordTokenizer:
     if path not in _TOKENIZERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         _TOKENIZERS[path] = WordTokenizer(path)
     return _TOKENIZERS[path]
 
@@ -228,7 +231,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 texts = part.column("text").fill_null("").to_pylist()
-                for doc, ids, n in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts),
+                for doc, ids, n in zip(part.column("doc_id").to_pylist(), map(tokenizer.encode, texts),
                                        part.column("n_loss").to_pylist(), strict=True):
                     total = len(ids) // 4 + 1
                     for sequence in packer.add(Example(doc, total, 0, ids + closing, total if n is None else min(max(n, 0), total))):
