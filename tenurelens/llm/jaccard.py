@@ -2,10 +2,11 @@
 
 Documents become sets of hashed shingles.  Identical sets collapse to one
 before anything is compared.  Two different sets that are similar enough must
-agree on at least one of a known number of hash ranges, because their
-differences are too few to touch every range; the fingerprints of those ranges
-therefore collect every possible pair into clusters without a count of shingles
-over the corpus and without matching on single common shingles.
+agree on several of a known number of hash ranges, because their differences are
+too few to touch the others.  Sets with too few fingerprints in common with any
+other set drop out; the rest form clusters that hold every possible pair.  This
+needs no count of shingles over the corpus, and a passage that many documents
+share brings few of them together.
 
 Inside a cluster, similar sets form small groups.  A token-group matrix holds
 the union of each group's shingles.  A set's overlap with a union bounds its
@@ -51,11 +52,12 @@ class Similarity:
         """How many shingles two linked sets may differ by, given their sizes' sum."""
         return total * (100 - self.percent) // (100 + self.percent)
 
-    def size_classes(self, size: int) -> Iterator[tuple[int, int]]:
-        """(class, ranges) under which a set of this size is fingerprinted.
+    def size_classes(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """(class, ranges, spare ranges) under which a set of this size is fingerprinted.
 
         Classes grow by half, more than linked sets can differ in size, so two
-        linked sets share the class of the larger one.
+        linked sets share the class of the larger one.  They agree on one range
+        more than the spare ones.
         """
         if self.most_differences(2 * size + 1) < 1:
             return
@@ -63,9 +65,11 @@ class Similarity:
         while size >= high:
             number, high = number + 1, high * 3 // 2
         largest = size * 100 // self.percent
-        yield number, self.most_differences(2 * (high - 1)) + 2
-        if largest >= high:
-            yield number + 1, self.most_differences(2 * (high * 3 // 2 - 1)) + 2
+        for one in (number, number + 1) if largest >= high else (number,):
+            top = high if one == number else high * 3 // 2
+            differences = self.most_differences(2 * (top - 1))
+            spare = 1 + differences // 4
+            yield one, differences + 1 + spare, spare
 
 
 def _document_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -80,46 +84,60 @@ def _document_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(part.words[a:b], b - a) if b > a else shingles[:0]
 
 
-def _range_fingerprints(tokens: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """One fingerprint per hash range of a sorted set, for each of its size classes.
+def _range_fingerprints(tokens: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, int]:
+    """Fingerprints of a sorted set's hash ranges, and how many a linked set must share.
 
-    A class has one range more than linked sets can touch, plus one, so a single
-    empty range needs no fingerprint.
+    Empty ranges say little, so they are left out and count as shared, unless there
+    are as many as the set must share.
     """
-    found = []
+    found, needed = [], []
     sums = np.zeros(len(tokens) + 1, np.uint64)
     np.cumsum(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
-    for number, ranges in similarity.size_classes(len(tokens)):
+    for number, ranges, spare in similarity.size_classes(len(tokens)):
         width = (1 << 64) // ranges + 1
         cuts = np.searchsorted(tokens, np.arange(1, ranges, dtype=np.uint64) * np.uint64(width))
         cuts = np.concatenate(([0], cuts, [len(tokens)]))
         salt = mix(np.arange(ranges, dtype=np.uint64) + np.uint64(number * 1_000_003 + 1))
         prints = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ salt)
         filled = cuts[1:] > cuts[:-1]
-        found.append(prints if (~filled).sum() > 1 else prints[filled])
-    return np.concatenate(found) if found else tokens[:0]
+        empty = int(ranges - filled.sum())
+        found.append(prints[filled] if empty <= spare else prints)
+        needed.append(1 + spare - empty if empty <= spare else 1)
+    return (np.concatenate(found), min(needed)) if found else (tokens[:0], 0)
+
+
+def _set_key(tokens: np.ndarray) -> int | None:
+    """One number for a set's content; None for an empty set."""
+    total = tokens.sum(dtype=np.uint64) + np.uint64(len(tokens))
+    return int(mix(np.array([total])).view(np.int64)[0]) if len(tokens) else None
+
+
+def _set_keys(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(t), _set_key(t)) for t in _document_sets(batch.column("text"), length)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[
+                pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]], names=["doc_id", "n_shingles", "set_key"])
+    return run
 
 
-def _sets_and_fingerprints(similarity: Similarity):
+def _fingerprint_rows(similarity: Similarity):
+    """(set_key, needed, print) rows; equal sets of one batch appear once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: set[int] = set()
-            sizes, keys, prints = [], [], []
-            for tokens in _document_sets(batch.column("text"), similarity.words):
-                total = tokens.sum(dtype=np.uint64) + np.uint64(len(tokens))
-                key = int(mix(np.array([total]))[0].view(np.int64)) if len(tokens) else None
-                sizes.append(len(tokens))
-                keys.append(key)
-                if key is None or key in seen:
-                    prints.append(np.zeros(0, np.int64))
-                else:
-                    seen.add(key)
-                    prints.append(_range_fingerprints(tokens, similarity).view(np.int64))
-            ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(prints) if prints else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists],
-                names=["doc_id", "n_shingles", "set_key", "prints"])
+            for at in range(0, len(batch), 1024):
+                found: dict[int, tuple[np.ndarray, int]] = {}
+                for tokens in _document_sets(batch.column("text").slice(at, 1024), similarity.words):
+                    key = _set_key(tokens)
+                    if key is not None and key not in found:
+                        found[key] = _range_fingerprints(tokens, similarity)
+                if found:
+                    sizes = [len(prints) for prints, _ in found.values()]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.repeat(np.array(list(found), np.int64), sizes)),
+                        pa.array(np.repeat([needed for _, needed in found.values()], sizes), pa.int32()),
+                        pa.array(np.concatenate([prints for prints, _ in found.values()]).view(np.int64))],
+                        names=["set_key", "needed", "print"])
     return run
 
 
@@ -232,20 +250,21 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     doc_id reachable over links; rows without a doc_id can have none).  Repeated
     rows are documents with equal sets.
     """
-    sets = stored(documents.select("doc_id", "text").mapInArrow(
-        _sets_and_fingerprints(similarity),
-        "doc_id long, n_shingles long, set_key long, prints array<long>"))
-    prints = sets.select("set_key", F.explode("prints").alias("print"))
-    same = Window.partitionBy("print")
-    stars = prints.withColumn("hub", F.min("set_key").over(same)) \
-        .where("hub <> set_key").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
+    texts = documents.select("doc_id", "text")
+    sets = stored(texts.mapInArrow(_set_keys(similarity.words), "doc_id long, n_shingles long, set_key long"))
+    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
+    shared = stored(texts.mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long")
+                    .withColumn("alone", F.min("set_key").over(same) == F.max("set_key").over(same))
+                    .where("not alone").drop("alone").distinct())
+    likely = shared.withColumn("n", F.count("*").over(own)).where("n >= needed")
+    stars = likely.withColumn("hub", F.min("set_key").over(same)).where("hub <> set_key") \
+        .select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     clusters = stored(connected_components(stars))
 
     owners = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     wanted = owners.join(clusters.select(F.col("node").alias("set_key")), "set_key").where("doc_id is not null")
-    texts = documents.select("doc_id", "text").join(
-        checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
-    tokens = texts.mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary") \
+    tokens = texts.join(checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi") \
+        .mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary") \
         .join(wanted, "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"])
     links = tokens.join(_blocks(clusters), "set_key").groupBy("component", "low", "high") \
         .applyInArrow(_spanning_links(similarity), "a long, b long")
