@@ -8,6 +8,9 @@ under the session's shared folder (see `tenurelens.session.shared_dir`).
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +42,19 @@ def _t(spark: SparkSession, root: str) -> TrackerTables:
 
 
 def _slug(root: str) -> str:
-    """A folder name for outputs derived from one data folder."""
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in root.strip("/")) or "data"
+    """A name for outputs derived from one data folder; different paths have different names."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:32]
 
 
 def _out(spark: SparkSession, root: str, *parts: str) -> str:
     return work_path(spark, "jobs", _slug(root), *parts)
 
 
+def _fresh(spark: SparkSession, root: str, *parts: str) -> str:
+    """A new folder for one run's result, so later runs leave earlier results readable."""
+    return _out(spark, root, *parts, uuid.uuid4().hex)
+
+
 # Work-log measures
 
 def work_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -182,8 +190,8 @@ def prepare_features_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
-    """Build the feature table, store it (replacing an earlier one) and read it back."""
-    return write_parquet(prepare_features_plan(spark, root), _out(spark, root, "features"))
+    """Build the feature table, store it in a folder of its own and read it back."""
+    return write_parquet(prepare_features_plan(spark, root), _fresh(spark, root, "features"))
 
 
 def features_before_year(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +248,7 @@ def score_staff(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     table, model = _fit(spark, root)
-    return write_parquet(an.holdout_evaluation(table, model), _out(spark, root, "holdout_metrics"))
+    return write_parquet(an.holdout_evaluation(table, model), _fresh(spark, root, "holdout_metrics"))
 
 
 def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +266,7 @@ def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
 
 def analyze_features(spark: SparkSession, root: str) -> DataFrame:
     result = an.analyze_features(_stored_features(spark, root), _model_path(spark, root),
-                                 _out(spark, root, "analysis"))
+                                 _fresh(spark, root, "analysis"))
     return result.scores
 
 
@@ -268,7 +276,7 @@ def analyze_with_estimator(spark: SparkSession, root: str) -> DataFrame:
     forest = RandomForestClassifier(featuresCol=m.VECTOR_COLUMN, labelCol="label",
                                     numTrees=50, maxDepth=5, seed=11)
     result = an.analyze_features(_stored_features(spark, root), _out(spark, root, "forest_model"),
-                                 _out(spark, root, "forest_analysis"), estimator=forest)
+                                 _fresh(spark, root, "forest_analysis"), estimator=forest)
     return result.scores
 
 
@@ -329,7 +337,7 @@ def serving_staleness(spark: SparkSession, root: str) -> DataFrame:
 def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Score everyone and merge their cells into the given store at the default version."""
     features = _stored_features(spark, root)
-    result = an.analyze_features(features, _model_path(spark, root), _out(spark, root, "analysis"))
+    result = an.analyze_features(features, _model_path(spark, root), _fresh(spark, root, "analysis"))
     return pub.publish_predictions(features, result.scores, _t(spark, root).served_cells,
                                    _out(spark, root, "prediction_store"), DEFAULT_CELL_VERSION)
 
@@ -339,8 +347,8 @@ def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
 def _import(spark: SparkSession, root: str, file_name: str, table: str,
             with_line_id: bool = True) -> DataFrame:
     result = dumps.import_dump_to(_t(spark, root).dump_lines, file_name,
-                                  _out(spark, root, "imported", table),
-                                  _out(spark, root, "quarantine", table), with_line_id)
+                                  _fresh(spark, root, "imported", table),
+                                  _fresh(spark, root, "quarantine", table), with_line_id)
     return result.records
 
 
@@ -363,8 +371,7 @@ def quarantine_dump_lines(spark: SparkSession, root: str) -> DataFrame:
 # Tables and text
 
 def _namespace(spark: SparkSession, root: str) -> str:
-    name = "work_" + "".join(ch if ch.isalnum() else "_" for ch in _slug(root))[-40:]
-    return tbl.ensure_namespace(spark, name, _out(spark, root, "warehouse"))
+    return tbl.ensure_namespace(spark, "work_" + _slug(root), _out(spark, root, "warehouse"))
 
 
 def scan_table(spark: SparkSession, root: str) -> DataFrame:

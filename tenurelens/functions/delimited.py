@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 
 # One field per match, starting at the line start or right after a comma:
 # either a quoted field (possessive, so long fields need no backtracking) or
-# a run of characters without commas or quotes.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# a run of characters without commas that does not start with a quote.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,"][^,]*+|)'
 
 INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}$"
 
 
 def strip_line_end(line: Column) -> Column:

@@ -163,6 +163,9 @@ def answer_gets(store: DataFrame, gets: DataFrame) -> DataFrame:
     return store.join(g, cond).select("get_id", *CELL_COLUMNS)
 
 
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def cells_to_profile(cells: DataFrame, family: str = "content",
                      qualifiers=CONTENT_QUALIFIERS) -> DataFrame:
     """Newest content cells back into one wide row per row key, values as doubles.
@@ -171,7 +174,7 @@ def cells_to_profile(cells: DataFrame, family: str = "content",
     other qualifiers are ignored.
     """
     latest = latest_versions(cells.where(F.col("family") == family), 1)
-    num = F.expr("try_cast(value AS DOUBLE)")
+    num = F.when(F.col("value").rlike(NUMBER_TEXT), F.col("value").try_cast("double"))
     cols = [F.max(F.when(F.col("qualifier") == q, num)).alias(q) for q in qualifiers]
     return latest.groupBy("row_key").agg(*cols)
 

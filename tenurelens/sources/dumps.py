@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +30,13 @@ DUMP_FILES: dict[str, T.StructType] = {
 }
 
 
-def file_kind(file: Column) -> Column:
-    return F.regexp_extract(file, r"[^/]*$", 0)
-
-
 def classify_lines(lines: DataFrame, file_name: str, schema: T.StructType) -> DataFrame:
     """Non-header lines of one export kind with their decoded fields and a reason.
 
     `reason` is null for an importable record.  Line 1 of each file is the
     header.
     """
-    return (lines.where((file_kind(F.col("file")) == file_name) & (F.col("line_no") != 1))
+    return (lines.where(F.col("file").endswith(file_name) & (F.col("line_no") != 1))
             .withColumn("_text", d.strip_line_end(F.col("line")))
             .withColumn("_raw", d.raw_fields(F.col("_text")))
             .withColumn("_fields", d.decode_fields(F.col("_raw")))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tenurelens.sources.storage import (
     current_generation,
     generation_path,
-    path_exists,
+    is_committed,
+    list_children,
     write_parquet,
 )
 
@@ -28,9 +29,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
     """All committed batches (with the `batch` column), or an empty frame."""
-    if not path_exists(spark, root):
+    names = [n for n in list_children(spark, root) if n.startswith(f"{BATCH_COLUMN}=")]
+    paths = [p for n in names if is_committed(spark, p := f"{root.rstrip('/')}/{n}")]
+    if not paths:
         return spark.createDataFrame([], f"{schema_ddl}, {BATCH_COLUMN} bigint")
-    return spark.read.parquet(root)
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 class KeyedUpsertSink:

@@ -18,7 +18,7 @@ def _convert(value, dtype):
             return int(value.split(".")[0]), True
         return None, False
     if isinstance(dtype, T.TimestampNTZType):
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", value):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}", value):
             try:
                 return dt.datetime.fromisoformat(value), True
             except ValueError:
@@ -119,3 +119,15 @@ def test_read_export_files_from_disk(spark, sf, tmp_path):
     got = sorted(tuple(r) for r in dumps.read_export(spark, str(folder), "worklog.csv").collect())
     want = sorted(tuple(r)[1:] for r in dumps.import_dump(lines, "worklog.csv").collect())
     assert got == want
+
+
+def test_file_names_inner_quotes_and_fraction_digits(spark):
+    # Made-up lines: a prefixed file name, quotes inside an unquoted field, and timestamps
+    # with too many and without fraction digits.
+    def line(created, body="x"):
+        return f"7.0,8.0,ann,,,{body},{created},ann,2015-01-02 03:04:05.6,2015-01-01 17:00:00.0,60.0\r"
+    rows = [(1, "x/jan_worklog.csv", 2, line("2015-01-02 03:04:05.123", 'see "ticket" five')),
+            (2, "x/jan_worklog.csv", 3, line("2015-01-02 03:04:05.1234")), (3, "x/jan_worklog.csv", 4, line("2015-01-02 03:04:05"))]
+    lines = spark.createDataFrame(rows, "line_id long, file string, line_no int, line string")
+    assert [(r.line_id, r.worklogbody) for r in dumps.import_dump(lines, "worklog.csv").collect()] == [(1, 'see "ticket" five')]
+    assert sorted((r.line_id, r.reason) for r in dumps.quarantine_dump_lines(lines).collect()) == [(2, "bad_value"), (3, "bad_value")]

@@ -8,6 +8,7 @@ from tenurelens.sources import tables as tbl
 
 # Invented text with the awkward characters real exports carry.
 ODD_TEXT = [
+    (0, "P-0", "a\rb", "first\r\nline ends\rthree\nways", "\r"),
     (1, "P-1", "ann", "plain", None),
     (2, "P-2", "bob ", 'has "quotes", and commas', "tab\tinside"),
     (3, "P-3", None, "line\nbreak", ""),
