@@ -33,8 +33,9 @@ from tenurelens.llm.components import connected_components
 from tenurelens.llm.words import hashed_words, mix, sequence_hashes, word_bytes
 from tenurelens.llm.working import stored
 
-# Sets in one block of a cluster; a task holds two blocks at most.
+# Sets and shingles in one block of a cluster, on average; a task holds two blocks at most.
 BLOCK_SETS = 512
+BLOCK_SHINGLES = 2_000_000
 # Sets in one column group of the token-group matrix.
 GROUP_SETS = 16
 # Candidate ids are broadcast to the text scan up to this many rows (16 bytes each).
@@ -222,19 +223,19 @@ def _spanning_links(similarity: Similarity):
 
 
 def _blocks(clusters: DataFrame) -> DataFrame:
-    """Number the sets of each cluster into blocks and list the block pairs to compare."""
-    within = Window.partitionBy("component")
-    numbered = clusters.withColumn(
-        "block", F.floor((F.row_number().over(within.orderBy("node")) - 1) / BLOCK_SETS).cast("int")) \
-        .withColumn("last", F.max("block").over(within))
-    upward = F.transform(F.sequence("block", "last"),
-                         lambda other: F.struct(F.col("block").alias("low"), other.alias("high"), F.lit(0).alias("side")))
-    downward = F.when(F.col("block") > 0, F.transform(
-        F.sequence(F.lit(0), F.col("block") - 1),
-        lambda other: F.struct(other.alias("low"), F.col("block").alias("high"), F.lit(1).alias("side"))))
-    pairs = F.concat(upward, F.coalesce(downward, F.array().cast(
-        "array<struct<low:int,high:int,side:int>>")))
-    return numbered.select(F.col("node").alias("set_key"), "component", F.explode(pairs).alias("p")) \
+    """Deal the sets of each cluster into blocks by hash and list the block pairs to compare.
+
+    `clusters` has set_key, component and n_shingles.  Long texts make more blocks, so
+    a block's memory does not depend on the texts' lengths.
+    """
+    counts = clusters.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    numbered = clusters.join(counts, "component") \
+        .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("low"), F.greatest("block", other).alias("high"),
+        (other < F.col("block")).cast("int").alias("side")))
+    return numbered.select("set_key", "component", F.explode(others).alias("p")) \
         .select("set_key", "component", "p.low", "p.high", "p.side")
 
 
@@ -261,16 +262,17 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         .select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     clusters = stored(connected_components(stars))
 
-    owners = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = owners.join(clusters.select(F.col("node").alias("set_key")), "set_key").where("doc_id is not null")
+    owners = sets.where("set_key is not null").groupBy("set_key") \
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    wanted = stored(owners.join(clusters.withColumnRenamed("node", "set_key"), "set_key").where("doc_id is not null"))
     tokens = texts.join(checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi") \
         .mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary") \
-        .join(wanted, "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"])
-    links = tokens.join(_blocks(clusters), "set_key").groupBy("component", "low", "high") \
+        .join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"])
+    links = tokens.join(_blocks(wanted), "set_key").groupBy("component", "low", "high") \
         .applyInArrow(_spanning_links(similarity), "a long, b long")
     joined = connected_components(links)
 
-    classes = owners.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left") \
+    classes = owners.drop("n_shingles").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("class", F.coalesce("component", "set_key"))
     smallest = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(smallest, "class").select("set_key", "component_id")
