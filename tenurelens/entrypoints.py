@@ -19,6 +19,7 @@ from tenurelens.config import DEFAULT_CONFIG as CFG
 from tenurelens.operators import approx
 from tenurelens.operators import cells as c
 from tenurelens.operators import issues as iss
+from tenurelens.operators import leaving
 from tenurelens.operators import model as m
 from tenurelens.operators import profiles as prof
 from tenurelens.operators import reviews
@@ -27,6 +28,7 @@ from tenurelens.operators import worklogs as wl
 from tenurelens.plans import analysis as an
 from tenurelens.plans import attrition_job as job
 from tenurelens.plans import features as feat
+from tenurelens.plans import history, overruns
 from tenurelens.plans import publishing as pub
 from tenurelens.schemas import DAILY_SECONDS, ISSUE_TEXT
 from tenurelens.session import work_path
@@ -165,7 +167,8 @@ def melt_share_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_shares(spark: SparkSession, root: str) -> DataFrame:
-    return sh.distinct_shares(melt_share_pairs(spark, root))
+    t = _t(spark, root)
+    return sh.distinct_shares_of(t.issues, t.priorities)
 
 
 def pivot_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -280,6 +283,38 @@ def analyze_with_estimator(spark: SparkSession, root: str) -> DataFrame:
     return result.scores
 
 
+def score_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """What raises and lowers each person's score, compared with the average person."""
+    table, model = _fit(spark, root)
+    return m.score_reasons(table, model)
+
+
+def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from earlier years who goes quiet by late April, and test it on 2015."""
+    t = _t(spark, root)
+    table = write_parquet(history.forecast_table(t.issues, t.worklogs, t.priorities, 2015),
+                          _fresh(spark, root, "forecast_table"))
+    result = an.fit_and_score(table, F.col("year") < 2015, _out(spark, root, "forecast_model"),
+                              _fresh(spark, root, "forecast"), label_column="went_quiet", keys=("year", "staff"))
+    return result.scores.select("year", "staff", F.col("label").cast("int").alias("went_quiet"), "in_training",
+                                "probability", "prediction")
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return history.feature_drift(t.issues, t.worklogs, t.priorities, CFG)
+
+
+def analyze_overruns(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from resolved issues which estimates are exceeded, and score every estimated issue."""
+    t = _t(spark, root)
+    table = write_parquet(overruns.overrun_table(t.issues, t.priorities, CFG), _fresh(spark, root, "overrun_table"))
+    result = an.analyze_features(table, _out(spark, root, "overrun_model"), _fresh(spark, root, "overruns"),
+                                 feature_columns=overruns.overrun_features(CFG), label_column="overrun", key="id")
+    return result.scores.select("id", F.col("label").cast("int").alias("overrun"), "in_training", "probability",
+                                "prediction")
+
+
 # Serving store
 
 def upsert_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -322,8 +357,7 @@ def lookup_family_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_cell_gets(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    store = c.upsert_cells(t.served_cells, t.cell_puts, max_versions=None, rank_column="_pos")
-    return c.answer_gets(store, t.cell_gets)
+    return c.serve_gets(t.served_cells, t.cell_puts, t.cell_gets)
 
 
 def cells_to_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -368,6 +402,13 @@ def quarantine_dump_lines(spark: SparkSession, root: str) -> DataFrame:
     return dumps.quarantine_dump_lines(_t(spark, root).dump_lines)
 
 
+def merge_worklog_exports(spark: SparkSession, stored: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Merge export lines into a work-log table; unreadable lines go to a quarantine table."""
+    found = dumps.import_dump_to(lines, "worklog.csv", _fresh(spark, root, "imported", "worklogs"),
+                                 _fresh(spark, root, "quarantine", "worklogs"))
+    return write_parquet(dumps.merge_worklog_exports(stored, found.records), _fresh(spark, root, "merged_worklogs"))
+
+
 # Tables and text
 
 def _namespace(spark: SparkSession, root: str) -> str:
@@ -416,6 +457,17 @@ def run_attrition_job(spark: SparkSession, root: str) -> DataFrame:
     return job.run_attrition_job(spark, _t(spark, root), run_root)
 
 
+# People who leave
+
+def tenure_survival(spark: SparkSession, root: str) -> DataFrame:
+    return leaving.tenure_survival(_t(spark, root).worklogs, CFG.as_of, CFG.inactive_days)
+
+
+def handover_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leaving.handover_plan(t.issues, t.worklogs, CFG.as_of, CFG.inactive_days)
+
+
 # Approximate summaries
 
 def approx_active_authors_per_week(spark: SparkSession, root: str) -> DataFrame:

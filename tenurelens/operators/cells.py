@@ -2,9 +2,8 @@
 
 A cell is (row_key, family, qualifier); it may hold several versions, each
 with a text value.  Keys, families and qualifiers compare exactly.  Every
-operator here is a bulk DataFrame job: merges shuffle once on the cell key
-and reuse that partitioning for the per-version pick and the version cap;
-lookups prune the store with a semi join on the requested keys first.
+operator here is a bulk DataFrame job: merges combine the rows of a cell before
+they shuffle; lookups prune the store with a semi join on the requested keys first.
 """
 
 from __future__ import annotations
@@ -19,10 +18,8 @@ CELL_COLUMNS = CELL_KEY + ("value", "version")
 
 
 def decimal_text(x: Column) -> Column:
-    """A double as plain decimal text: whole numbers as '123.0', others as Spark prints them."""
-    whole = (F.abs(x) < F.lit(1e15)) & (x == F.floor(x))
-    return F.when(whole, F.concat(x.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
-        x.cast("string"))
+    """A double as plain decimal text with at least one fraction digit and no exponent."""
+    return F.call_function("format_number", x, F.lit("0.0" + "#" * 20))
 
 
 def prediction_cells(scored: DataFrame, version: int = DEFAULT_CELL_VERSION,
@@ -50,39 +47,41 @@ def relation_cells(edges: DataFrame, target_table: str, version: int = DEFAULT_C
                     F.lit(version).cast("bigint").alias("version")))
 
 
-def _store_rank(value: Column) -> list[Column]:
-    return [value.isNotNull(), value]
+PUT_ORDER = ("arrived_at", "put_id")
 
 
 def _pick_versions(rows: DataFrame, rank: Column, max_versions: int | None,
-                   rank_column: str | None = None) -> DataFrame:
-    """Per (cell, version) the row with the highest `rank`; per cell the newest versions.
+                   rank_column: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per (cell, version) the row with the highest `rank` struct; per cell the newest versions.
 
-    `rows` must carry the cell columns and a `_rank` struct.  With
-    `rank_column`, the version's position (1 = newest) is kept in it.
+    Rows combine before they are shuffled, so a cell with very many versions
+    or repeats does not fill one task.  With `rank_column`, the version's
+    position (1 = newest) is kept in it; `keep` names further fields of the
+    rank to return.
     """
-    per_version = (
-        rows.repartition(*CELL_KEY)
-        .groupBy(*CELL_KEY, "version")
-        .agg(F.max(rank).getField("value").alias("value"))
-    )
+    fields = ("value", *keep)
+    if max_versions == 1 and rank_column is None:
+        newest = rows.groupBy(*CELL_KEY).agg(F.max(F.struct("version", rank.alias("rank"))).alias("_best"))
+        return newest.select(*CELL_KEY, F.col("_best.rank.value").alias("value"), F.col("_best.version").alias("version"),
+                             *[F.col(f"_best.rank.{k}").alias(k) for k in keep])
+    per_version = rows.groupBy(*CELL_KEY, "version").agg(F.max(rank).alias("_best")) \
+        .select(*CELL_KEY, "version", *[F.col(f"_best.{k}").alias(k) for k in fields])
     pos = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc()))
     ranked = per_version.withColumn("_pos", pos)
     if max_versions is not None:
         ranked = ranked.where(F.col("_pos") <= max_versions)
-    out = [*CELL_COLUMNS] + ([F.col("_pos").alias(rank_column)] if rank_column else [])
+    out = [*CELL_COLUMNS, *keep] + ([F.col("_pos").alias(rank_column)] if rank_column else [])
     return ranked.select(*out)
 
 
 def latest_versions(cells: DataFrame, n: int | None = 1, rank_column: str | None = None) -> DataFrame:
     """Up to n newest distinct versions per cell; ties at a version: greatest value, null lowest."""
-    v = F.col("value")
-    rank = F.struct(v.isNotNull().alias("has"), v.alias("value"))
-    return _pick_versions(cells.select(*CELL_COLUMNS), rank, n, rank_column)
+    return _pick_versions(cells.select(*CELL_COLUMNS), F.struct("value"), n, rank_column)
 
 
 def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None = 1,
-                 rank_column: str | None = None, store_is_merged: bool = False) -> DataFrame:
+                 rank_column: str | None = None, store_is_merged: bool = False,
+                 keep_put_order: bool = False) -> DataFrame:
     """Merge a batch of cell writes into the store.
 
     At one cell and version an update beats a store row; among updates the
@@ -96,29 +95,24 @@ def upsert_cells(store: DataFrame, updates: DataFrame, max_versions: int | None
     the cells the batch touches are shuffled and re-ranked; every other cell
     passes through a semi/anti join on the batch's cell keys, which the
     planner can broadcast when the batch is small.
+
+    `keep_put_order=True` returns `arrived_at` and `put_id` of the winning
+    puts too.  A store with these columns still knows which of its rows came
+    from puts, so a put that arrives in a later batch but was sent earlier loses.
     """
-    def side(df: DataFrame, src: int) -> DataFrame:
-        arrived = F.col("arrived_at") if "arrived_at" in df.columns else F.lit(None)
-        put = F.col("put_id") if "put_id" in df.columns else F.lit(None)
-        return df.select(*CELL_COLUMNS, F.lit(src).alias("_src"),
-                         arrived.cast("timestamp_ntz").alias("_arrived"),
-                         put.cast("bigint").alias("_put"))
-
-    v = F.col("value")
-    rank = F.struct(
-        F.col("_src").alias("src"),
-        F.coalesce(F.col("_arrived"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("arrived"),
-        F.coalesce(F.col("_put"), F.lit(-(2**63)).cast("bigint")).alias("put"),
-        v.isNotNull().alias("has"),
-        v.alias("value"),
-    )
+    def side(df: DataFrame, is_update: bool) -> DataFrame:
+        arrived, put = (F.col(c) if c in df.columns else F.lit(None) for c in PUT_ORDER)
+        return df.select(*CELL_COLUMNS, (F.lit(is_update) | put.isNotNull()).alias("_is_put"),
+                         arrived.cast("timestamp_ntz").alias("arrived_at"), put.cast("bigint").alias("put_id"))
+
+    keep = PUT_ORDER if keep_put_order else ()
+    rank = F.struct("_is_put", *PUT_ORDER, "value")
     if not store_is_merged or rank_column is not None:
-        rows = side(store, 0).unionByName(side(updates, 1))
-        return _pick_versions(rows, rank, max_versions, rank_column)
+        return _pick_versions(side(store, False).unionByName(side(updates, True)), rank, max_versions, rank_column, keep)
     touched_keys = updates.select(*CELL_KEY).distinct()
     touched = store.join(touched_keys, list(CELL_KEY), "left_semi")
-    untouched = store.join(touched_keys, list(CELL_KEY), "left_anti").select(*CELL_COLUMNS)
-    merged = _pick_versions(side(touched, 0).unionByName(side(updates, 1)), rank, max_versions)
+    untouched = side(store.join(touched_keys, list(CELL_KEY), "left_anti"), False).select(*CELL_COLUMNS, *keep)
+    merged = _pick_versions(side(touched, False).unionByName(side(updates, True)), rank, max_versions, keep=keep)
     return untouched.unionByName(merged)
 
 
@@ -163,6 +157,13 @@ def answer_gets(store: DataFrame, gets: DataFrame) -> DataFrame:
     return store.join(g, cond).select("get_id", *CELL_COLUMNS)
 
 
+def serve_gets(store: DataFrame, puts: DataFrame, gets: DataFrame) -> DataFrame:
+    """Answers to `gets` once `puts` are applied; only the requested rows are merged."""
+    merged = upsert_cells(_requested(store, gets, ("row_key",)), _requested(puts, gets, ("row_key",)),
+                          max_versions=None, rank_column="_pos")
+    return answer_gets(merged, gets)
+
+
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 

@@ -2,8 +2,8 @@
 
 The model is a Spark ML `PipelineModel`: a SQL stage that turns the 45
 feature columns into doubles with nulls as 0, a `VectorAssembler`, and the
-classifier.  Any binary classifier `Estimator` that outputs a `probability`
-column can replace the default logistic regression.  Training rows are
+classifier.  Any binary classifier `Estimator` can replace the default logistic
+regression; scores of one without a `probability` column have null there.  Training rows are
 chosen by a hash of the person key, so the split is repeatable on any
 cluster layout.
 """
@@ -61,13 +61,31 @@ def with_label(table: DataFrame, label_column: str = LABEL_COLUMN) -> DataFrame:
     return table.withColumn("label", F.col(label_column).cast("double"))
 
 
-def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE_COLUMNS) -> Pipeline:
+def _constant_mixes(training: DataFrame, feature_columns) -> dict[str, str]:
+    """SQL terms to add to features that are constant but not 0 in the training rows.
+
+    Spark's solver gives a constant column no weight when there is no intercept.
+    Adding a multiple of a varying column lets it take one; a linear model on the
+    mixed columns is the same family of models on the original ones.
+    """
+    found = training.agg(*[f(_filled(c)).alias(f"{n}_{c}") for c in feature_columns
+                           for n, f in (("lo", F.min), ("hi", F.max))]).first().asDict()
+    spread = {c: found[f"hi_{c}"] - found[f"lo_{c}"] for c in feature_columns if found[f"lo_{c}"] is not None}
+    varying = next((c for c, s in spread.items() if s), None)
+    return {} if varying is None else {
+        c: f" + {found[f'lo_{c}'] / spread[varying]!r}D * coalesce(CAST(`{varying}` AS DOUBLE), 0D)"
+        for c, s in spread.items() if not s and found[f"lo_{c}"]}
+
+
+def feature_pipeline(estimator: Estimator | None = None, feature_columns=FEATURE_COLUMNS,
+                     mixes: dict[str, str] | None = None) -> Pipeline:
     """Nulls to 0, features into a vector, then the classifier (label column `label`).
 
     Any table with numeric feature columns fits; the fitted model scores
     tables without a label too.
     """
-    fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D) AS `__in_{c}`" for c in feature_columns)
+    fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0D){(mixes or {}).get(c, '')} AS `__in_{c}`"
+                     for c in feature_columns)
     prep = SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"__in_{c}" for c in feature_columns],
                                 outputCol=VECTOR_COLUMN)
@@ -89,21 +107,45 @@ def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TRAINING_TASK) -> D
 def train_classifier(training: DataFrame, estimator: Estimator | None = None,
                      feature_columns=FEATURE_COLUMNS, label_column: str = LABEL_COLUMN) -> PipelineModel:
     """Fit the pipeline on feature-table rows (one row per person)."""
-    labelled = with_label(training, label_column)
-    return feature_pipeline(estimator, feature_columns).fit(right_sized(labelled))
+    labelled = right_sized(with_label(training, label_column))
+    mixes = None if estimator else _constant_mixes(labelled, feature_columns)
+    return feature_pipeline(estimator, feature_columns, mixes).fit(labelled)
 
 
 def coefficients(spark: SparkSession, model: PipelineModel,
                  feature_columns=FEATURE_COLUMNS) -> DataFrame:
     """One row per feature name with its fitted coefficient, in feature order.
 
-    The rows come from the fitted model (one value per feature), not from data.
+    A linear model's coefficient is the margin of a row with 1 in that feature
+    and 0 elsewhere, less the margin of an all-zero row.
     """
-    values = model.stages[-1].coefficients.toArray()
-    return spark.createDataFrame([(c, float(v)) for c, v in zip(feature_columns, values)],
+    names = list(feature_columns)
+    units = [(-1, *[0.0] * len(names))] + [(i, *[float(i == j) for j in range(len(names))]) for i in range(len(names))]
+    rows = model.transform(spark.createDataFrame(units, "_row int, " + ", ".join(f"`{c}` double" for c in names)))
+    margin = {r[0]: r[1][1] for r in rows.select("_row", vector_to_array("rawPrediction")).collect()}
+    return spark.createDataFrame([(c, margin[i] - margin[-1]) for i, c in enumerate(names)],
                                  "feature string, coefficient double")
 
 
+def score_reasons(table: DataFrame, model: PipelineModel, feature_columns=FEATURE_COLUMNS,
+                  key: str = "staff") -> DataFrame:
+    """How much each feature moves a linear model's score from the average row's.
+
+    One row per key and feature: value (null as 0), contribution (coefficient times
+    the distance from the mean), place (1 raises the score most; ties by feature
+    name) and the row's probability.
+    """
+    weights = dict(coefficients(table.sparkSession, model, feature_columns).collect())
+    means = table.agg(*[F.avg(_filled(c)).alias(c) for c in feature_columns]).first()
+    scored = score(model, table, keep=(key, *feature_columns))
+    reasons = F.array_sort(F.array(*[F.struct(
+        (F.lit(weights[c]) * (F.lit(means[c]) - _filled(c))).alias("lowers"), F.lit(c).alias("feature"),
+        _filled(c).alias("value")) for c in feature_columns]))
+    return (scored.select(key, "probability", F.posexplode(reasons).alias("at", "r"))
+            .select(key, "r.feature", "r.value", (F.lit(0.0) - F.col("r.lowers")).alias("contribution"),
+                    (F.col("at") + 1).alias("place"), "probability"))
+
+
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
     """Save over any earlier model at `path`; returns the same model."""
     model.write().overwrite().save(path)
@@ -123,9 +165,11 @@ def load_model(path: str) -> PipelineModel:
 def score(model: PipelineModel, table: DataFrame, threshold: float = 0.5,
           keep: tuple[str, ...] = ("staff",)) -> DataFrame:
     """Probability of label 1 and the 0/1 prediction (1 when probability > threshold)."""
+    scored = model.transform(table)
+    if "probability" not in scored.columns:
+        return scored.select(*keep, F.lit(None).cast("double").alias("probability"), "prediction")
     p = vector_to_array(F.col("probability")).getItem(1)
-    return (model.transform(table)
-            .select(*keep, p.alias("probability"))
+    return (scored.select(*keep, p.alias("probability"))
             .withColumn("prediction", (F.col("probability") > threshold).cast("double")))
 
 

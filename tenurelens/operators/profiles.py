@@ -54,8 +54,7 @@ def staff_profile_of(issues: DataFrame, worklogs: DataFrame, cfg) -> DataFrame:
 
 
 def pivot_shares_of(issues: DataFrame, priorities: DataFrame, cfg) -> DataFrame:
-    melted = sh.melt_share_pairs(sh.share_pairs_of(issues, priorities))
-    return sh.pivot_shares(sh.distinct_shares(melted), cfg.priority_columns, cfg.issue_types)
+    return sh.pivot_shares(sh.distinct_shares_of(issues, priorities), cfg.priority_columns, cfg.issue_types)
 
 
 def feature_table_stepwise(issues: DataFrame, worklogs: DataFrame, priorities: DataFrame,

@@ -68,42 +68,29 @@ def name_variants(worklogs: DataFrame, issues: DataFrame) -> DataFrame:
             .select("name_key", "name", "worklog_rows", "issue_rows"))
 
 
-def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
-    """Last days of the months from `first`'s month to `last`'s month."""
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        out.append(dt.date(ny, nm, 1) - dt.timedelta(days=1))
-        y, m = ny, nm
-    return out
-
-
 def monthly_inactivity(worklogs: DataFrame, days: int = 25) -> DataFrame:
     """Per month end D: people with a log on or before D, and those with none in [D - days, D].
 
-    The month ends span the data's log dates (found with one small aggregate).
-    Each person contributes one row per month end after their first log, and
-    each logged day marks at most the month ends within `days` after it, so
-    no step pairs people with dates beyond those bounds.
+    Month ends are those of months in which anyone logged work.  Each logged day
+    marks only the month ends within `days` after it, and people are counted by their
+    first month before the counts are added up, so no step pairs people with all months.
     """
-    dated = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
-             .select(F.col("author").alias("staff"), F.to_date("startdate").alias("d")))
-    lo, hi = dated.agg(F.min("d"), F.max("d")).first()
-    if lo is None:
-        return worklogs.sparkSession.createDataFrame(
-            [], "month_end date, people_seen bigint, people_off bigint, off_share double")
-    ends = F.array(*[F.lit(e) for e in month_ends(lo, hi)])
-    per_day = dated.distinct()
-    seen = (per_day.groupBy("staff").agg(F.min("d").alias("first"))
-            .select("staff", F.explode(F.filter(ends, lambda e: e >= F.col("first"))).alias("month_end"))
-            .groupBy("month_end").agg(F.count(F.lit(1)).alias("people_seen")))
-    active = (per_day.select("staff", F.explode(F.filter(
-                  ends, lambda e: (e >= F.col("d")) & (e <= F.date_add(F.col("d"), days)))).alias("month_end"))
-              .distinct()
-              .groupBy("month_end").agg(F.count(F.lit(1)).alias("people_active")))
+    per_day = (worklogs.where(F.col("author").isNotNull() & F.col("startdate").isNotNull())
+               .select(F.col("author").alias("staff"), F.to_date("startdate").alias("d")).distinct())
+    months = [r[0] for r in per_day.select(F.last_day("d")).distinct().collect()]
+    later = F.filter(F.array(*[F.lit(e) for e in months]).cast("array<date>"), lambda e: e >= F.col("first"))
+    seen = (per_day.groupBy("staff").agg(F.last_day(F.min("d")).alias("first"))
+            .groupBy("first").agg(F.count("*").alias("new"))
+            .select("new", F.explode(later).alias("month_end"))
+            .groupBy("month_end").agg(F.sum("new").alias("people_seen")))
+    reach = F.date_add("d", days)
+    ends = F.filter(F.transform(F.sequence(F.trunc("d", "month"), reach, F.expr("interval 1 month")), F.last_day),
+                    lambda e: e <= reach)
+    active = (per_day.select("staff", F.explode(ends).alias("month_end")).distinct()
+              .groupBy("month_end").agg(F.count("*").alias("people_active")))
     return (seen.join(active, "month_end", "left")
             .select("month_end", "people_seen",
-                    (F.col("people_seen") - F.coalesce(F.col("people_active"), F.lit(0))).alias("people_off"))
+                    (F.col("people_seen") - F.coalesce("people_active", F.lit(0))).alias("people_off"))
             .withColumn("off_share", F.col("people_off") / F.col("people_seen")))
 
 
@@ -194,10 +181,7 @@ WHERE name_key IN (SELECT name_key FROM k GROUP BY name_key HAVING COUNT(*) > 1)
 MONTHLY_INACTIVITY_SQL = """
 WITH d AS (SELECT DISTINCT author AS staff, CAST(startdate AS DATE) AS d FROM worklogs
            WHERE author IS NOT NULL AND startdate IS NOT NULL),
-r AS (SELECT MIN(d) AS lo, MAX(d) AS hi FROM d),
-e AS (SELECT CAST(last_day(m) AS DATE) AS month_end
-      FROM r, range(date_trunc('month', lo), date_trunc('month', hi) + INTERVAL 1 MONTH,
-                    INTERVAL 1 MONTH) t(m)),
+e AS (SELECT DISTINCT CAST(last_day(d) AS DATE) AS month_end FROM d),
 f AS (SELECT staff, MIN(d) AS first FROM d GROUP BY staff),
 seen AS (SELECT e.month_end, COUNT(*) AS people_seen FROM e JOIN f ON f.first <= e.month_end
          GROUP BY e.month_end),

@@ -48,6 +48,18 @@ def distinct_shares(melted: DataFrame) -> DataFrame:
     return melted.distinct()
 
 
+def distinct_shares_of(issues: DataFrame, priorities: DataFrame) -> DataFrame:
+    """The same rows straight from the two share tables, for people who are in both."""
+    by_priority, by_type = priority_share(issues, priorities), issuetype_share(issues)
+    return (by_priority.join(by_type.select("staff").distinct(), "staff", "left_semi")
+            .select("staff", F.lit("priority").alias("kind"), F.col("priority").alias("category"),
+                    F.col("percentage").alias("share"))
+            .unionByName(by_type.join(by_priority.select("staff").distinct(), "staff", "left_semi")
+                         .select("staff", F.lit("issuetype").alias("kind"),
+                                 F.col("issuetype").cast("string").alias("category"),
+                                 F.col("percentage").alias("share"))))
+
+
 def pivot_shares(shares: DataFrame,
                  priority_columns: tuple[tuple[str, str], ...] = PRIORITY_COLUMNS,
                  issue_types: tuple[int, ...] = ISSUE_TYPES) -> DataFrame:

@@ -140,9 +140,12 @@ def _null_if_zero(c: Column) -> Column:
     return F.when(c > 0, c)
 
 
-def attendance_measures(worklogs: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def attendance_measures(worklogs: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG,
+                        as_of: Column | None = None) -> DataFrame:
     """staff, times_sat_sun, times_ten, num_daysoff, is_off for people with an interior week.
 
+    `as_of` can replace the configured date by one that depends on `staff`.
+
     One scan: entries roll up to (person, day) with map-side partial sums;
     the day rows are hash-partitioned by person once, a whole-partition
     window adds each person's first and last work date, and a two-level
@@ -187,7 +190,8 @@ def attendance_measures(worklogs: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG
         F.count_if(counted).alias("interior_weeks"),
         F.sum(F.when(counted, F.lit(cfg.week_length) - F.col("worked"))).alias("num_daysoff"),
     )
-    label = F.when(F.datediff(F.lit(cfg.as_of), F.col("last_date")) > cfg.inactive_days, 1).otherwise(0)
+    label = F.when(F.datediff(F.lit(cfg.as_of) if as_of is None else as_of, F.col("last_date"))
+                   > cfg.inactive_days, 1).otherwise(0)
     return person.where(F.col("interior_weeks") > 0).select(
         "staff",
         _null_if_zero(F.col("weekend_days")).alias("times_sat_sun"),

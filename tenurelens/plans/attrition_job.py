@@ -114,6 +114,15 @@ def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
     def done(path: str) -> bool:
         return resume and is_committed(spark, path)
 
+    # A resumed run must have the parameters that its finished stages were built with.
+    settings, wanted = paths.stage("parameters"), f"{cfg!r}, version={version}"
+    if done(settings):
+        known = spark.read.parquet(settings).first()[0]
+        if known != wanted:
+            raise ValueError(f"{run_root} holds a run with other parameters: {known}")
+    else:
+        write_parquet(spark.createDataFrame([(wanted,)], "parameters string"), settings)
+
     # 1. snapshot the columns the job reads (row for row)
     for name, path in snaps.items():
         if not done(path):

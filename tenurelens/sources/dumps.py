@@ -63,11 +63,12 @@ def import_dump(lines: DataFrame, file_name: str, with_line_id: bool = True) ->
 
 def quarantine_dump_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line of a known export that cannot be imported, with the reason."""
-    parts = [quarantined(classify_lines(lines, name, schema)) for name, schema in DUMP_FILES.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (lines.where(F.col("line_no") != 1)
+            .withColumn("_text", d.strip_line_end(F.col("line")))
+            .withColumn("reason", F.coalesce(*[
+                F.when(F.col("file").endswith(name), d.line_reason(F.col("_text"), d.raw_fields(F.col("_text")), schema))
+                for name, schema in DUMP_FILES.items()]))
+            .where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason"))
 
 
 @dataclass
@@ -80,16 +81,26 @@ def import_dump_to(lines: DataFrame, file_name: str, records_path: str,
                    quarantine_path: str, with_line_id: bool = True) -> ImportResult:
     """Import one export kind, writing typed rows and quarantined lines as tables.
 
-    The classified lines are persisted for the two writes and released after.
+    Both writes are narrow passes over the lines.
     """
     schema = DUMP_FILES[file_name]
-    classified = classify_lines(lines, file_name, schema).persist()
-    try:
-        records = write_parquet(typed_records(classified, schema, with_line_id), records_path)
-        bad = write_parquet(quarantined(classified), quarantine_path)
-    finally:
-        classified.unpersist()
-    return ImportResult(records, bad)
+    classified = classify_lines(lines, file_name, schema)
+    return ImportResult(write_parquet(typed_records(classified, schema, with_line_id), records_path),
+                        write_parquet(quarantined(classified), quarantine_path))
+
+
+def merge_worklog_exports(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """One whole row per work-log id found in the stored table or in exported rows.
+
+    The latest `updated` wins, null being the oldest.  At equal times a stored row
+    stays, and among exported rows the one with the largest `line_id` wins, so merging
+    the same exports again changes nothing.
+    """
+    names = WORKLOGS.names
+    rows = stored.select(*names, F.lit(True).alias("_stored"), F.lit(None).cast("bigint").alias("line_id")) \
+        .unionByName(exported.select(*names, F.lit(False).alias("_stored"), "line_id"))
+    newest = F.max_by(F.struct(*names), F.struct("updated", "_stored", "line_id"))
+    return rows.groupBy("id").agg(newest.alias("_row")).select("_row.*")
 
 
 # A header line: dotted column names such as `issue.id,issue.pkey,...`.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenurelens.schemas import DUMP_LINES, WORKLOGS
 from tenurelens.sources.dumps import classify_lines, quarantined, typed_records
-from tenurelens.streaming.sinks import BATCH_COLUMN, read_batches, run_available, write_batch
+from tenurelens.streaming.sinks import BATCH_COLUMN, FILES_PER_BATCH, read_batches, run_available, write_batch
 
 RECORD_DDL = ("line_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                              for f in WORKLOGS.fields))
@@ -20,12 +20,9 @@ class ImportSink:
         self.records_dir, self.quarantine_dir, self.file_name = records_dir, quarantine_dir, file_name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, self.file_name, WORKLOGS).persist()
-        try:
-            write_batch(typed_records(classified, WORKLOGS), self.records_dir, batch_id)
-            write_batch(quarantined(classified), self.quarantine_dir, batch_id)
-        finally:
-            classified.unpersist()
+        classified = classify_lines(batch, self.file_name, WORKLOGS)
+        write_batch(typed_records(classified, WORKLOGS), self.records_dir, batch_id)
+        write_batch(quarantined(classified), self.quarantine_dir, batch_id)
 
     def records(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.records_dir, RECORD_DDL).drop(BATCH_COLUMN)
@@ -36,7 +33,7 @@ class ImportSink:
 
 def stream_worklog_import(spark: SparkSession, source_dir: str, records_dir: str,
                           quarantine_dir: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Import work-log export lines landing in `source_dir`; returns all records so far."""
     lines = (spark.readStream.schema(DUMP_LINES).option("maxFilesPerTrigger", files_per_batch)
              .parquet(source_dir))

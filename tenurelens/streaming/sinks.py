@@ -16,6 +16,8 @@ from tenurelens.sources.storage import (
 )
 
 BATCH_COLUMN = "batch"
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 1_000
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -27,10 +29,16 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
-    """All committed batches (with the `batch` column), or an empty frame."""
+def committed_batches(spark: SparkSession, root: str, after: int | None = None) -> list[int]:
+    """Numbers of the committed batches, ascending; with `after`, only later ones."""
     names = [n for n in list_children(spark, root) if n.startswith(f"{BATCH_COLUMN}=")]
-    paths = [p for n in names if is_committed(spark, p := f"{root.rstrip('/')}/{n}")]
+    numbers = sorted(int(n.partition("=")[2]) for n in names)
+    return [n for n in numbers if (after is None or n > after) and is_committed(spark, batch_path(root, n))]
+
+
+def read_batches(spark: SparkSession, root: str, schema_ddl: str, numbers: list[int] | None = None) -> DataFrame:
+    """The given batches, or all committed ones (with the `batch` column); may be empty."""
+    paths = [batch_path(root, n) for n in (committed_batches(spark, root) if numbers is None else numbers)]
     if not paths:
         return spark.createDataFrame([], f"{schema_ddl}, {BATCH_COLUMN} bigint")
     return spark.read.option("basePath", root).parquet(*paths)
@@ -44,8 +52,7 @@ class KeyedUpsertSink:
     value.  Writes are append-only per batch (and idempotent); reads pick
     the newest row per key.  `compact` folds the batches seen so far into a
     snapshot (`<root>_compacted/g=<last batch>`); later reads start from the
-    newest snapshot and only the batch folders after it, found by partition
-    pruning on the batch number.
+    newest snapshot and only the batch folders after it.
     """
 
     def __init__(self, root: str, keys: tuple[str, ...], schema_ddl: str):
@@ -60,26 +67,25 @@ class KeyedUpsertSink:
         latest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        rows = read_batches(spark, self.root, self.schema_ddl)
-        folded = current_generation(spark, self.snapshots)
+    def _rows(self, spark: SparkSession, folded: int | None, later: list[int]) -> DataFrame:
+        rows = read_batches(spark, self.root, self.schema_ddl, later)
         if folded is None:
             return rows
-        base = spark.read.parquet(generation_path(self.snapshots, folded))
-        return base.unionByName(rows.where(F.col(BATCH_COLUMN) > folded))
+        return spark.read.parquet(generation_path(self.snapshots, folded)).unionByName(rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._latest(self._rows(spark)).drop(BATCH_COLUMN)
+        folded = current_generation(spark, self.snapshots)
+        later = committed_batches(spark, self.root, folded)
+        return self._latest(self._rows(spark, folded, later)).drop(BATCH_COLUMN)
 
     def compact(self, spark: SparkSession) -> int | None:
         """Fold every committed batch into a new snapshot; returns the last batch folded."""
-        rows = read_batches(spark, self.root, self.schema_ddl)
-        last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-        if last is None or last == current_generation(spark, self.snapshots):
-            return last
-        snapshot = self._latest(self._rows(spark).where(F.col(BATCH_COLUMN) <= last))
-        write_parquet(snapshot, generation_path(self.snapshots, int(last)))
-        return int(last)
+        folded = current_generation(spark, self.snapshots)
+        later = committed_batches(spark, self.root, folded)
+        if not later:
+            return folded
+        write_parquet(self._latest(self._rows(spark, folded, later)), generation_path(self.snapshots, later[-1]))
+        return later[-1]
 
 
 def run_available(stream_df: DataFrame, sink: Callable[[DataFrame, int], None],

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tenurelens.functions import calendar as cal
 from tenurelens.schemas import WORKLOGS
-from tenurelens.streaming.sinks import KeyedUpsertSink, run_available
+from tenurelens.streaming.sinks import FILES_PER_BATCH, KeyedUpsertSink, run_available
 
 DAY_KEYS = ("staff", "log_date")
 
 
-def read_worklog_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_worklog_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(WORKLOGS).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
@@ -41,7 +41,7 @@ def daily_totals_sink(output_dir: str) -> KeyedUpsertSink:
 
 
 def stream_daily_worklog_totals(spark: SparkSession, source_dir: str, output_dir: str,
-                                checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                                checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per (author, log date) seconds and entry count, upserted per batch.
 
     A missing duration adds nothing, so a day whose entries all lack one
@@ -55,7 +55,7 @@ def stream_daily_worklog_totals(spark: SparkSession, source_dir: str, output_dir
 
 
 def stream_long_days(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
-                     seconds: int = 36000, day_shift: int = 1, files_per_batch: int = 1) -> DataFrame:
+                     seconds: int = 36000, day_shift: int = 1, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Weekday totals per (author, log date); the long days are those above `seconds`.
 
     Totals of every weekday are kept, so a day can enter (or, after a
@@ -72,7 +72,7 @@ def stream_long_days(spark: SparkSession, source_dir: str, output_dir: str, chec
 
 def stream_inactivity_label(spark: SparkSession, source_dir: str, output_dir: str,
                             checkpoint: str, as_of: dt.date = dt.date(2015, 4, 25),
-                            days: int = 25, files_per_batch: int = 1) -> DataFrame:
+                            days: int = 25, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Last logged date per author (never lowered by late entries) and the label."""
     last = (read_worklog_stream(spark, source_dir, files_per_batch)
             .groupBy(F.col("author").alias("staff"))

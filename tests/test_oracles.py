@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for
 from tenurelens import entrypoints as ep
-from tenurelens.operators import cells, issues, model, profiles, reviews, shares, worklogs
+from tenurelens.operators import cells, issues, leaving, model, profiles, reviews, shares, worklogs
 from tenurelens.plans import attrition_job, features
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     ("label_backtest", reviews.LABEL_BACKTEST_SQL),
     ("project_inactivity", reviews.PROJECT_INACTIVITY_SQL),
     ("effort_trend", reviews.EFFORT_TREND_SQL),
+    ("handover_plan", leaving.HANDOVER_PLAN_SQL),
+    ("tenure_survival", leaving.TENURE_SURVIVAL_SQL),
 ]
 
 
