@@ -8,12 +8,16 @@ other set drop out; the rest form clusters that hold every possible pair.  This
 needs no count of shingles over the corpus, and a passage that many documents
 share brings few of them together.
 
-Inside a cluster, similar sets form small groups.  A token-group matrix holds
-the union of each group's shingles.  A set's overlap with a union bounds its
-overlap with every member, so only groups that could hold a partner are opened
-and compared member by member.  Large clusters are cut into blocks, and pairs
-of blocks are separate tasks; each returns links that span what it found, not
-all pairs.
+Most sets of a large cluster are copies of one text, so each set is first compared
+with the most central set it shares fingerprints with.  That joins nearly all of
+them at a cost in proportion to their number.  Only sets that may still link two
+groups not yet joined are compared with each other, in blocks; pairs of blocks are
+separate tasks, and each returns links that span what it found, not all pairs.
+
+Inside a task, similar sets form small groups.  A token-group matrix holds the
+union of each group's shingles.  A set's overlap with a union bounds its overlap
+with every member, so only groups that could hold a partner are opened and
+compared member by member.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -25,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurelens.functions.joins import checked_broadcast
@@ -222,21 +226,101 @@ def _spanning_links(similarity: Similarity):
     return run
 
 
-def _blocks(clusters: DataFrame) -> DataFrame:
-    """Deal the sets of each cluster into blocks by hash and list the block pairs to compare.
+def _parts() -> Column:
+    """Blocks needed for the rows of a group that has set_key and n_shingles."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_SETS),
+                      F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("set_key"), parts).cast("int")
 
-    `clusters` has set_key, component and n_shingles.  Long texts make more blocks, so
-    a block's memory does not depend on the texts' lengths.
+
+def _hub_tasks(likely: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Tasks that compare each set with the hubs it may be similar to.
+
+    The hub of a fingerprint is the set whose fingerprints are shared most widely, as
+    those of the text that others were copied from are.  A hub with many followers is
+    repeated for each block of them.
     """
-    counts = clusters.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    numbered = clusters.join(counts, "component") \
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
+    hubs = likely.withColumn("holders", F.count("*").over(same)).withColumn("weight", F.sum("holders").over(own)) \
+        .withColumn("hub", F.max(F.struct("weight", "set_key")).over(same)["set_key"]).where("hub <> set_key") \
+        .groupBy("set_key", "hub").agg(F.count("*").alias("n"), F.min("needed").alias("needed")).where("n >= needed")
+    followers = stored(hubs.select("set_key", "hub").join(sizes, "set_key"))
+    parts = followers.groupBy("hub").agg(_parts().alias("parts"))
+    asking = followers.join(parts, "hub").select("set_key", "hub", _dealt("parts").alias("low"), F.lit(0).alias("side"))
+    asked = parts.select(F.col("hub").alias("set_key"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"),
+                         F.lit(1).alias("side"))
+    return asking.unionByName(asked).select("set_key", F.col("hub").alias("task"), "low", F.col("low").alias("high"), "side")
+
+
+def _open(ranges: DataFrame) -> DataFrame:
+    """Fingerprints held by several groups, of sets that have enough of those to link with another group."""
+    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
+    return ranges.withColumn("first", F.min("group").over(same)).withColumn("last", F.max("group").over(same)) \
+        .where("first < last").withColumn("n", F.count("*").over(own)).where("n >= needed") \
+        .select("set_key", "group", "needed", "print", "first")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each set; 32 bits of it do, as a false match only keeps a set longer."""
+    for batch in batches:
+        sets = [np.frombuffer(raw.as_buffer(), np.uint64) for raw in batch.column("tokens")]
+        if sets:
+            owner = pa.array(np.repeat(np.arange(len(sets)), [len(t) for t in sets]))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("set_key").take(owner), batch.column("group").take(owner),
+                pa.array(np.concatenate(sets).astype(np.uint32).view(np.int32))], names=["set_key", "group", "shingle"])
+
+
+def _unjoined(likely: DataFrame, groups: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sets that may be similar to a set of another group, with their group and cluster.
+
+    `groups` has node and component.  Similar sets of different groups have several
+    fingerprints in common, each held by more than one group, and so are at least
+    `percent` % of their shingles.  That leaves out texts that merely share passages.
+    """
+    ranges = stored(_open(likely.join(groups.withColumnsRenamed({"node": "set_key", "component": "group"}), "set_key", "left")
+                          .withColumn("group", F.coalesce("group", "set_key"))))
+    same = Window.partitionBy("shingle")
+    covered = tokens.join(ranges.select("set_key", "group").distinct(), "set_key").select("set_key", "group", "tokens") \
+        .mapInArrow(_shingle_rows, "set_key long, group long, shingle int") \
+        .withColumn("first", F.min("group").over(same)).withColumn("last", F.max("group").over(same)) \
+        .groupBy("set_key").agg(F.count("*").alias("n"), F.count_if(F.col("first") < F.col("last")).alias("elsewhere")) \
+        .where(100 * F.col("elsewhere") >= similarity.percent * F.col("n")).select("set_key")
+    left = stored(_open(ranges.drop("first").join(covered, "set_key")).select("set_key", "group", "first").distinct())
+    clusters = connected_components(left.select(F.col("group").alias("a"), F.col("first").alias("b")).distinct())
+    return left.select("set_key", "group").distinct().join(clusters.withColumnRenamed("node", "group"), "group")
+
+
+def _block_tasks(clusters: DataFrame) -> DataFrame:
+    """Tasks that compare the sets of each cluster, except within its largest group.
+
+    `clusters` has set_key, group, component and n_shingles.  Sets are dealt into blocks
+    by hash.  Long texts make more blocks, so a block's memory does not depend on the
+    texts' lengths.  Blocks of the largest group come last and only meet the others.
+    """
+    sizes = clusters.groupBy("component", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "group"))["group"].alias("largest"))
+    marked = clusters.join(largest, "component").withColumn("main", F.col("group") == F.col("largest"))
+    parts = marked.groupBy("component", "main").agg(_parts().alias("parts"))
+    counts = parts.groupBy("component").agg(
+        F.coalesce(F.max(F.when(~F.col("main"), F.col("parts"))), F.lit(0)).alias("others"),
+        F.max(F.when(F.col("main"), F.col("parts"))).alias("mains")).where("others > 0")
+    numbered = marked.join(counts, "component").withColumn(
+        "block", F.when(F.col("main"), F.col("others") + _dealt("mains")).otherwise(_dealt("others")))
+    meets = F.sequence(F.lit(0), F.when(F.col("main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    pairs = F.transform(meets, lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high"),
         (other < F.col("block")).cast("int").alias("side")))
-    return numbered.select("set_key", "component", F.explode(others).alias("p")) \
-        .select("set_key", "component", "p.low", "p.high", "p.side")
+    return numbered.select("set_key", F.col("component").alias("task"), F.explode(pairs).alias("p")) \
+        .select("set_key", "task", "p.low", "p.high", "p.side")
+
+
+def _links(tokens: DataFrame, tasks: DataFrame, similarity: Similarity) -> DataFrame:
+    return tokens.join(tasks, "set_key").groupBy("task", "low", "high") \
+        .applyInArrow(_spanning_links(similarity), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -248,29 +332,28 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     equal sets are linked.  Only columns doc_id and text are read.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links; rows without a doc_id can have none).  Repeated
-    rows are documents with equal sets.
+    doc_id reachable over links).  Repeated rows are documents with equal sets.  Rows
+    without a doc_id belong to a component only if a row with one has an equal set.
     """
     texts = documents.select("doc_id", "text")
     sets = stored(texts.mapInArrow(_set_keys(similarity.words), "doc_id long, n_shingles long, set_key long"))
-    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
-    shared = stored(texts.mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long")
-                    .withColumn("alone", F.min("set_key").over(same) == F.max("set_key").over(same))
-                    .where("not alone").drop("alone").distinct())
-    likely = shared.withColumn("n", F.count("*").over(own)).where("n >= needed")
-    stars = likely.withColumn("hub", F.min("set_key").over(same)).where("hub <> set_key") \
-        .select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
-    clusters = stored(connected_components(stars))
-
     owners = sets.where("set_key is not null").groupBy("set_key") \
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    wanted = stored(owners.join(clusters.withColumnRenamed("node", "set_key"), "set_key").where("doc_id is not null"))
-    tokens = texts.join(checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi") \
-        .mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary") \
-        .join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"])
-    links = tokens.join(_blocks(wanted), "set_key").groupBy("component", "low", "high") \
-        .applyInArrow(_spanning_links(similarity), "a long, b long")
-    joined = connected_components(links)
+    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
+    shared = texts.where("doc_id is not null").mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long") \
+        .withColumn("alone", F.min("set_key").over(same) == F.max("set_key").over(same)) \
+        .where("not alone").drop("alone").distinct()
+    likely = stored(shared.withColumn("n", F.count("*").over(own)).where("n >= needed").drop("n"))
+
+    wanted = stored(owners.join(likely.select("set_key").distinct(), "set_key").where("doc_id is not null"))
+    sizes = wanted.select("set_key", "n_shingles")
+    tokens = stored(texts.join(checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
+                    .mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary")
+                    .join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"]))
+    groups = stored(connected_components(_links(tokens, _hub_tasks(likely, sizes), similarity)))
+    rest = stored(_unjoined(likely, groups, tokens, similarity).join(sizes, "set_key"))
+    links = _links(tokens, _block_tasks(rest), similarity)
+    joined = connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     classes = owners.drop("n_shingles").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left") \
         .withColumn("class", F.coalesce("component", "set_key"))
