@@ -25,7 +25,8 @@ from tenurelens.llm.spans import count_kind, spans_text
 KINDS = ("assign", "access", "hex")
 # A compressed layer may unfold to this many bytes; what would be longer is left packed.
 MAX_UNPACKED_BYTES = 16_000_000
-MIN_ENCODED = 24
+# The base64 length of the shortest secret, such as `token=` and six characters.
+MIN_ENCODED = 16
 
 _ASSIGN = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.ASCII)
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
