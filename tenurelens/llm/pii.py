@@ -36,7 +36,8 @@ KINDS = (
          0.8, "card|visa|credit|debit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          0.7, "phone|tel|call|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "",
+    # Only the country and the check digits: the country tells how much of what follows belongs to the number.
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", "",
          0.9, "iban|account|bank|transfer"),
 )
 # Kinds whose confirmed spans always count; the others need MIN_SCORE.
@@ -45,6 +46,15 @@ MIN_SCORE = 0.8
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.1
 
+# Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV LY MZ PT ST GW", 26: "IR IS TR DZ", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
@@ -84,12 +94,37 @@ def _positions(found: Column, pieces: Column) -> Column:
     """Start and end of every match, from the pieces of text before each one."""
     start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
-    def add(acc: Column, value: Column) -> Column:
-        begin = acc["at"] + F.length(F.get(pieces, acc["i"]))
+    def add(acc: Column, value: Column, before: Column) -> Column:
+        begin = acc["at"] + F.length(F.get(before, acc["i"]))
         end = begin + F.length(value)
         return F.struct(end.alias("at"), (acc["i"] + 1).alias("i"), F.array_append(
             acc["spans"], F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))).alias("spans"))
-    return F.aggregate(found, start, add, lambda acc: acc["spans"])
+    # As an array's only element the pieces are cut once, not for every match.
+    return F.get(F.transform(F.array(pieces), lambda before: F.aggregate(
+        found, start, lambda acc, value: add(acc, value, before), lambda acc: acc["spans"])), F.lit(0))
+
+
+def _account_numbers(heads: Column, text: Column) -> Column:
+    """Extend each country code with check digits to the whole number.
+
+    A country without a known length takes all capitals and digits that follow.
+    """
+    lengths = F.create_map(*[F.lit(x) for n, names in IBAN_LENGTHS.items() for c in names.split() for x in (c, n)])
+
+    def whole(s: Column) -> Column:
+        rest = F.substr(text, s["start"] + 1, F.lit(70))
+        size = F.try_element_at(lengths, F.left(s["value"], F.lit(2)))
+        known = F.concat(F.lit(r"^(?:\x20?[A-Z0-9]){"), size.cast("string"), F.lit("}"))
+        value = F.regexp_substr(rest, F.coalesce(known, F.lit(r"^[A-Z0-9]{4}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")))
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
+    return F.transform(heads, whole)
+
+
+def _apart(spans: Column) -> Column:
+    """Leave out spans that begin inside an earlier one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("kept"))
+    return F.aggregate(spans, start, lambda acc, s: F.when(s["start"] >= acc["at"], F.struct(
+        s["end"].alias("at"), F.array_append(acc["kept"], s).alias("kept"))).otherwise(acc), lambda acc: acc["kept"])
 
 
 def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -105,9 +140,12 @@ def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
         F.when(F.contains(own, F.lit(k.hint)) if k.hint else F.lit(True),
                F.regexp_extract_all(own, F.lit(k.pattern), F.lit(0))).otherwise(none).alias(k.name) for k in KINDS])
     own = F.coalesce(F.col("row")[text], F.lit(""))
-    located = rows.select("row", *[
-        F.when(F.size(k.name) > 0, _positions(F.col(k.name), F.split(own, k.pattern, -1)))
-        .otherwise(F.array().cast(f"array<{_SPAN}>")).alias(k.name) for k in KINDS])
+
+    def placed(k: Kind) -> Column:
+        spans = _positions(F.col(k.name), F.split(own, k.pattern, -1))
+        return _account_numbers(spans, own) if k.name == "iban" else spans
+    located = rows.select("row", *[F.when(F.size(k.name) > 0, placed(k)).otherwise(
+        F.array().cast(f"array<{_SPAN}>")).alias(k.name) for k in KINDS])
 
     def scored(k: Kind) -> Column:
         def one(s: Column) -> Column:
@@ -116,7 +154,8 @@ def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
             score = F.lit(k.score) + F.when(around.rlike(k.context), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(F.lit(k.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                             s["value"].alias("value"), score.alias("score"))
-        spans = F.transform(F.filter(F.col(k.name), lambda s: _confirmed(k.name, s["value"])), one)
+        confirmed = F.filter(F.col(k.name), lambda s: _confirmed(k.name, s["value"]))
+        spans = F.transform(_apart(confirmed) if k.name == "iban" else confirmed, one)
         return spans if k.name in ALWAYS else F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
     return located.select("row", F.concat(*[scored(k) for k in KINDS]).alias("pii")).select("row.*", "pii")
 
