@@ -1,8 +1,8 @@
 """Secrets in texts, also under layers of encoding.
 
 Each text starts a worklist.  Every entry is scanned, then unwrapped: percent
-escapes, Unicode escapes, and base64 runs that hold text or compressed text.  New
-texts join the list until none is left; one that was seen before is not taken up
+escapes, Unicode escapes, and base64 runs that hold text or compressed text, each
+line for itself and consecutive lines as one run.  New texts join the list until none is left; one that was seen before is not taken up
 again, so decodings that repeat themselves end.  Every character remembers which
 range of the original text it came from, and so does every secret.
 """
@@ -35,6 +35,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % MIN_ENCODED)
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t\r]*+\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 
 
 def scan(text: str, long_words: bool = True) -> Iterator[tuple[str, int, int]]:
@@ -63,8 +64,11 @@ def _escapes(run: str) -> str | None:
         return None
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """The content of a zlib or gzip stream; None for other data or too much of it."""
+def _inflated(data: bytes, whole: bool = False) -> bytes | None:
+    """The content of a zlib or gzip stream; None for other data or too much of it.
+
+    With `whole`, nothing may follow the stream.
+    """
     if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
         return None
     stream = zlib.decompressobj(47)
@@ -72,14 +76,14 @@ def _inflated(data: bytes) -> bytes | None:
         found = stream.decompress(data, MAX_UNPACKED_BYTES)
     except zlib.error:
         return None
-    return found if stream.eof else None
+    return found if stream.eof and not (whole and stream.unused_data) else None
 
 
-def _base64(run: str) -> str | None:
+def _base64(run: str, whole: bool = False) -> str | None:
     body = run.rstrip("=").translate({45: "+", 95: "/"})
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        while (inner := _inflated(data)) is not None:
+        while (inner := _inflated(data, whole)) is not None:
             data = inner
         text = data.decode()
     except (binascii.Error, UnicodeDecodeError):
@@ -87,6 +91,31 @@ def _base64(run: str) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and content of base64 that goes on over several lines.
+
+    Only the last line of a run is shorter than the others, which tells it from words
+    that stand alone on the lines around it.  Lines of mixed lengths are tried together too.
+    """
+    for m in _LINES.finditer(text):
+        if m.end() - m.start() <= MIN_ENCODED:
+            continue
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer(r"\S+", m[0])]
+        runs, width, last = [], 0, 0
+        for a, b in lines:
+            if not runs or last < width or b - a > width:
+                runs.append([])
+                width = b - a
+            runs[-1].append((a, b))
+            last = b - a
+        for run in [*runs, lines] if len(runs) > 1 else runs:
+            for part in (run, run[:-1]):  # a word on the next line may look like the last line
+                plain = _base64("".join(text[a:b] for a, b in part), whole=True) if len(part) > 1 else None
+                if plain is not None:
+                    yield part[0][0], part[-1][1], plain
+                    break
+
+
 _LAYERS = (("percent", "%", _PERCENT, _percent), ("unicode", "\\", _UNICODE, _escapes), ("base64", "", _BASE64, _base64))
 
 
@@ -111,13 +140,17 @@ def _unwrapped(text: str, origin: list[tuple[int, int]] | None) -> Iterator[tupl
             parts.append(text[at:])
             places += origin[at:] if origin else [(i, i + 1) for i in range(at, len(text))]
             yield name, "".join(parts), places
+    for start, end, plain in _wrapped(text):
+        whole = (origin[start][0], origin[end - 1][1]) if origin else (start, end)
+        yield "base64", plain, [whole] * len(plain)
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, layers) of every secret, offsets into `text`; layers is empty for plain ones."""
     long_words = max(map(len, text.split()), default=0) >= MIN_ENCODED
     found = {(k, a, b): "" for k, a, b in scan(text, long_words)}
-    if not long_words and "%" not in text and "\\" not in text:
+    if not long_words and "%" not in text and "\\" not in text and not any(
+            m.end() - m.start() > MIN_ENCODED for m in _LINES.finditer(text)):
         return [(*span, layers) for span, layers in found.items()]
     seen, work = {text}, [(text, None, "")]
     while work:
