@@ -13,7 +13,9 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from tenurelens.llm.spans import count_kind, spans_text
 
 KINDS = ("assign", "access", "hex")
-# A compressed layer may unfold to this many bytes; what would be longer is left packed.
-MAX_UNPACKED_BYTES = 16_000_000
+# A compressed layer that unfolds to more bytes is read in pieces of this size, which overlap by half.
+PIECE_BYTES = 16_000_000
 # The base64 length of the shortest secret, such as `token=` and six characters.
 MIN_ENCODED = 16
 
@@ -64,34 +66,73 @@ def _escapes(run: str) -> str | None:
         return None
 
 
+def _packed(data: bytes) -> bool:
+    """The data starts a zlib or gzip stream."""
+    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+        return False
+    try:
+        zlib.decompressobj(47).decompress(data, 1000)
+    except zlib.error:
+        return False
+    return True
+
+
 def _inflated(data: bytes, whole: bool = False) -> bytes | None:
-    """The content of a zlib or gzip stream; None for other data or too much of it.
+    """The content of a zlib or gzip stream, up to one byte more than a piece; None for other data.
 
     With `whole`, nothing may follow the stream.
     """
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+    if not _packed(data):
         return None
     stream = zlib.decompressobj(47)
     try:
-        found = stream.decompress(data, MAX_UNPACKED_BYTES)
+        found = stream.decompress(data, PIECE_BYTES + 1)
     except zlib.error:
         return None
-    return found if stream.eof and not (whole and stream.unused_data) else None
+    return found if len(found) > PIECE_BYTES or stream.eof and not (whole and stream.unused_data) else None
 
 
-def _base64(run: str, whole: bool = False) -> str | None:
+def _parts(packed: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of a stream that comes in parts, in parts of up to half a piece; damage ends it."""
+    stream = zlib.decompressobj(47)
+    for data in packed:
+        while not stream.eof:
+            try:
+                found = stream.decompress(data, PIECE_BYTES // 2)
+            except zlib.error:
+                return
+            if not found:
+                break
+            yield found
+            data = stream.unconsumed_tail
+
+
+def _pieces(data: bytes) -> Iterator[str]:
+    """The text in a long compressed layer, however often it was compressed, in overlapping pieces."""
+    parts = iter([data])
+    while _packed(first := next(parts, b"")):
+        parts = _parts(chain([first], parts))
+    held = b""
+    for part in chain([first], parts):
+        yield (held + part).decode(errors="replace")
+        held = (held + part)[-PIECE_BYTES // 2:]
+
+
+def _base64(run: str, whole: bool = False) -> str | Iterator[str] | None:
+    """The text in a base64 run, in pieces if it is long and compressed; None if it holds no text."""
     body = run.rstrip("=").translate({45: "+", 95: "/"})
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        while (inner := _inflated(data, whole)) is not None:
+        while (inner := _inflated(data, whole)) is not None and inner != data:
+            if len(inner) > PIECE_BYTES:
+                return _pieces(data)
             data = inner
-        text = data.decode()
+        return data.decode()
     except (binascii.Error, UnicodeDecodeError):
         return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
+def _wrapped(text: str) -> Iterator[tuple[int, int, str | Iterator[str]]]:
     """Start, end and content of base64 that goes on over several lines.
 
     Only the last line of a run is shorter than the others, which tells it from words
@@ -119,16 +160,28 @@ def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
 _LAYERS = (("percent", "%", _PERCENT, _percent), ("unicode", "\\", _UNICODE, _escapes), ("base64", "", _BASE64, _base64))
 
 
+def _apart(name: str, runs: Iterable[tuple[int, int, str | Iterator[str]]],
+           origin: list[tuple[int, int]] | None) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
+    """The contents of runs as texts of their own."""
+    for start, end, plain in runs:
+        whole = (origin[start][0], origin[end - 1][1]) if origin else (start, end)
+        for piece in (plain,) if isinstance(plain, str) else plain:
+            yield name, piece, [whole] * len(piece)
+
+
 def _unwrapped(text: str, origin: list[tuple[int, int]] | None) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
     """The text with the runs of one encoding decoded, for each encoding that it holds."""
     for name, hint, pattern, decode in _LAYERS:
         if hint not in text:
             continue
-        parts, places, at = [], [], 0
+        parts, places, at, long = [], [], 0, []
         for m in pattern.finditer(text):
             plain = decode(m[0])
             if plain is None:
                 continue
+            if not isinstance(plain, str):
+                long.append((m.start(), m.end(), plain))
+                continue
             for a, b in ((at, m.start()),):
                 parts.append(text[a:b])
                 places += origin[a:b] if origin else [(i, i + 1) for i in range(a, b)]
@@ -140,9 +193,12 @@ def _unwrapped(text: str, origin: list[tuple[int, int]] | None) -> Iterator[tupl
             parts.append(text[at:])
             places += origin[at:] if origin else [(i, i + 1) for i in range(at, len(text))]
             yield name, "".join(parts), places
-    for start, end, plain in _wrapped(text):
-        whole = (origin[start][0], origin[end - 1][1]) if origin else (start, end)
-        yield "base64", plain, [whole] * len(plain)
+        yield from _apart(name, long, origin)
+    yield from _apart("base64", _wrapped(text), origin)
+
+
+def _digest(text: str) -> bytes:
+    return blake2b(text.encode(errors="surrogatepass"), digest_size=16).digest()
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int, str]]:
@@ -152,17 +208,19 @@ def find_in_text(text: str) -> list[tuple[str, int, int, str]]:
     if not long_words and "%" not in text and "\\" not in text and not any(
             m.end() - m.start() > MIN_ENCODED for m in _LINES.finditer(text)):
         return [(*span, layers) for span, layers in found.items()]
-    seen, work = {text}, [(text, None, "")]
+    # One text at a time is unwrapped further, and of the texts seen only digests stay.
+    seen, work = {_digest(text)}, [("", _unwrapped(text, None))]
     while work:
-        current, origin, path = work.pop()
-        for name, plain, places in _unwrapped(current, origin):
-            if plain in seen:
-                continue
-            seen.add(plain)
+        path, layer = work[-1]
+        name, plain, places = next(layer, (None, "", []))
+        if name is None:
+            work.pop()
+        elif (digest := _digest(plain)) not in seen:
+            seen.add(digest)
             layers = f"{path}>{name}" if path else name
             for kind, a, b in scan(plain):
                 found.setdefault((kind, min(p[0] for p in places[a:b]), max(p[1] for p in places[a:b])), layers)
-            work.append((plain, places, layers))
+            work.append((layers, _unwrapped(plain, places)))
     return [(*span, layers) for span, layers in found.items()]
 
 
