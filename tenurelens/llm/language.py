@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tenurelens.llm.sampling import sampled_texts
 
 ORDER = 4
-BITS = 6
-# Letters with a class of their own; the last class holds all other letters.
-OWN_LETTERS = 62
+BITS = 16
+# Most letters with a class of their own; the last class holds letters that the sample lacks.
+OWN_LETTERS = (1 << BITS) - 2
 SLICE_CHARS = 1_000_000
 # Texts read per language to fit the models; every fifth calibrates them.
 SAMPLE_PER_LANGUAGE = 1_500
@@ -42,12 +42,13 @@ class LanguageModels:
     logs: tuple[np.ndarray, ...]
     contexts: tuple[np.ndarray, ...]
     backoffs: tuple[np.ndarray, ...]
+    unseen: tuple[float, ...]
     sharpness: float
     bounds: tuple[float, ...]
 
 
 def _letter_classes(letters: Counter) -> np.ndarray:
-    classes = np.zeros(0x110000, np.uint8)
+    classes = np.zeros(0x110000, np.uint16)
     classes[[c for c in range(0x110000) if chr(c).isalpha()]] = OWN_LETTERS + 1
     ranked = sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:OWN_LETTERS]
     for i, (letter, _) in enumerate(ranked):
@@ -66,10 +67,10 @@ def _sequences(texts: list[str], classes: np.ndarray) -> Iterator[tuple[int, np.
             stop += 1
         lowered = [t.lower() for t in texts[row:stop]]
         joined = gap + gap.join(lowered) + gap
-        code = classes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint32)
+        code = classes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
         packed = code.copy()
         for i in range(1, ORDER):
-            packed[i:] |= code[:-i] << np.uint32(BITS * i)
+            packed[i:] |= code[:-i] << np.uint64(BITS * i)
         scored = (code > 0) | np.concatenate(([False], code[:-1] > 0))
         lengths = np.array([len(t) for t in lowered]) + len(gap)
         edges = np.concatenate(([0], np.cumsum(lengths))) + len(gap)
@@ -93,12 +94,13 @@ def _log_probabilities(packed: np.ndarray, m: LanguageModels) -> np.ndarray:
     for order in range(ORDER, 1, -1):
         if not len(missing):
             break
-        wanted = packed[missing] & np.uint32((1 << BITS * order) - 1)
-        at, seen = _find(m.contexts[order - 1], wanted >> np.uint32(BITS))
+        wanted = packed[missing] & np.uint64((1 << BITS * order) - 1)
+        at, seen = _find(m.contexts[order - 1], wanted >> np.uint64(BITS))
         logs[missing[seen]] += m.backoffs[order - 1][at[seen]]
-        at, hit = _find(m.keys[order - 2], wanted & np.uint32((1 << BITS * (order - 1)) - 1))
+        at, hit = _find(m.keys[order - 2], wanted & np.uint64((1 << BITS * (order - 1)) - 1))
         logs[missing[hit]] += m.logs[order - 2][at[hit]]
         missing = missing[~hit]
+    logs[missing] += np.array(m.unseen, np.float32)
     return logs
 
 
@@ -114,19 +116,22 @@ def cross_entropies(texts: list[str], m: LanguageModels) -> tuple[np.ndarray, np
     return found, letters
 
 
-def _kneser_ney(counts: dict[int, np.ndarray], languages: int) -> tuple[list, list, list, list]:
-    """Tables of every order from the counts of the longest sequences per language."""
-    keys = {ORDER: np.array(sorted(counts), np.uint32)}
+def _kneser_ney(counts: dict[int, np.ndarray], languages: int, letters: int) -> tuple[list, list, list, list, list]:
+    """Tables of every order from the counts of the longest sequences per language.
+
+    The last list has the log-probability of a letter that no text had, per language.
+    """
+    keys = {ORDER: np.array(sorted(counts), np.uint64)}
     tally = {ORDER: np.array([counts[int(k)] for k in keys[ORDER]], float)}
     for order in range(ORDER - 1, 0, -1):  # in how many longer sequences each one ends
-        ends = keys[order + 1] & np.uint32((1 << BITS * order) - 1)
+        ends = keys[order + 1] & np.uint64((1 << BITS * order) - 1)
         keys[order], at = np.unique(ends, return_inverse=True)
         tally[order] = np.zeros((len(keys[order]), languages))
         np.add.at(tally[order], at, tally[order + 1] > 0)
-    uniform = 1.0 / (OWN_LETTERS + 2)
+    uniform = 1.0 / (letters + 2)
     logs, contexts, backoffs, lower = [], [], [], None
     for order in range(1, ORDER + 1):
-        before, at = np.unique(keys[order] >> np.uint32(BITS), return_inverse=True)
+        before, at = np.unique(keys[order] >> np.uint64(BITS), return_inverse=True)
         total, kinds = np.zeros((2, len(before), languages))
         np.add.at(total, at, tally[order])
         np.add.at(kinds, at, tally[order] > 0)
@@ -136,12 +141,12 @@ def _kneser_ney(counts: dict[int, np.ndarray], languages: int) -> tuple[list, li
         if lower is None:
             shorter = uniform
         else:
-            shorter = lower[np.searchsorted(keys[order - 1], keys[order] & np.uint32((1 << BITS * (order - 1)) - 1))]
+            shorter = lower[np.searchsorted(keys[order - 1], keys[order] & np.uint64((1 << BITS * (order - 1)) - 1))]
         lower = np.maximum(tally[order] - discount, 0) / np.maximum(total[at], 1) + rest[at] * shorter
         logs.append(np.log(lower).astype(np.float32))
         contexts.append(before)
         backoffs.append(np.log(rest).astype(np.float32))
-    return [keys[o] for o in range(1, ORDER + 1)], logs, contexts, backoffs
+    return [keys[o] for o in range(1, ORDER + 1)], logs, contexts, backoffs, (backoffs[0][0] + np.log(uniform)).tolist()
 
 
 def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
@@ -161,7 +166,8 @@ def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
     letters = Counter()
     for t in texts:
         letters.update(t.lower())
-    classes = _letter_classes(Counter({c: n for c, n in letters.items() if c.isalpha()}))
+    letters = Counter({c: n for c, n in letters.items() if c.isalpha()})
+    classes = _letter_classes(letters)
     fits = np.arange(len(texts)) % 5 > 0 if len(texts) >= 10 * len(languages) else np.ones(len(texts), bool)
     counts: dict[int, np.ndarray] = {}
     for i in range(len(languages)):
@@ -170,7 +176,7 @@ def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
                 counts.setdefault(key, np.zeros(len(languages)))[i] += n
     if not counts:
         counts[0] = np.ones(len(languages))
-    tables = [tuple(t) for t in _kneser_ney(counts, len(languages))]
+    tables = [tuple(t) for t in _kneser_ney(counts, len(languages), min(len(letters), OWN_LETTERS))]
     model = LanguageModels(languages, classes, *tables, 1.0, (np.inf,) * len(languages))
     chosen = np.flatnonzero(~fits) if (~fits).any() else np.arange(len(texts))
     entropy, size = cross_entropies([texts[i] for i in chosen], model)

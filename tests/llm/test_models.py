@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from tenurelens.llm.language import fit_languages, identify_languages
@@ -34,3 +36,15 @@ def test_odd_texts_get_defined_results(spark):
         scores = score_quality(documents, fit_quality(documents, spark.createDataFrame(marks, "doc_id long, label int"))).collect()
         assert len(scores) == len(odd_documents())
         assert all(0 <= r.score <= 1 for r in scores)
+
+
+def test_languages_with_rare_letters_are_told_apart(spark):
+    # Made-up words over alphabets of their own: two large ones crowd out two small ones unless each letter counts.
+    alphabets = {"a": range(0x4E00, 0x4E40), "b": range(0x5E00, 0x5E40), "c": range(0x3B1, 0x3C1), "d": range(0x561, 0x571)}
+    rng = random.Random(1)
+    rows = [(i, "".join(chr(rng.choice(alphabets[k])) for _ in range(300 if k in "ab" else 30)), k)
+            for i, k in enumerate("abcd" * 40)]
+    documents = document_frame(spark, [r[:2] for r in rows])
+    model = fit_languages(documents, spark.createDataFrame([(r[0], r[2]) for r in rows[:120]], "doc_id long, label string"))
+    found = {r.doc_id: r.lang_pred for r in identify_languages(documents, model).collect()}
+    assert found == {r[0]: r[2] for r in rows}
