@@ -106,18 +106,20 @@ def benchmark_fingerprints(benchmark: DataFrame) -> DataFrame:
         .where("item_id is not null and text is not null").mapInArrow(run, f"item_id string, {_PRINT_SCHEMA}")
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, short_items: bool = True) -> DataFrame:
     """How much of each document repeats benchmark items.
 
     Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
     A word is hit when it lies in a run of ten words that an item also has, or in a
-    copy of an item that has fewer than ten.  Items without words, text or id match
+    copy of an item that has fewer than ten, unless `short_items` is false.  Items without words, text or id match
     nothing; items of one id count once.
 
     Returns one row per input row: doc_id, n_words, n_hit, items (sorted ids) and
     contaminated.  A null text has no words.
     """
     items = benchmark_fingerprints(benchmark)
+    if not short_items:
+        items = items.where(F.col("span") == WINDOW)
     slots = items.select("span", F.shiftrightunsigned("print", 64 - TABLE_BITS).alias("slot")).distinct().toPandas()
     table = np.zeros(1 << TABLE_BITS, bool)
     table[slots["slot"].to_numpy(np.int64)] = True
