@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenurelens.llm import chat, decontamination, jaccard, language, packing, pii, quality, secrets, vector_search
+from tenurelens.llm import chat, decontamination, filter_audit, fingerprints, jaccard, language, packing, pii, quality, secrets
+from tenurelens.llm import vector_codes, vector_search
 from tenurelens.llm.sampling import fold_of
+from tenurelens.llm.working import stored
 
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
@@ -82,3 +84,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(turns: DataFrame) -> DataFrame:
     """Sizes and digests of formatted conversations, read back from the transcripts."""
     return chat.transcript_digest(chat.format_conversations(turns))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order they could run in."""
+    return filter_audit.audit_orders(filter_audit.failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors and what they lose."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts, and how alike they are to those of an edited version and of another text.
+
+    `texts` has doc_id, text, edited and next_id, the id of the other text.  Besides that,
+    n_near counts the other texts that differ in at most three bits.
+    """
+    versions = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.explode(F.array(
+        F.struct(F.lit(None).cast("string").alias("sha256"), F.col("text").alias("text")),
+        F.struct(F.sha2("edited", 256).alias("sha256"), F.col("edited").alias("text")))).alias("v")).select(
+        "doc_id", "next_id", "n_chars", F.col("v.sha256").alias("edited_sha256"), F.col("v.text").alias("text"))
+    found = stored(fingerprints.fingerprints(versions, ("doc_id", "next_id", "n_chars", "edited_sha256")))
+    own = fingerprints.near_counts(found.where("edited_sha256 is null").drop("edited_sha256"))
+    edited = found.where("edited_sha256 is not null").select("doc_id", "edited_sha256", F.col("fingerprint").alias("edited_fingerprint"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return own.join(edited, "doc_id").join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), "n_near")
