@@ -35,7 +35,8 @@ from tenurelens.session import work_path
 from tenurelens.sources import delimited as text
 from tenurelens.sources import dumps
 from tenurelens.sources import tables as tbl
-from tenurelens.sources.storage import publish_generation, write_parquet
+from tenurelens.sources.cell_store import CellStore
+from tenurelens.sources.storage import write_parquet
 from tenurelens.sources.tables import TrackerTables
 
 
@@ -317,11 +318,21 @@ def analyze_overruns(spark: SparkSession, root: str) -> DataFrame:
 
 # Serving store
 
+def _served_store(spark: SparkSession, root: str) -> CellStore:
+    """The cells of `served_cells` as a store, built once for each state of the table's files."""
+    cells = _t(spark, root).served_cells
+    files = cells.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    store = CellStore(spark, _out(spark, root, "served_cells", f"{state % 2 ** 64:016x}"), max_versions=None)
+    if store.version() is None:
+        store.merge(cells.limit(0), seed=cells)
+    return store
+
+
 def upsert_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all puts into the store and publish the result as the store's next generation."""
+    """Merge all puts into the served cells and store the result."""
     t = _t(spark, root)
-    merged = c.upsert_cells(t.served_cells, t.cell_puts, max_versions=1)
-    return publish_generation(merged, _out(spark, root, "cell_store"))
+    return CellStore(spark, _fresh(spark, root, "cell_store")).merge(t.cell_puts, seed=t.served_cells)
 
 
 def relation_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -332,32 +343,32 @@ def relation_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def link_assigned_issues(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return pub.link_assigned_issues(t.issues, t.served_cells, _out(spark, root, "links_store"))
+    return pub.link_assigned_issues(t.issues, CellStore(spark, _fresh(spark, root, "links_store")), t.served_cells)
 
 
 def lookup_rows(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return c.lookup_rows(t.served_cells, t.cell_gets)
+    gets = _t(spark, root).cell_gets
+    return c.lookup_rows(_served_store(spark, root).cells_of(gets), gets)
 
 
 def lookup_family(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return c.lookup_family(t.served_cells, t.cell_gets)
+    gets = _t(spark, root).cell_gets
+    return c.lookup_family(_served_store(spark, root).cells_of(gets), gets)
 
 
 def lookup_versions(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return c.lookup_versions(t.served_cells, t.cell_gets, 3)
+    gets = _t(spark, root).cell_gets
+    return c.lookup_versions(_served_store(spark, root).cells_of(gets), gets, 3)
 
 
 def lookup_family_versions(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return c.lookup_family_versions(t.served_cells, t.cell_gets, 3)
+    gets = _t(spark, root).cell_gets
+    return c.lookup_family_versions(_served_store(spark, root).cells_of(gets), gets, 3)
 
 
 def serve_cell_gets(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return c.serve_gets(t.served_cells, t.cell_puts, t.cell_gets)
+    return c.serve_gets(_served_store(spark, root).cells_of(t.cell_gets), t.cell_puts, t.cell_gets)
 
 
 def cells_to_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -372,8 +383,8 @@ def publish_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Score everyone and merge their cells into the given store at the default version."""
     features = _stored_features(spark, root)
     result = an.analyze_features(features, _model_path(spark, root), _fresh(spark, root, "analysis"))
-    return pub.publish_predictions(features, result.scores, _t(spark, root).served_cells,
-                                   _out(spark, root, "prediction_store"), DEFAULT_CELL_VERSION)
+    return pub.publish_predictions(features, result.scores, CellStore(spark, _fresh(spark, root, "prediction_store")),
+                                   _t(spark, root).served_cells)
 
 
 # Raw exports
@@ -510,3 +521,8 @@ def project_inactivity(spark: SparkSession, root: str) -> DataFrame:
 
 def effort_trend(spark: SparkSession, root: str) -> DataFrame:
     return reviews.effort_trend(_t(spark, root).worklogs, CFG.long_day_seconds, CFG.day_shift)
+
+
+def published_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reviews.published_accuracy(t.served_cells, t.worklogs, CFG.as_of, CFG.inactive_days)

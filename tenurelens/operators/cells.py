@@ -167,6 +167,11 @@ def serve_gets(store: DataFrame, puts: DataFrame, gets: DataFrame) -> DataFrame:
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def numeric(value: Column) -> Column:
+    """A cell's text as a number; null for text that is none."""
+    return F.when(value.rlike(NUMBER_TEXT), value.try_cast("double"))
+
+
 def cells_to_profile(cells: DataFrame, family: str = "content",
                      qualifiers=CONTENT_QUALIFIERS) -> DataFrame:
     """Newest content cells back into one wide row per row key, values as doubles.
@@ -175,8 +180,7 @@ def cells_to_profile(cells: DataFrame, family: str = "content",
     other qualifiers are ignored.
     """
     latest = latest_versions(cells.where(F.col("family") == family), 1)
-    num = F.when(F.col("value").rlike(NUMBER_TEXT), F.col("value").try_cast("double"))
-    cols = [F.max(F.when(F.col("qualifier") == q, num)).alias(q) for q in qualifiers]
+    cols = [F.max(F.when(F.col("qualifier") == q, numeric(F.col("value")))).alias(q) for q in qualifiers]
     return latest.groupBy("row_key").agg(*cols)
 
 

@@ -174,10 +174,10 @@ def score(model: PipelineModel, table: DataFrame, threshold: float = 0.5,
 
 
 def confusion_counts(scored: DataFrame, label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """tp, tn, fp, fn of a scored set in one pass."""
+                     prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """tp, tn, fp, fn of a scored set, or of each group of it, in one pass."""
     y, p = F.col(label), F.col(prediction)
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
@@ -206,10 +206,10 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
 
 
 def evaluation_row(scored: DataFrame, label: str = "label",
-                   prediction: str = "prediction") -> DataFrame:
-    """Counts and ratios in one row."""
-    return confusion_counts(scored, label, prediction).select(
-        "tp", "tn", "fp", "fn", *metric_columns())
+                   prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and ratios in one row, or in one row per group."""
+    return confusion_counts(scored, label, prediction, by).select(
+        *by, "tp", "tn", "fp", "fn", *metric_columns())
 
 
 # Expected-result SQL (DuckDB) for the two ratio steps, given a relation `counts`.

@@ -15,10 +15,13 @@
 * `effort_trend`: per person and month, seconds logged, weekday days
   worked and long days, to show the slowdown that can precede silence.
 
-A missing duration adds nothing to a total of seconds.
 * `project_inactivity`: per project, the people who logged work on its
   issues and how many of them the inactivity label marks, to see where
   attrition concentrates.
+* `published_accuracy`: for each publishing run in the serving store, how well
+  it told which people still working then have gone quiet since.
+
+A missing duration adds nothing to a total of seconds.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurelens.functions import calendar as cal
+from tenurelens.operators.cells import numeric
+from tenurelens.operators.model import evaluation_row
+from tenurelens.operators.worklogs import INACTIVITY_LABEL_SQL, inactivity_label
 
 
 def person_week_activity(worklogs: DataFrame, day_shift: int = 1) -> DataFrame:
@@ -151,6 +157,24 @@ def effort_trend(worklogs: DataFrame, long_day_seconds: int = 36000, day_shift:
                  F.count_if(weekday & (F.col("seconds") > long_day_seconds)).alias("long_days")))
 
 
+def published_accuracy(cells: DataFrame, worklogs: DataFrame, as_of: dt.date = dt.date(2015, 4, 25), days: int = 25,
+                       family: str = "content") -> DataFrame:
+    """Per version in the store: counts and ratios of its predictions against today's inactivity label.
+
+    A prediction is a row key and version with both an `is_off` of 0 (still working when
+    it was published) and a `predict` of 0 or 1.  People without a label are left out.
+    """
+    def newest(qualifier: str):
+        return numeric(F.max(F.when(F.col("qualifier") == qualifier, F.col("value")))).alias(qualifier)
+
+    published = (cells.where((F.col("family") == family) & F.col("qualifier").isin("is_off", "predict"))
+                 .groupBy("row_key", "version").agg(newest("is_off"), newest("predict"))
+                 .where("is_off = 0 AND predict IN (0, 1)").select(F.col("row_key").alias("staff"), "version", "predict"))
+    outcome = inactivity_label(worklogs, as_of, days).select("staff", F.col("is_off").alias("label"))
+    return evaluation_row(published.join(outcome, "staff"), prediction="predict", by=("version",))
+
+
+
 # Expected-result SQL (DuckDB).
 
 PERSON_WEEK_ACTIVITY_SQL = """
@@ -226,3 +250,19 @@ SELECT staff, CAST(date_trunc('month', log_date) AS DATE) AS month,
        COUNT(*) FILTER (WHERE isodow(log_date + 1) < 6 AND seconds > 36000) AS long_days
 FROM d GROUP BY 1, 2
 """
+
+PUBLISHED_ACCURACY_SQL = f"""
+WITH p AS (
+  SELECT row_key, version, try_cast(max(value) FILTER (qualifier = 'is_off') AS DOUBLE) AS was_off,
+         try_cast(max(value) FILTER (qualifier = 'predict') AS DOUBLE) AS predict
+  FROM served_cells WHERE family = 'content' GROUP BY row_key, version),
+c AS (
+  SELECT version, count(*) FILTER (is_off = 1 AND predict = 1) AS tp, count(*) FILTER (is_off = 0 AND predict = 0) AS tn,
+         count(*) FILTER (is_off = 0 AND predict = 1) AS fp, count(*) FILTER (is_off = 1 AND predict = 0) AS fn
+  FROM p JOIN ({INACTIVITY_LABEL_SQL}) l ON l.staff = p.row_key
+  WHERE was_off = 0 AND predict IN (0, 1) GROUP BY version)
+SELECT version, tp, tn, fp, fn, (tp + tn) / (tp + tn + fp + fn) AS accuracy,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv
+FROM c
+"""

@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CELL_VERSION, DEFAULT_CONFIG, FeatureConfig
 from tenurelens.operators import model as m
+from tenurelens.operators.cells import prediction_cells, upsert_cells
 from tenurelens.operators.issues import before_year
 from tenurelens.plans import analysis as an
 from tenurelens.plans import publishing as pub
 from tenurelens.plans.features import prepare_features
-from tenurelens.sources.storage import (
-    current_generation,
-    generation_path,
-    is_committed,
-    write_parquet,
+from tenurelens.sources.cell_store import CELL_SCHEMA, CellStore
+from tenurelens.sources.storage import is_committed, write_parquet
+from tenurelens.sources.tables import (
+    DatabaseTables,
+    TrackerTables,
+    ensure_namespace,
+    namespace_location,
+    snapshot_table,
 )
-from tenurelens.sources.tables import TrackerTables, ensure_namespace, snapshot_table
 
 STAGES = ("snapshot", "features", "analysis", "publish")
 
@@ -100,11 +103,8 @@ def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
     """Run (or resume) the job under `run_root`; returns the published store.
 
     `stop_after` ends the run after the named stage (None runs all stages).
-    Without `store_root` the cells are merged into the tables' `served_cells`
-    and written under the run folder.  With `store_root` they are merged into
-    that long-lived store's newest generation (its untouched cells are not
-    reshuffled) and published as its next generation; the first run seeds
-    the store from `served_cells`.
+    The cells are merged into the store at `store_root`, or into one under the run
+    folder.  A new store starts from the tables' `served_cells`.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after}")
@@ -148,23 +148,48 @@ def run_attrition_job(spark: SparkSession, tables: TrackerTables, run_root: str,
         return None
 
     # 4. publish cells into the store
-    if store_root is None:
-        if not done(f"{paths.store}/g=1"):
-            pub.publish_predictions(features, scores, tables.served_cells, paths.store, version)
-        return spark.read.parquet(f"{paths.store}/g=1")
-    marker = paths.stage("publish/published")
+    store, marker = CellStore(spark, store_root or paths.store), paths.stage("publish/published")
     if done(marker):
-        return spark.read.parquet(generation_path(store_root, spark.read.parquet(marker).first()[0]))
-    current = current_generation(spark, store_root)
-    base = tables.served_cells if current is None else \
-        spark.read.parquet(generation_path(store_root, current))
-    published = pub.publish_predictions(features, scores, base, store_root, version,
-                                        store_is_merged=current is not None)
-    write_parquet(spark.createDataFrame([(current_generation(spark, store_root),)], "generation int"),
-                  marker)
+        return store.read(spark.read.parquet(marker).first()[0])
+    published = pub.publish_predictions(features, scores, store, tables.served_cells, version)
+    write_parquet(spark.createDataFrame([(store.version(),)], "version int"), marker)
     return published
 
 
+def publish_to_table(cells: DataFrame, name: str) -> DataFrame:
+    """Merge cells into the catalog table `name`, creating it if needed, and return the table.
+
+    Readers of the table see its old cells until the new ones are complete.
+    """
+    spark = cells.sparkSession
+    if "." in name:
+        ensure_namespace(spark, name.rsplit(".", 1)[0].strip("`"))
+    known = spark.catalog.tableExists(name)
+    store = spark.table(name) if known else spark.createDataFrame([], CELL_SCHEMA)
+    return snapshot_table(upsert_cells(store, cells, store_is_merged=known), name)
+
+
+def run_from_database(spark: SparkSession, source: str, working: str, output: str, version: int = DEFAULT_CELL_VERSION,
+                      cfg: FeatureConfig = DEFAULT_CONFIG, year: int = 2015) -> DataFrame:
+    """Run the whole job on the tables of database `source` and publish to table `output`.
+
+    Copies of the source tables, the feature table, the scores and the hold-out metrics go
+    to database `working`, which is created if needed, and the fitted model to its folder.
+    The source is only read.  Each run reads it anew; people whom a later run no longer
+    finds keep their earlier cells in `output`.  Returns that table.
+    """
+    snapshot_source_tables(DatabaseTables(spark, source), working, year)
+    copies = DatabaseTables(spark, working)
+    features = snapshot_table(prepare_features(copies.issues, copies.worklogs, copies.priorities, cfg), f"`{working}`.features")
+    folder = namespace_location(spark, working)
+    if folder is None:
+        raise ValueError(f"database {working} has no folder to keep the model in")
+    result = an.analyze_features(features, f"{folder}/attrition_model")
+    scores = snapshot_table(result.scores, f"`{working}`.scores")
+    snapshot_table(m.evaluation_row(scores.where("label IS NOT NULL AND NOT in_training")), f"`{working}`.metrics")
+    return publish_to_table(prediction_cells(pub.scored_features(features, scores), version), output)
+
+
 def load_model_of_run(run_root: str):
     return m.load_model(JobPaths(run_root.rstrip("/")).model)
 

@@ -1,9 +1,4 @@
-"""Publishing scores and links to the serving store.
-
-The store is a generation folder (see `sources.storage`): each publish
-merges its cells into the current store, writes the result as a new
-generation and only then becomes visible to readers.
-"""
+"""Publishing scores and links to the serving store (see `sources.cell_store`)."""
 
 from __future__ import annotations
 
@@ -12,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CELL_VERSION
 from tenurelens.operators import cells as c
-from tenurelens.sources.storage import publish_generation
+from tenurelens.sources.cell_store import CellStore
 
 
 def scored_features(features: DataFrame, scores: DataFrame) -> DataFrame:
@@ -20,19 +15,13 @@ def scored_features(features: DataFrame, scores: DataFrame) -> DataFrame:
     return features.join(scores.select("staff", "prediction"), "staff")
 
 
-def publish_predictions(features: DataFrame, scores: DataFrame, store: DataFrame,
-                        store_root: str | None = None,
-                        version: int = DEFAULT_CELL_VERSION,
-                        store_is_merged: bool = False) -> DataFrame:
-    """47 content cells per scored person merged into `store` (one version kept).
+def publish_predictions(features: DataFrame, scores: DataFrame, store: CellStore, seed: DataFrame | None = None,
+                        version: int = DEFAULT_CELL_VERSION) -> DataFrame:
+    """Merge 47 content cells per scored person into the store and return it.
 
-    With `store_root` the merged store is written as its next generation and
-    returned read back.  `store_is_merged` (the store came from an earlier
-    merge) lets untouched cells skip the shuffle.
+    A store without a version starts from the cells in `seed`.
     """
-    cells = c.prediction_cells(scored_features(features, scores), version)
-    merged = c.upsert_cells(store, cells, max_versions=1, store_is_merged=store_is_merged)
-    return publish_generation(merged, store_root) if store_root else merged
+    return store.merge(c.prediction_cells(scored_features(features, scores), version), seed)
 
 
 def assigned_issue_cells(issues: DataFrame, version: int = DEFAULT_CELL_VERSION) -> DataFrame:
@@ -41,10 +30,7 @@ def assigned_issue_cells(issues: DataFrame, version: int = DEFAULT_CELL_VERSION)
                                           F.col("id").alias("target")), "issues", version)
 
 
-def link_assigned_issues(issues: DataFrame, store: DataFrame, store_root: str | None = None,
-                         version: int = DEFAULT_CELL_VERSION,
-                         store_is_merged: bool = False) -> DataFrame:
-    """Merge assignee-to-issue link cells into the store (one version kept)."""
-    merged = c.upsert_cells(store, assigned_issue_cells(issues, version), max_versions=1,
-                            store_is_merged=store_is_merged)
-    return publish_generation(merged, store_root) if store_root else merged
+def link_assigned_issues(issues: DataFrame, store: CellStore, seed: DataFrame | None = None,
+                         version: int = DEFAULT_CELL_VERSION) -> DataFrame:
+    """Merge assignee-to-issue link cells into the store and return it."""
+    return store.merge(assigned_issue_cells(issues, version), seed)

@@ -69,12 +69,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if n is None else spark.read.parquet(generation_path(root, n))
 
 
+def next_generation_path(spark: SparkSession, root: str) -> str:
+    """The folder for the generation after the newest committed one."""
+    return generation_path(root, (current_generation(spark, root) or 0) + 1)
+
+
 def publish_generation(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` as the next generation and return it once committed.
 
     The rows are written to a fresh folder; readers that pick the newest
     committed generation switch to it only after the write has completed.
     """
-    spark = df.sparkSession
-    n = (current_generation(spark, root) or 0) + 1
-    return write_parquet(df, generation_path(root, n), partition_by)
+    return write_parquet(df, next_generation_path(df.sparkSession, root), partition_by)

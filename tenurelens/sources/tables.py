@@ -1,4 +1,9 @@
-"""Tracker tables as stored, and catalog tables in a working namespace."""
+"""Tracker tables as stored, and catalog tables in a working namespace.
+
+Tables written here are external ones.  New rows always go to a folder of their own, and
+only when they are complete does the catalog point to it.  So a write that fails leaves
+the old rows readable, and a plan that reads a table may replace it.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenurelens.sources.storage import current_generation, generation_path, next_generation_path
+
 TRACKER_TABLES = ("issues", "worklogs", "priorities", "dump_lines",
                   "served_cells", "cell_puts", "cell_gets")
 
@@ -27,6 +34,15 @@ class TrackerTables:
         raise AttributeError(name)
 
 
+class DatabaseTables(TrackerTables):
+    """Lazy accessors for the tracker tables of a catalog database."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TRACKER_TABLES:
+            return self.spark.table(f"`{self.root}`.`{name}`")
+        raise AttributeError(name)
+
+
 def scan_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """A source or derived table by name: from a data folder, else from the catalog."""
     if root is not None:
@@ -46,30 +62,72 @@ def _split_name(name: str) -> tuple[str | None, str]:
     return (parts[-2] if len(parts) > 1 else None), parts[-1]
 
 
+def namespace_location(spark: SparkSession, namespace: str) -> str | None:
+    """The folder of a database; None in catalogs that keep none."""
+    for row in spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect():
+        if row[0].lower() == "location" and row[1]:
+            return row[1].rstrip("/")
+    return None
+
+
 def table_path(spark: SparkSession, name: str) -> str | None:
-    """Where table `name` keeps its files: `<namespace location>/<table>`.
+    """Where table `name` keeps its generations: `<namespace location>/<table>`.
 
-    Tables of this library are external tables at these fixed paths, so a
-    new session (with a fresh catalog) replaces the same files instead of
-    failing on a folder an earlier session left behind.
+    The place is fixed, so a new session with a fresh catalog finds the rows that an
+    earlier one left.
     """
     namespace, table = _split_name(name)
-    ns = namespace or spark.catalog.currentDatabase()
-    for row in spark.sql(f"DESCRIBE NAMESPACE `{ns}`").collect():
-        if row[0].lower() == "location" and row[1]:
-            return f"{row[1].rstrip('/')}/{table}"
-    return None
+    location = namespace_location(spark, namespace or spark.catalog.currentDatabase())
+    return location and f"{location}/{table}"
+
+
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] in ("Provider", "Type")}
+
+
+def _types(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _registered(spark: SparkSession, name: str, path: str | None, fmt: str = "parquet") -> bool:
-    """True when the table is in the catalog, registering committed files at `path` if needed."""
+def _point_to(spark: SparkSession, name: str, path: str, fmt: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+    """Let table `name` read the complete files at `path`.
+
+    Where columns and format stay, only the location changes, in one step.
+    """
+    if spark.catalog.tableExists(name):
+        known = _described(spark, name)
+        if known.get("Provider", "").lower() == fmt and _types(spark.table(name).schema) == _types(schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        if known.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} has other columns, and replacing it would delete its files: drop it first")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+    return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str, location: str | None = None, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> DataFrame:
+    """Store `df` as table `name` in place of its old rows, and return it read back."""
+    spark, options = df.sparkSession, options or {}
+    root = location or table_path(spark, name)
+    if root is None:  # such catalogs replace tables in one step themselves
+        df.write.mode("overwrite").saveAsTable(name)
+        return spark.table(name)
+    path = next_generation_path(spark, root)
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    return _point_to(spark, name, path, fmt, df.schema, options)
+
+
+def _registered(spark: SparkSession, name: str, root: str | None) -> bool:
+    """True when the table is in the catalog, registering its newest complete rows under `root` if needed."""
     if spark.catalog.tableExists(name):
         return True
-    from tenurelens.sources.storage import is_committed
-    if path and is_committed(spark, path):
-        spark.catalog.createTable(name, path=path, source=fmt)
-        return True
-    return False
+    newest = root and current_generation(spark, root)
+    if newest:
+        spark.catalog.createTable(name, path=generation_path(root, newest), source="parquet")
+    return bool(newest)
 
 
 def snapshot_table(df: DataFrame, name: str, if_exists: str = "overwrite",
@@ -81,28 +139,9 @@ def snapshot_table(df: DataFrame, name: str, if_exists: str = "overwrite",
     if if_exists not in ("overwrite", "ignore"):
         raise ValueError("if_exists must be 'overwrite' or 'ignore'")
     spark = df.sparkSession
-    path = location or table_path(spark, name)
-    if if_exists == "ignore" and _registered(spark, name, path):
+    if if_exists == "ignore" and _registered(spark, name, location or table_path(spark, name)):
         return spark.table(name)
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return spark.table(name)
-
-
-def declare_table(spark: SparkSession, name: str, schema: T.StructType,
-                  location: str | None = None) -> None:
-    """Create a Parquet table with a declared schema if it does not exist."""
-    if not schema.fields:
-        raise ValueError(f"table {name} declares no columns")
-    path = location or table_path(spark, name)
-    if spark.catalog.tableExists(name):
-        return
-    if path:
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    else:
-        spark.catalog.createTable(name, source="parquet", schema=schema)
+    return replace_table(df, name, location)
 
 
 def overwrite_table(df: DataFrame, name: str, schema: T.StructType,
@@ -119,12 +158,8 @@ def overwrite_table(df: DataFrame, name: str, schema: T.StructType,
         raise ValueError(f"table {name} declares {len(schema.fields)} columns, "
                          f"input has {len(df.columns)}")
     spark = df.sparkSession
-    declare_table(spark, name, schema, location)
-    stored = spark.table(name).schema
-    if [f.name for f in stored.fields] != [f.name for f in schema.fields]:
+    if spark.catalog.tableExists(name) and _types(spark.table(name).schema) != _types(schema):
         raise ValueError(f"table {name} exists with a different declaration")
-    typed = df.select(*[F.col(src).cast(f.dataType).alias(f.name)
-                        for src, f in zip(df.columns, schema.fields)])
-    typed.write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    typed = df.select(*[F.col(f"`{src}`").cast(f.dataType).alias(f.name)
+                        for src, f in zip(df.columns, schema.fields, strict=True)])
+    return replace_table(typed, name, location)

@@ -5,7 +5,7 @@ import pytest
 from conftest import assert_same_rows, duck_for
 from tenurelens import entrypoints as ep
 from tenurelens.operators import cells, issues, leaving, model, profiles, reviews, shares, worklogs
-from tenurelens.plans import attrition_job, features
+from tenurelens.plans import attrition_job, features, history
 
 CASES = [
     ("work_calendar", worklogs.WORK_CALENDAR_SQL),
@@ -58,6 +58,7 @@ CASES = [
     ("effort_trend", reviews.EFFORT_TREND_SQL),
     ("handover_plan", leaving.HANDOVER_PLAN_SQL),
     ("tenure_survival", leaving.TENURE_SURVIVAL_SQL),
+    ("published_accuracy", reviews.PUBLISHED_ACCURACY_SQL),
 ]
 
 
@@ -70,7 +71,7 @@ ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot
              "workload_profile", "prepare_features_plan", "upsert_cells", "serve_cell_gets",
              "cells_to_profile", "serving_staleness", "lookup_family_versions",
              "person_week_activity", "name_variants", "monthly_inactivity", "label_backtest",
-             "project_inactivity", "effort_trend"]
+             "project_inactivity", "effort_trend", "published_accuracy"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
@@ -79,7 +80,7 @@ def test_matches_expected_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(ep, name)(spark, odd), duck_for(odd), sql)
 
 
-def test_month_ends():
+def test_month_ends(spark):
     import datetime as dt
-    assert reviews.month_ends(dt.date(2011, 12, 5), dt.date(2012, 2, 29)) == [
-        dt.date(2011, 12, 31), dt.date(2012, 1, 31), dt.date(2012, 2, 29)]
+    created = [spark.sql(f"SELECT TIMESTAMP_NTZ '{t}' AS created") for t in ("2011-12-05 23:00:00", "2012-02-29 00:00:00")]
+    assert history.month_ends(*created) == [dt.date(2011, 12, 31), dt.date(2012, 2, 29)]

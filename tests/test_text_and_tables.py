@@ -14,6 +14,7 @@ ODD_TEXT = [
     (3, "P-3", None, "line\nbreak", ""),
     (4, "P-4", "ÉLODIE", "ünïcødé ✓", "x" * 50000),
     (5, "P-5", "  lead", "", '"'),
+    (6, r"\N", r"\\N", r"\N\N", "\\N\n"),
 ]
 SCHEMA = "id bigint, pkey string, assignee string, summary string, description string"
 
@@ -107,3 +108,38 @@ def test_export_quotes_tabs_and_keeps_timestamps(spark, tmp_path):
     content = "".join(open(p, encoding="utf-8").read() for p in glob.glob(folder + "/part-*"))
     assert '"a\tb"' in content and r",\N," in content and ',"",' in content
     assert text.load_delimited(spark, folder, df.schema).collect() == df.collect()
+
+
+def test_large_exports_are_many_files(spark, tmp_path):
+    df = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    folder = str(tmp_path / "many")
+    text.export_delimited(df, folder, rows_per_file=100)
+    back = text.load_delimited(spark, folder, df.schema)
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(df.collect())
+    tbl.ensure_namespace(spark, "t_many", str(tmp_path / "wh"))
+    stored = text.write_delimited_table(df, "t_many.t", rows_per_file=100)
+    assert len(stored.inputFiles()) == 10 and sorted(stored.collect()) == sorted(df.collect())
+
+
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+    tbl.ensure_namespace(spark, "t_fail", str(tmp_path / "wh"))
+    good = spark.createDataFrame([(1,), (2,)], "id bigint")
+    broken = spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('lost'), id) AS id")
+    decl = T.StructType([T.StructField("id", T.LongType())])
+    writes = {"s": tbl.snapshot_table, "c": text.write_delimited_table, "o": lambda df, name: tbl.overwrite_table(df, name, decl)}
+    for name, write in writes.items():
+        write(good, f"t_fail.{name}")
+        with pytest.raises(Exception, match="lost"):
+            write(broken.selectExpr("cast(id as bigint) id"), f"t_fail.{name}")
+        assert sorted(r.id for r in spark.table(f"t_fail.{name}").collect()) == [1, 2]
+
+
+def test_a_table_may_be_replaced_by_a_plan_that_reads_it(spark, tmp_path):
+    tbl.ensure_namespace(spark, "t_self", str(tmp_path / "wh"))
+    tbl.snapshot_table(spark.createDataFrame([(1,)], "id bigint"), "t_self.s")
+    tbl.snapshot_table(spark.table("t_self.s").selectExpr("id + 1 AS id"), "t_self.s")
+    assert [tuple(r) for r in spark.table("t_self.s").collect()] == [(2,)]
+    other = tbl.snapshot_table(spark.table("t_self.s").selectExpr("id", "'x' AS note"), "t_self.s")
+    assert [tuple(r) for r in other.collect()] == [(2, "x")]
