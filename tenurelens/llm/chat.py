@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenurelens.llm.arrays import cut, once, running, text_parts
+
 START, END, BETWEEN = "<|im_start|>", "<|im_end|>", "<|im_sep|>"
 LEARNED_ROLE = "assistant"
 
-_BLOCK = "struct<role:string,texts:array<string>>"
-
 
 def escape(text: Column) -> Column:
     return F.when(F.contains(text, F.lit("<")), F.regexp_replace(text, r"<(\\*+)\|", r"<$1\\|")).otherwise(text)
@@ -48,14 +48,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.col("turn").isNotNull().alias("numbered"), F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
 
-    def merge(blocks: Column, t: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        longer = F.concat(F.slice(blocks, F.lit(1), F.size(blocks) - 1), F.array(F.struct(
-            last["role"].alias("role"), F.array_append(last["texts"], t["text"]).alias("texts"))))
-        fresh = F.array_append(blocks, F.struct(t["role"].alias("role"), F.array(t["text"]).alias("texts")))
-        return F.when((F.size(blocks) > 0) & (last["role"] == t["role"]), longer).otherwise(fresh)
-    merged = collected.select("conv_id", F.aggregate(
-        "turns", F.array().cast(f"array<{_BLOCK}>"), merge).alias("blocks"))
+    def merge(turns: Column) -> Column:
+        """Neighbouring turns of one role as one block: find where the role changes, then slice there."""
+        firsts = F.filter(F.transform(turns, lambda t, i: F.when((i == 0) | (t["role"] != F.get(turns, i - 1)["role"]), i)), lambda i: i.isNotNull())
+        return once(firsts, lambda at: F.transform(at, lambda first, n: F.struct(
+            F.get(turns, first)["role"].alias("role"), F.transform(F.slice(
+                turns, first + 1, F.coalesce(F.get(at, n + 1), F.size(turns)) - first), lambda t: t["text"]).alias("texts"))))
+    merged = collected.select("conv_id", merge(F.col("turns")).alias("blocks"))
     # Every text with the marks before it; a block's first text follows the role.
     parts = F.flatten(F.transform("blocks", lambda b, n: F.transform(b["texts"], lambda text, i: F.struct(
         F.when(i > 0, F.lit(BETWEEN)).otherwise(F.concat(
@@ -63,14 +62,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         escape(text).alias("text"), (b["role"] == LEARNED_ROLE).alias("learned")))))
     laid = merged.select("conv_id", parts.alias("parts"))
 
-    def place(acc: Column, p: Column) -> Column:
-        start = acc["at"] + F.length(p["mark"])
-        size = F.length(p["text"])
-        span = F.struct((start + 1).alias("start"), size.alias("length"))
-        return F.struct((start + size).alias("at"), F.when(p["learned"], F.array_append(acc["spans"], span))
-                        .otherwise(acc["spans"]).alias("spans"))
-    spans = F.aggregate("parts", F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,length:int>>").alias("spans")), place, lambda acc: acc["spans"])
+    sizes = F.transform("parts", lambda p: F.length(p["mark"]) + F.length(p["text"]))
+    spans = once(running(sizes, lambda a, b: a + b), lambda ends: F.transform(F.filter(F.transform("parts", lambda p, i: F.struct(
+        p["learned"].alias("learned"), (F.get(ends, i) - F.length(p["text"]) + 1).alias("start"), F.length(p["text"]).alias("length"))),
+        lambda s: s["learned"]), lambda s: F.struct(s["start"], s["length"])))
     text = F.concat(F.concat_ws("", F.transform("parts", lambda p: F.concat(p["mark"], p["text"]))), F.lit(END + "\n"))
     return laid.select("conv_id", text.alias("formatted"), spans.alias("loss_spans"))
 
@@ -90,8 +85,8 @@ def read_turns(formatted: Column) -> Column:
 def transcript_digest(transcripts: DataFrame) -> DataFrame:
     """Sizes and digests of the turns and of the learned text, both read back from the transcripts."""
     read = transcripts.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
-                              F.concat_ws("", F.transform("loss_spans", lambda s: unescape(
-                                  F.substr("formatted", s["start"], s["length"])))).alias("learned"))
+                              once(text_parts(F.col("formatted")), lambda parts: F.concat_ws("", F.transform("loss_spans", lambda s: unescape(
+                                  cut(parts, s["start"] - 1, s["start"] - 1 + s["length"]))))).alias("learned"))
     lines = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),

@@ -27,6 +27,7 @@ OWN_LETTERS = (1 << BITS) - 2
 SLICE_CHARS = 1_000_000
 # Texts read per language to fit the models; every fifth calibrates them.
 SAMPLE_PER_LANGUAGE = 1_500
+SAMPLE_CHARS = 10_000_000
 # Share of a language's calibration texts that its entropy bound lets through.
 ACCEPTED_SHARE = 0.995
 UNDETERMINED = "und"
@@ -149,18 +150,18 @@ def _kneser_ney(counts: dict[int, np.ndarray], languages: int, letters: int) ->
     return [keys[o] for o in range(1, ORDER + 1)], logs, contexts, backoffs, (backoffs[0][0] + np.log(uniform)).tolist()
 
 
-def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
+def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels | None:
     """Fit one model per value of `labels` (doc_id, label) on a bounded sample of texts.
 
-    Raises ValueError without a single labelled text.
+    Without a single labelled text there is nothing to learn, and no model.
     """
     names = sorted(r[0] for r in labels.where("label is not null").select("label").distinct().collect())
     texts, names_of = [], []
-    for r in sampled_texts(documents, labels, names, SAMPLE_PER_LANGUAGE).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
+    for r in sampled_texts(documents, labels, names, SAMPLE_PER_LANGUAGE, SAMPLE_CHARS).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         texts.append(r["text"])
         names_of.append(r["label"])
     if not texts:
-        raise ValueError("language models need labelled texts")
+        return None
     languages = tuple(sorted(set(names_of)))
     own = np.array([languages.index(n) for n in names_of])
     letters = Counter()
@@ -192,16 +193,20 @@ def fit_languages(documents: DataFrame, labels: DataFrame) -> LanguageModels:
 
 def _confidence(entropy: np.ndarray, letters: np.ndarray, sharpness: float) -> np.ndarray:
     """Probability of each language: its likelihood, softened by `sharpness`, among all."""
-    weight = -entropy * np.minimum(letters, 1000)[:, None] * sharpness
+    weight = -entropy * letters[:, None] * sharpness
     weight = np.exp(weight - weight.max(axis=1, keepdims=True))
     return weight / weight.sum(axis=1, keepdims=True)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModels) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModels | None) -> DataFrame:
     """doc_id, lang_pred, score (0 to 1), cross_entropy and accepted for every row.
 
-    A null text or one without letters is `und` with score 0 and is not accepted.
+    A null text or one without letters is `und` with score 0 and is not accepted; without
+    a model all texts are.
     """
+    if model is None:
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted"))
     schema = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("cross_entropy", pa.float64()),
                         ("accepted", pa.bool_())])
 

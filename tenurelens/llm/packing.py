@@ -13,6 +13,7 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -45,19 +46,26 @@ class Limits:
 
 @dataclass
 class WordTokenizer:
-    """Byte-level BPE of texts, word by word, with the ids of words remembered.
+    """The ids of texts, word by word where that gives the same ones, with those of words remembered.
 
-    The vocabulary's split pattern always starts a new piece at a space or line break
-    between other characters, and between a letter or digit and punctuation, so these
-    parts can be encoded apart.  Texts with longer white space are encoded whole.
+    Byte-level vocabularies start a new piece at a space or line break between other
+    characters, and between a letter or digit and punctuation, so these parts can be
+    encoded apart.  Texts with longer white space or with one of the vocabulary's added
+    tokens are encoded whole, and so are all texts if a file has other rules.
     """
 
     path: str
+    plain: bool = False
     known: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.model = Tokenizer.from_file(self.path)
-        self.model.encode_special_tokens = True
+        self.model.encode_special_tokens = self.plain
+        rules = json.loads(self.model.to_str())
+        split = rules["pre_tokenizer"] or {}
+        self.by_word = not rules["normalizer"] and not rules["post_processor"] and not rules["truncation"] \
+            and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        self.added = [t["content"] for t in rules["added_tokens"]]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -74,7 +82,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
-        if text.endswith((" ", "\n")) or _LONG_SPACE.search(text):
+        if not self.by_word or text.endswith((" ", "\n")) or _LONG_SPACE.search(text) or any(t in text for t in self.added):
             return self._encode([text])[0]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
@@ -86,14 +94,14 @@ class WordTokenizer:
             return b"".join(map(self.known.__getitem__, words))
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
+_TOKENIZERS: dict[tuple[str, bool], WordTokenizer] = {}
 
 
-def _tokenizer(path: str) -> WordTokenizer:
-    if path not in _TOKENIZERS:
+def _tokenizer(path: str, plain: bool) -> WordTokenizer:
+    if (path, plain) not in _TOKENIZERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        _TOKENIZERS[path] = WordTokenizer(path)
-    return _TOKENIZERS[path]
+        _TOKENIZERS[path, plain] = WordTokenizer(path, plain)
+    return _TOKENIZERS[path, plain]
 
 
 @dataclass
@@ -189,21 +197,24 @@ class Packer:
             pieces = rest
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = Limits(), with_ids: bool = True) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = Limits(), with_ids: bool = True,
+                   plain: bool = False) -> DataFrame:
     """Tokenise documents, close each with id 0 and pack them into sequences.
 
     Each id lies in exactly one piece.  One row per piece: doc_id, start (ids of its
     document before it), length, ids_crc32, doc_tokens, sequence_id, offset in the
     sequence and, on request, the ids.  `tokenizer_path` is a tokenizer file that all
     executors can read.  A null or empty text is its closing id alone; all tokens of
-    a document bear loss, or the last `n_loss_tokens` where such a column exists.
+    a document bear loss, or the last `n_loss_tokens` where such a column exists.  A
+    control string in a text, such as `<|endoftext|>`, has the id that the vocabulary gives
+    it; with `plain` it is encoded like other text.
     """
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     loss = F.col("n_loss_tokens") if "n_loss_tokens" in documents.columns else F.lit(None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = _tokenizer(tokenizer_path), Packer(limits)
+        tokenizer, packer = _tokenizer(tokenizer_path, plain), Packer(limits)
         number = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         tokens: list[bytes] = []

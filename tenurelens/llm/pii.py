@@ -1,9 +1,10 @@
 """Personal data in texts: patterns propose spans, checksums confirm, context scores them.
 
 Everything is a Spark SQL expression.  Positions come from cutting the text at
-the matches: the lengths of the pieces and of the matches add up to each start.
+the matches: the lengths of the pieces and of the matches add up to each start, and a
+match's context is the end of the piece before it and the start of the one after.
 Patterns only start where a run of their characters starts and never give
-characters back, so their time grows with the text's length and not its square.
+characters back, so time grows with the text's length and its matches, not their square.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenurelens.llm.arrays import cut, once, running, text_parts
 from tenurelens.llm.spans import count_kind, spans_text
 
 
@@ -37,7 +39,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          0.7, "phone|tel|call|fax|mobile"),
     # Only the country and the check digits: the country tells how much of what follows belongs to the number.
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", "",
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]){11,30}[A-Za-z0-9]?))", "",
          0.9, "iban|account|bank|transfer"),
 )
 # Kinds whose confirmed spans always count; the others need MIN_SCORE.
@@ -55,7 +57,8 @@ IBAN_LENGTHS = {
     32: "LC", 33: "RU",
 }
 
-_SPAN = "struct<start:int,end:int,value:string>"
+
+_SPAN = "struct<start:int,end:int,value:string,around:string>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -91,47 +94,35 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 
 def _positions(found: Column, pieces: Column) -> Column:
-    """Start and end of every match, from the pieces of text before each one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-
-    def add(acc: Column, value: Column, before: Column) -> Column:
-        begin = acc["at"] + F.length(F.get(before, acc["i"]))
-        end = begin + F.length(value)
-        return F.struct(end.alias("at"), (acc["i"] + 1).alias("i"), F.array_append(
-            acc["spans"], F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))).alias("spans"))
-    # As an array's only element the pieces are cut once, not for every match.
-    return F.get(F.transform(F.array(pieces), lambda before: F.aggregate(
-        found, start, lambda acc, value: add(acc, value, before), lambda acc: acc["spans"])), F.lit(0))
+    """Start, end and context of every match, from the pieces of text before and after each one."""
+    def placed(before: Column) -> Column:
+        sizes = F.zip_with(F.slice(before, F.lit(1), F.size(found)), found, lambda piece, value: F.length(piece) + F.length(value))
+        return once(running(sizes, lambda a, b: a + b), lambda ends: F.transform(found, lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"), F.concat(
+                F.right(F.get(before, i), F.lit(CONTEXT_CHARS)), value, F.left(F.get(before, i + 1), F.lit(CONTEXT_CHARS))).alias("around"))))
+    return once(pieces, placed)
 
 
-def _account_numbers(heads: Column, text: Column) -> Column:
-    """Extend each country code with check digits to the whole number.
+def _account_numbers(heads: Column, following: Column) -> Column:
+    """Extend each country code with check digits to the whole number, from the characters after it.
 
     A country without a known length takes all capitals and digits that follow.
     """
     lengths = F.create_map(*[F.lit(x) for n, names in IBAN_LENGTHS.items() for c in names.split() for x in (c, n)])
 
-    def whole(s: Column) -> Column:
-        rest = F.substr(text, s["start"] + 1, F.lit(70))
+    def whole(s: Column, rest: Column) -> Column:
         size = F.try_element_at(lengths, F.left(s["value"], F.lit(2)))
         known = F.concat(F.lit(r"^(?:\x20?[A-Z0-9]){"), size.cast("string"), F.lit("}"))
-        value = F.regexp_substr(rest, F.coalesce(known, F.lit(r"^[A-Z0-9]{4}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")))
-        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
-    return F.transform(heads, whole)
-
-
-def _apart(spans: Column) -> Column:
-    """Leave out spans that begin inside an earlier one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("kept"))
-    return F.aggregate(spans, start, lambda acc, s: F.when(s["start"] >= acc["at"], F.struct(
-        s["end"].alias("at"), F.array_append(acc["kept"], s).alias("kept"))).otherwise(acc), lambda acc: acc["kept"])
+        value = F.regexp_substr(F.concat(s["value"], rest), F.coalesce(known, F.lit(r"^[A-Z0-9]{4}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")))
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"), s["around"].alias("around"))
+    return F.filter(F.zip_with(heads, following, whole), lambda s: s["value"].isNotNull())
 
 
 def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add `pii`, an array of (kind, start, end, value, score), to every row.
 
-    Offsets count characters from 0, end exclusive.  Matches of one kind do not
-    overlap; spans of different kinds may.  A null or empty text has no spans.
+    Offsets count characters from 0, end exclusive.  Spans may overlap, those of the
+    checksum-confirmed kinds only with spans of another kind.  A null or empty text has no spans.
     Existing columns, whatever their names, are kept; one called `pii` is replaced.
     """
     own = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -143,19 +134,17 @@ def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def placed(k: Kind) -> Column:
         spans = _positions(F.col(k.name), F.split(own, k.pattern, -1))
-        return _account_numbers(spans, own) if k.name == "iban" else spans
+        return _account_numbers(spans, F.regexp_extract_all(own, F.lit(k.pattern), F.lit(1))) if k.name == "iban" else spans
     located = rows.select("row", *[F.when(F.size(k.name) > 0, placed(k)).otherwise(
         F.array().cast(f"array<{_SPAN}>")).alias(k.name) for k in KINDS])
 
     def scored(k: Kind) -> Column:
         def one(s: Column) -> Column:
-            around = F.lower(F.substr(own, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                      s["end"] - s["start"] + 2 * CONTEXT_CHARS))
-            score = F.lit(k.score) + F.when(around.rlike(k.context), CONTEXT_BONUS).otherwise(0.0)
+            score = F.lit(k.score) + F.when(F.lower(s["around"]).rlike(k.context), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(F.lit(k.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                             s["value"].alias("value"), score.alias("score"))
         confirmed = F.filter(F.col(k.name), lambda s: _confirmed(k.name, s["value"]))
-        spans = F.transform(_apart(confirmed) if k.name == "iban" else confirmed, one)
+        spans = F.transform(confirmed, one)
         return spans if k.name in ALWAYS else F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
     return located.select("row", F.concat(*[scored(k) for k in KINDS]).alias("pii")).select("row.*", "pii")
 
@@ -168,15 +157,16 @@ def redact_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     found = find_pii(documents, text)
     own = F.col(f"`{text}`")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        kept = F.concat(acc["out"], F.substr(own, acc["at"] + 1, s["start"] - acc["at"]),
-                        F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, kept).otherwise(acc["out"]).alias("out"))
     ordered = F.array_sort(F.transform("pii", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    clean = F.aggregate(ordered, start, cut, lambda acc: F.concat(acc["out"], F.substr(own, acc["at"] + 1)))
+
+    def joined(parts: Column, spans: Column, ends: Column) -> Column:
+        def replaced(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(s["start"] >= done, F.concat(cut(parts, done, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+        rest = cut(parts, F.element_at(ends, -1), F.length(own))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), rest)
+    clean = once(text_parts(own), lambda p: once(ordered, lambda spans: once(
+        running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: joined(p, spans, ends))))
     return found.withColumn(text, F.when(F.size("pii") > 0, clean).otherwise(own)).drop("pii")
 
 

@@ -22,6 +22,7 @@ from tenurelens.llm.sampling import sampled_texts
 
 # Labelled texts read per class to fit a model; four fifths of the smaller class build each dictionary, the rest calibrate.
 SAMPLE_PER_CLASS = 3_000
+SAMPLE_CHARS = 30_000_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 # Added to lengths so that very short texts have moderate ratios.
@@ -72,7 +73,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     the share of label 1 (a half without labels).
     """
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sampled_texts(documents, labels, [0, 1], SAMPLE_PER_CLASS).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
+    for row in sampled_texts(documents, labels, [0, 1], SAMPLE_PER_CLASS, SAMPLE_CHARS).orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         texts[row["label"]].append(row["text"].encode())
     if min(map(len, texts.values())) < 3:
         total = len(texts[0]) + len(texts[1])

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled texts are read in full; longer ones are left out of samples so their size is bounded.
-SAMPLE_MAX_CHARS = 50_000
-
+from tenurelens.llm.working import stored
 
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def sampled_texts(documents: DataFrame, labels: DataFrame, classes: list, per_class: int) -> DataFrame:
-    """Up to `per_class` texts of each class, chosen by a hash of the document id.
+def sampled_texts(documents: DataFrame, labels: DataFrame, classes: list, per_class: int, chars_per_class: int) -> DataFrame:
+    """Texts of each class, chosen by a hash of the document id: doc_id, label and text.
 
-    `labels` has doc_id and label.  Only ids are ranked and at most
-    len(classes) * per_class of them are sent to the text scan.
+    `labels` has doc_id and label.  A class gets up to `per_class` texts, and no further
+    one once they hold `chars_per_class` characters.  Texts are taken whole, and every
+    class with a text that isn't empty has at least one.
     """
-    chosen = None
+    sizes = documents.select("doc_id", F.length("text").cast("long").alias("size")).where("size > 0")
+    labelled = stored(labels.where(F.col("label").isin(classes)).select("doc_id", "label").join(sizes, "doc_id"))
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    chosen = labelled.limit(0)
     for value in classes:
-        part = labels.where((F.col("label") == value) & F.col("doc_id").isNotNull()) \
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    texts = documents.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_MAX_CHARS))
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+        chosen = chosen.unionByName(labelled.where(F.col("label") == value).orderBy(*order).limit(per_class))
+    before = F.sum("size").over(Window.partitionBy("label").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    kept = chosen.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < chars_per_class).select("doc_id", "label").distinct()
+    # At most len(classes) * per_class ids are sent to the text scan.
+    return documents.select("doc_id", "text").where("length(text) > 0").join(F.broadcast(kept), "doc_id").select("doc_id", "label", "text")

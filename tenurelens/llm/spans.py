@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def spans_text(spans: Column, kinds: Sequence[str]) -> Column:
     """Join an array of (kind, start, end) structs; equal starts follow the order of `kinds`."""
     rank = F.array(*[F.lit(k) for k in kinds])
-    ordered = F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.struct(
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"),
-        s["end"].alias("end"), s["kind"].alias("kind")))))
-    return F.concat_ws(",", F.transform(ordered, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+        s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.concat_ws(",", F.array_distinct(F.transform(ordered, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))))
 
 
 def count_kind(spans: Column, kind: str) -> Column:

@@ -35,6 +35,14 @@ def test_turns_come_back_from_transcripts(spark, odd):
     assert text.count("<|im_start|>") == text.count("<|im_end|>") == 2
 
 
+def test_conversations_of_many_turns(spark):
+    rows = [(1, i, "user" if i % 5 < 2 else "assistant", f"turn {i} <|") for i in range(20_000)]  # made up
+    got = transcript_digest(format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).first()
+    learned = "".join(r[3] for r in rows if r[2] == "assistant")
+    assert (got.n_turns, got.loss_sha256) == (20_000, hashlib.sha256(learned.encode()).hexdigest())
+    assert got.turns_sha256 == hashlib.sha256("".join(f"{r[2]}\n{r[3]}\n" for r in rows).encode()).hexdigest()
+
+
 def test_hosts(spark):
     urls = ["https://User@WWW.Example.com:80/a@b", "http://a.b.?q", "ftp://x", "no url", "", None, "http:///p", "https://a.b\\@evil/"]
     got = spark.createDataFrame([(u,) for u in urls], "url string").select(host_of(F.col("url"))).collect()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tenurelens.llm.language import fit_languages, identify_languages
 from tenurelens.llm.quality import fit_quality, score_quality
 from tenurelens.llm.queries import document_languages, document_quality
+from tenurelens.llm.sampling import sampled_texts
 
 from .texts import document_frame, odd_documents
 
@@ -48,3 +49,28 @@ def test_languages_with_rare_letters_are_told_apart(spark):
     model = fit_languages(documents, spark.createDataFrame([(r[0], r[2]) for r in rows[:120]], "doc_id long, label string"))
     found = {r.doc_id: r.lang_pred for r in identify_languages(documents, model).collect()}
     assert found == {r[0]: r[2] for r in rows}
+
+
+def test_long_texts_alone_are_enough_to_learn_from(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join("".join(rng.choice(k) for _ in range(6)) for _ in range(12_000)), k) for i, k in enumerate(["abcde", "vwxyz"] * 4)]
+    documents = document_frame(spark, [r[:2] for r in rows])
+    model = fit_languages(documents, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, label string"))
+    assert {r.doc_id: r.lang_pred for r in identify_languages(documents, model).collect()} == {r[0]: r[2] for r in rows}
+    quality = fit_quality(documents, spark.createDataFrame([(r[0], r[0] % 2) for r in rows], "doc_id long, label int"))
+    assert quality.weights[1] != 0  # learned from both kinds of text, not only from their shares
+
+
+def test_samples_are_bounded_by_size_and_keep_every_class(spark):
+    documents = document_frame(spark, [(i, "x" * (1000 if i % 2 else 5)) for i in range(40)] + [(90, ""), (91, None)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(90, 2), (91, 2)], "doc_id long, label int")
+    texts = [r.label for r in sampled_texts(documents, labels, [0, 1, 2], 10, 500).collect()]
+    assert (texts.count(0), texts.count(1), texts.count(2)) == (10, 1, 0)
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    documents = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_languages(spark, str(tmp_path)).collect() == []
+    rows = identify_languages(document_frame(spark), fit_languages(document_frame(spark), spark.createDataFrame([], "doc_id long, label string"))).collect()
+    assert len(rows) == len(odd_documents()) and {r.lang_pred for r in rows} == {"und"}

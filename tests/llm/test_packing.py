@@ -1,8 +1,10 @@
+import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenurelens.llm.packing import Limits, pack_documents
@@ -18,7 +20,6 @@ def test_every_id_is_packed_once(spark, limits):
     rows = [r for r in dict(odd_documents()).items() if r[0]] + SPACES + [(100 + i, "tiny") for i in range(300)]
     got = pack_documents(document_frame(spark, rows).repartition(3), tokenizer_path(), limits).collect()
     model = Tokenizer.from_file(tokenizer_path())
-    model.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for p in got:
         assert len(p.ids) == p.length > 0
@@ -51,3 +52,14 @@ def test_prompts_do_not_count_as_loss(spark):
 
 def test_no_documents(spark):
     assert pack_documents(document_frame(spark, []), tokenizer_path()).count() == 0
+
+
+@pytest.mark.parametrize("name,plain", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_other_vocabularies_and_plain_control_strings(spark, name, plain):
+    path = os.path.join(os.path.dirname(tokenizer_path()), name)
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = plain
+    rows = [(1, "It's  Fine, 123 times <|endoftext|> (really)"), *SPACES[1:]]
+    got = {r.doc_id: r.ids for r in pack_documents(document_frame(spark, rows).coalesce(1), path, Limits(tokens=4096), plain=plain)
+           .orderBy("start").groupBy("doc_id").agg(F.flatten(F.collect_list("ids")).alias("ids")).collect()}
+    assert got == {i: [*model.encode(t, add_special_tokens=False).ids, 0] for i, t in rows}
