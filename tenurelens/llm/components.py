@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurelens.llm.working import stored
+from tenurelens.llm.working import discard, stored
 
 
 def _to_smallest(links: DataFrame, smaller_only: bool) -> DataFrame:
@@ -45,7 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     seen = fingerprint(current)
     while seen[0]:
-        current = stored(_to_smallest(_to_smallest(current, False), True))
+        earlier, current = current, stored(_to_smallest(_to_smallest(current, False), True))
+        discard(earlier)
         now = fingerprint(current)
         if now == seen:
             break

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from tenurelens.functions.joins import checked_broadcast
 from tenurelens.llm.components import connected_components
 from tenurelens.llm.words import hashed_words, mix, sequence_hashes, word_bytes
-from tenurelens.llm.working import stored
+from tenurelens.llm.working import settled, stored
 
 # Sets and shingles in one block of a cluster, on average; a task holds two blocks at most.
 BLOCK_SETS = 512
@@ -53,6 +54,10 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    def __post_init__(self) -> None:
+        if self.words < 1 or not 67 <= self.percent <= 100:
+            raise ValueError("texts are compared by one word or more, at 67 to 100 percent")
+
     def most_differences(self, total: int) -> int:
         """How many shingles two linked sets may differ by, given their sizes' sum."""
         return total * (100 - self.percent) // (100 + self.percent)
@@ -149,9 +154,9 @@ def _fingerprint_rows(similarity: Similarity):
 def _candidate_sets(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [t.tobytes() for t in _document_sets(batch.column("text"), length)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())],
-                                             names=["doc_id", "tokens"])
+            sets = list(_document_sets(batch.column("text"), length))
+            yield pa.RecordBatch.from_arrays([pa.array([_set_key(t) for t in sets], pa.int64()),
+                                              pa.array([t.tobytes() for t in sets], pa.binary())], names=["set_key", "tokens"])
     return run
 
 
@@ -332,10 +337,13 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     equal sets are linked.  Only columns doc_id and text are read.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links).  Repeated rows are documents with equal sets.  Rows
-    without a doc_id belong to a component only if a row with one has an equal set.
+    doc_id reachable over links).  Repeated rows are documents with equal sets, and texts
+    that share an id are compared like any others.  Rows without a doc_id belong to a component only if a row with one has an equal set.
     """
-    texts = documents.select("doc_id", "text")
+    return settled(partial(_components, documents.select("doc_id", "text"), similarity))
+
+
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stored(texts.mapInArrow(_set_keys(similarity.words), "doc_id long, n_shingles long, set_key long"))
     owners = sets.where("set_key is not null").groupBy("set_key") \
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
@@ -348,8 +356,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     wanted = stored(owners.join(likely.select("set_key").distinct(), "set_key").where("doc_id is not null"))
     sizes = wanted.select("set_key", "n_shingles")
     tokens = stored(texts.join(checked_broadcast(wanted.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
-                    .mapInArrow(_candidate_sets(similarity.words), "doc_id long, tokens binary")
-                    .join(wanted.select("doc_id", "set_key"), "doc_id").select("set_key", "tokens").dropDuplicates(["set_key"]))
+                    .mapInArrow(_candidate_sets(similarity.words), "set_key long, tokens binary")
+                    .join(wanted.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]))
     groups = stored(connected_components(_links(tokens, _hub_tasks(likely, sizes), similarity)))
     rest = stored(_unjoined(likely, groups, tokens, similarity).join(sizes, "set_key"))
     links = _links(tokens, _block_tasks(rest), similarity)

@@ -155,8 +155,8 @@ def redact_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first.  A null
     text stays null, and a text without findings is unchanged.
     """
-    found = find_pii(documents, text)
-    own = F.col(f"`{text}`")
+    found = find_pii(documents.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text")))
+    own = F.col("text")
     ordered = F.array_sort(F.transform("pii", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def joined(parts: Column, spans: Column, ends: Column) -> Column:
@@ -167,7 +167,8 @@ def redact_pii(documents: DataFrame, text: str = "text") -> DataFrame:
         return F.concat(F.array_join(F.transform(spans, replaced), ""), rest)
     clean = once(text_parts(own), lambda p: once(ordered, lambda spans: once(
         running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: joined(p, spans, ends))))
-    return found.withColumn(text, F.when(F.size("pii") > 0, clean).otherwise(own)).drop("pii")
+    return found.select(*[(F.when(F.size("pii") > 0, clean).otherwise(own) if c == text else F.col(f"row.`{c}`")).alias(c)
+                          for c in documents.columns])
 
 
 def pii_digest(documents: DataFrame) -> DataFrame:

@@ -60,6 +60,19 @@ def test_large_clusters_are_compared_across_blocks(spark, monkeypatch):
     assert sorted(map(tuple, got), key=repr) == expected_components(rows, 3, 90)
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rows = []
+    for i in range(40):
+        for family in (7, 8):
+            words = prose(family, 100).split(" ")
+            words[i * 2] = f"new{i}"
+            rows.append((i, " ".join(words)))
+    got = near_duplicates(document_frame(spark, rows), Similarity(5, 80)).collect()
+    assert sorted(map(tuple, got), key=repr) == expected_components(rows, 5, 80)
+    with pytest.raises(ValueError):
+        Similarity(5, 60)
+
+
 def test_no_documents(spark):
     assert near_duplicates(document_frame(spark, [])).count() == 0
 
