@@ -43,8 +43,13 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
 # Sets in one column group of the token-group matrix.
 GROUP_SETS = 16
+# Fingerprints that one in COMMON_SHARE sets holds are looked for in one of SAMPLE_EVERY texts.
+SAMPLE_EVERY = 64
+COMMON_SHARE = 1000
 # Candidate ids are broadcast to the text scan up to this many rows (16 bytes each).
 BROADCAST_IDS = 2_000_000
+# Tasks over which the sets of one common fingerprint are spread.
+SPREAD = 4096
 
 
 @dataclass(frozen=True)
@@ -237,8 +242,44 @@ def _parts() -> Column:
                       F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
 
 
-def _dealt(parts: str) -> Column:
-    return F.pmod(F.xxhash64("set_key"), parts).cast("int")
+def _dealt(parts: str | int) -> Column:
+    return F.pmod(F.xxhash64("set_key"), F.lit(parts) if isinstance(parts, int) else parts).cast("int")
+
+
+def _spanning(rows: DataFrame, value: str, owner: str) -> DataFrame:
+    """Rows whose `value` several owners hold, with the smallest of them as `first`.
+
+    Values are summed up before they are joined back, so a very common one can be split.
+    """
+    held = rows.groupBy(value).agg(F.min(owner).alias("first"), F.max(owner).alias("last")).where("first < last")
+    return rows.join(held.drop("last"), value)
+
+
+def _common_prints(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Fingerprints that different sets of a sample share and that very many texts are likely to have.
+
+    Each is certain to be shared.  Only those that one in COMMON_SHARE sampled texts has are
+    kept, so there are at most COMMON_SHARE times as many as an average text has fingerprints.
+    """
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
+    least = max(2, some.select("doc_id").count() // COMMON_SHARE)
+    return stored(some.mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long").groupBy("print")
+                  .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"), F.count("*").alias("n"))
+                  .where((F.col("first") < F.col("last")) & (F.col("n") >= least)).select("print", F.lit(True).alias("common")))
+
+
+def _likely_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(set_key, needed, print) of sets that share enough fingerprints with others to be similar to one.
+
+    A fingerprint known to be shared needs no look at its other sets, so those are spread over many tasks.
+    """
+    common = checked_broadcast(_common_prints(texts, similarity), BROADCAST_IDS)
+    same = Window.partitionBy("print", "part")
+    return texts.mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long").join(common, "print", "left") \
+        .withColumn("part", F.when(F.col("common"), _dealt(SPREAD))).drop("common") \
+        .withColumn("shared", F.col("part").isNotNull() | (F.min("set_key").over(same) < F.max("set_key").over(same))) \
+        .where("shared").groupBy("set_key", "needed").agg(F.collect_set("print").alias("prints")) \
+        .where(F.size("prints") >= F.col("needed")).select("set_key", "needed", F.explode("prints").alias("print"))
 
 
 def _hub_tasks(likely: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -248,9 +289,10 @@ def _hub_tasks(likely: DataFrame, sizes: DataFrame) -> DataFrame:
     those of the text that others were copied from are.  A hub with many followers is
     repeated for each block of them.
     """
-    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
-    hubs = likely.withColumn("holders", F.count("*").over(same)).withColumn("weight", F.sum("holders").over(own)) \
-        .withColumn("hub", F.max(F.struct("weight", "set_key")).over(same)["set_key"]).where("hub <> set_key") \
+    holders = likely.groupBy("print").agg(F.count("*").alias("holders"))
+    weights = likely.join(holders, "print").groupBy("set_key").agg(F.sum("holders").alias("weight"))
+    widest = likely.join(weights, "set_key").groupBy("print").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
+    hubs = likely.join(widest, "print").where("hub <> set_key") \
         .groupBy("set_key", "hub").agg(F.count("*").alias("n"), F.min("needed").alias("needed")).where("n >= needed")
     followers = stored(hubs.select("set_key", "hub").join(sizes, "set_key"))
     parts = followers.groupBy("hub").agg(_parts().alias("parts"))
@@ -262,10 +304,8 @@ def _hub_tasks(likely: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _open(ranges: DataFrame) -> DataFrame:
     """Fingerprints held by several groups, of sets that have enough of those to link with another group."""
-    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
-    return ranges.withColumn("first", F.min("group").over(same)).withColumn("last", F.max("group").over(same)) \
-        .where("first < last").withColumn("n", F.count("*").over(own)).where("n >= needed") \
-        .select("set_key", "group", "needed", "print", "first")
+    return _spanning(ranges, "print", "group").withColumn("n", F.count("*").over(Window.partitionBy("set_key"))) \
+        .where("n >= needed").select("set_key", "group", "needed", "print", "first")
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,10 +313,11 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         sets = [np.frombuffer(raw.as_buffer(), np.uint64) for raw in batch.column("tokens")]
         if sets:
-            owner = pa.array(np.repeat(np.arange(len(sets)), [len(t) for t in sets]))
+            sizes = [len(t) for t in sets]
+            owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
             yield pa.RecordBatch.from_arrays([
-                batch.column("set_key").take(owner), batch.column("group").take(owner),
-                pa.array(np.concatenate(sets).astype(np.uint32).view(np.int32))], names=["set_key", "group", "shingle"])
+                batch.column("set_key").take(owner), batch.column("group").take(owner), pa.array(sizes, pa.int32()).take(owner),
+                pa.array(np.concatenate(sets).astype(np.uint32).view(np.int32))], names=["set_key", "group", "size", "shingle"])
 
 
 def _unjoined(likely: DataFrame, groups: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
@@ -288,12 +329,10 @@ def _unjoined(likely: DataFrame, groups: DataFrame, tokens: DataFrame, similarit
     """
     ranges = stored(_open(likely.join(groups.withColumnsRenamed({"node": "set_key", "component": "group"}), "set_key", "left")
                           .withColumn("group", F.coalesce("group", "set_key"))))
-    same = Window.partitionBy("shingle")
-    covered = tokens.join(ranges.select("set_key", "group").distinct(), "set_key").select("set_key", "group", "tokens") \
-        .mapInArrow(_shingle_rows, "set_key long, group long, shingle int") \
-        .withColumn("first", F.min("group").over(same)).withColumn("last", F.max("group").over(same)) \
-        .groupBy("set_key").agg(F.count("*").alias("n"), F.count_if(F.col("first") < F.col("last")).alias("elsewhere")) \
-        .where(100 * F.col("elsewhere") >= similarity.percent * F.col("n")).select("set_key")
+    shingles = tokens.join(ranges.select("set_key", "group").distinct(), "set_key").select("set_key", "group", "tokens") \
+        .mapInArrow(_shingle_rows, "set_key long, group long, size int, shingle int")
+    covered = _spanning(shingles, "shingle", "group").groupBy("set_key", "size").agg(F.count("*").alias("elsewhere")) \
+        .where(100 * F.col("elsewhere") >= similarity.percent * F.col("size")).select("set_key")
     left = stored(_open(ranges.drop("first").join(covered, "set_key")).select("set_key", "group", "first").distinct())
     clusters = connected_components(left.select(F.col("group").alias("a"), F.col("first").alias("b")).distinct())
     return left.select("set_key", "group").distinct().join(clusters.withColumnRenamed("node", "group"), "group")
@@ -347,11 +386,7 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stored(texts.mapInArrow(_set_keys(similarity.words), "doc_id long, n_shingles long, set_key long"))
     owners = sets.where("set_key is not null").groupBy("set_key") \
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    same, own = Window.partitionBy("print"), Window.partitionBy("set_key")
-    shared = texts.where("doc_id is not null").mapInArrow(_fingerprint_rows(similarity), "set_key long, needed int, print long") \
-        .withColumn("alone", F.min("set_key").over(same) == F.max("set_key").over(same)) \
-        .where("not alone").drop("alone").distinct()
-    likely = stored(shared.withColumn("n", F.count("*").over(own)).where("n >= needed").drop("n"))
+    likely = stored(_likely_sets(texts.where("doc_id is not null"), similarity))
 
     wanted = stored(owners.join(likely.select("set_key").distinct(), "set_key").where("doc_id is not null"))
     sizes = wanted.select("set_key", "n_shingles")
