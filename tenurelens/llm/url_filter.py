@@ -37,7 +37,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture was blocked when it was fetched.
 
     `captures` has page_id, url and fetched_at.  Distinct (host, fetch time) pairs
-    are looked up, so a host with many pages is joined once per moment.  A capture
+    are looked up, so a host with many pages is joined once per moment, and only with
+    the intervals that touch its month.  A capture
     without a readable host or without a time matches no entry and is kept.
     Returns one row per capture: page_id, host, fetched_at, matched_domain,
     listed_at (both null without a match) and blocked.
@@ -46,8 +47,11 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     moments = pages.where("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
     labels = F.split("host", r"\.")
     parents = moments.select("host", "fetched_at", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("domain"))
-    decided = parents.join(validity_intervals(entries), "domain") \
+        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("domain"),
+        F.trunc("fetched_at", "month").alias("month"))
+    active = parents.select("domain", "month").distinct().join(validity_intervals(entries), "domain") \
+        .where("valid_from < add_months(month, 1) and (valid_to is null or valid_to > month)")
+    decided = parents.join(active, ["domain", "month"]) \
         .where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)") \
         .groupBy("host", "fetched_at").agg(F.max(F.struct(
             F.length("domain").alias("size"), "domain", "valid_from", "blocks")).alias("hit"))

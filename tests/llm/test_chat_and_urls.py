@@ -1,5 +1,6 @@
 import datetime
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,22 @@ def test_entries_active_at_fetch_time(spark):
     got = filter_urls(pages, entries).collect()
     assert sorted((r.page_id, r.blocked) for r in got) == sorted([(i, c[2]) for i, c in enumerate(cases)] * 2)
     assert filter_urls(pages.limit(0), entries.limit(0)).count() == 0
+
+
+def test_decisions_equal_a_search_of_the_whole_log(spark):
+    rng, start = random.Random(3), datetime.date(2023, 11, 20)
+    names = ["a.org", "b.a.org", "c.b.a.org", "d.net"]
+    log = {(rng.choice(names), start + datetime.timedelta(rng.randrange(200))): rng.choice(["block", "allow"]) for _ in range(60)}
+    pages = [(i, f"http://{rng.choice([*names, 'x.c.b.a.org', 'e.com'])}/{i}", start + datetime.timedelta(rng.randrange(230)))
+             for i in range(400)]
+
+    def decided(url, day):
+        host = url.split("/")[2].split(".")
+        for i in range(len(host)):
+            entries = [(d, a) for (name, d), a in log.items() if name == ".".join(host[i:]) and d <= day]
+            if entries:
+                return max(entries)[1] == "block"
+        return False
+    got = filter_urls(spark.createDataFrame(pages, "page_id long, url string, fetched_at date"), spark.createDataFrame(
+        [(name, action, day) for (name, day), action in log.items()], "domain string, action string, listed_at date"))
+    assert sorted((r.page_id, r.blocked) for r in got.collect()) == [(i, decided(url, day)) for i, url, day in pages]
