@@ -3,19 +3,24 @@
 Vectors lie in blocks with one array per dimension.  A query's scores grow a few
 dimensions at a time.  What the remaining dimensions can still add is bounded by
 the lengths of the remaining parts, and candidates whose bound falls below the
-k-th best certain score are dropped before the next step.
+k-th best certain score are dropped before the next step.  A task carries each
+query's best results from block to block, so later blocks start with their bound.
+
+Queries are taken a broadcast's worth at a time, one job each, so neither a plan nor
+a task's memory grows with their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenurelens.llm.working import stored
+from tenurelens.llm.working import settled, stored
 
 BLOCK_VECTORS = 4096
 STEP_DIMENSIONS = 8
@@ -53,21 +58,53 @@ def _rest_lengths(block: np.ndarray) -> np.ndarray:
     return np.sqrt(np.concatenate((np.cumsum(squares[::-1], axis=0)[::-1], np.zeros((1, block.shape[1])))))
 
 
-def best_in_block(query: np.ndarray, own_id: int, ids: np.ndarray, block: np.ndarray, rest: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors of a block for one query; ties go to smaller ids."""
-    alive = np.flatnonzero(ids != own_id)
+def best_in_block(query: np.ndarray, mass: np.ndarray, own_id: int, ids: np.ndarray, block: np.ndarray, rest: np.ndarray,
+                  k: int, known: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best of a block's vectors and the `known` results; ties go to smaller ids.
+
+    `mass` and `rest` are the remaining lengths of the query and of the vectors.
+    """
+    floor = known[1].min() if len(known[1]) == k else -np.inf
+    alive = np.flatnonzero((ids != own_id) & (rest[0] * mass[0] * (1 + 1e-9) + 1e-6 >= floor))
     score = np.zeros(len(alive), np.int64)
-    mass = _rest_lengths(query[:, None])[:, 0]
     for step, at in enumerate(range(0, len(block), STEP_DIMENSIONS)):
+        if not len(alive):
+            return known
         score += query[at:at + STEP_DIMENSIONS] @ block[at:at + STEP_DIMENSIONS, alive]
+        reach = rest[step + 1, alive] * mass[step + 1] * (1 + 1e-9) + 1e-6
+        certain, bar = score - reach, floor
         if len(alive) > k:
-            reach = rest[step + 1, alive] * mass[step + 1] * (1 + 1e-9) + 1e-6
-            certain = score - reach
-            bar = np.partition(certain, len(certain) - k)[len(certain) - k]
-            kept = score + reach >= bar
-            alive, score = alive[kept], score[kept]
-    order = np.lexsort((ids[alive], -score))[:k]
-    return ids[alive[order]], score[order]
+            bar = max(bar, np.partition(certain, len(certain) - k)[len(certain) - k])
+        kept = score + reach >= bar
+        alive, score = alive[kept], score[kept]
+    found, score = np.concatenate((known[0], ids[alive])), np.concatenate((known[1], score))
+    order = np.lexsort((found, -score))[:k]
+    return found[order], score[order]
+
+
+def _best_per_task(k: int):
+    """The k best results of each query among the vector blocks of one task."""
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for r in range(len(batch)):
+                ids, values, their_ids, theirs = (np.frombuffer(batch.column(c)[r].as_buffer(), np.int64) for c in (
+                    "ids", "vectors", "query_ids", "query_vectors"))
+                block, asks = values.reshape(-1, len(ids)), theirs.reshape(-1, len(their_ids))
+                size = max(len(block), len(asks), 1)
+                block, asks = (np.pad(x, ((0, size - len(x)), (0, 0))) for x in (block, asks))
+                rest, mass = _rest_lengths(block), _rest_lengths(asks)
+                for i, own in enumerate(their_ids.tolist()):
+                    best[own] = best_in_block(asks[:, i], mass[:, i], own, ids, block, rest, k, best.get(own, none))
+        if best:
+            sizes = [len(ids) for ids, _ in best.values()]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(np.array(list(best), np.int64), sizes)),
+                *[pa.array(np.concatenate([found[c] for found in best.values()])) for c in (0, 1)]],
+                names=["query_id", "vec_id", "score"])
+    return run
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -79,33 +116,22 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     id is one query.  Returns query_id, rank from 1, vec_id and score; ties go to the
     smaller id.
     """
+    return settled(partial(_top_products, vectors, queries, k))
+
+
+def _top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     usable = "vec_id is not null and vector is not null"
     asked = queries.where(usable).select("vec_id", "vector").dropDuplicates(["vec_id"])
     parts = max(1, -(-asked.count() // BLOCK_VECTORS))
     query_blocks = stored(_packed(asked.repartition(parts, "vec_id")))
     numbers = sorted(r[0] for r in query_blocks.select("block").collect())
     blocks = _packed(vectors.where(usable).select("vec_id", "vector"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(len(batch)):
-                ids, values, their_ids, theirs = (np.frombuffer(batch.column(c)[r].as_buffer(), np.int64) for c in (
-                    "ids", "vectors", "query_ids", "query_vectors"))
-                block, asks = values.reshape(-1, len(ids)), theirs.reshape(-1, len(their_ids))
-                size = max(len(block), len(asks), 1)
-                block, asks = (np.pad(x, ((0, size - len(x)), (0, 0))) for x in (block, asks))
-                rest, found = _rest_lengths(block), []
-                for i, own in enumerate(their_ids.tolist()):
-                    best, score = best_in_block(asks[:, i], own, ids, block, rest, k)
-                    found.append((np.full(len(best), own), best, score))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                                 names=["query_id", "vec_id", "score"])
-    found = None
-    for at in range(0, max(1, len(numbers)), BROADCAST_BLOCKS):
+    def answered(at: int) -> DataFrame:
         some = query_blocks.where(F.col("block").isin(numbers[at:at + BROADCAST_BLOCKS])) \
             .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-        part = blocks.crossJoin(F.broadcast(some)).mapInArrow(run, "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+        found = blocks.crossJoin(F.broadcast(some)).mapInArrow(_best_per_task(k), "query_id long, vec_id long, score long")
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+            .select("query_id", "rank", "vec_id", "score")
+    return stored(*[answered(at) for at in range(0, max(1, len(numbers)), BROADCAST_BLOCKS)])

@@ -15,10 +15,14 @@ _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SINCE: list[list[DataFrame]] = []
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to a fresh folder under the session's shared folder and read it back."""
+def stored(df: DataFrame, *more: DataFrame) -> DataFrame:
+    """Write `df` to a fresh folder under the session's shared folder and read it back.
+
+    Further tables with the same columns are added one after another.
+    """
     path = work_path(df.sparkSession, "working", uuid.uuid4().hex)
-    df.write.parquet(path)
+    for part in (df, *more):
+        part.write.mode("append").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
     if _SINCE:

@@ -1,4 +1,5 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def test_odd_vectors_and_ties(spark):
     got = top_products(vectors, vectors.where("vec_id % 10 = 0"), k=4)
     assert sorted(map(tuple, got.collect())) == list(expected(rows, 10, 4))
     assert top_products(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_results_carry_over_blocks_and_query_groups(spark, monkeypatch):
+    monkeypatch.setattr("tenurelens.llm.vector_search.BLOCK_VECTORS", 8)
+    monkeypatch.setattr("tenurelens.llm.vector_search.BROADCAST_BLOCKS", 2)
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0, 1 + i % 5) for _ in range(20)]) for i in range(150)] + [(500 + i, [0.5] * 20) for i in range(20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2) \
+        .select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    got = top_products(vectors, vectors.where("vec_id % 3 = 0"), k=3)
+    assert sorted(map(tuple, got.collect())) == list(expected(rows, 3, 3))
