@@ -28,7 +28,7 @@ from tenurelens.operators import worklogs as wl
 from tenurelens.plans import analysis as an
 from tenurelens.plans import attrition_job as job
 from tenurelens.plans import features as feat
-from tenurelens.plans import history, overruns
+from tenurelens.plans import history, overruns, tuning
 from tenurelens.plans import publishing as pub
 from tenurelens.schemas import DAILY_SECONDS, ISSUE_TEXT
 from tenurelens.session import work_path
@@ -301,6 +301,26 @@ def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
                                 "probability", "prediction")
 
 
+def early_warning(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from each quarter who goes quiet by the next; store today's people with their probability."""
+    t = _t(spark, root)
+    table = write_parquet(history.early_warning_table(t.issues, t.worklogs, t.priorities, CFG),
+                          _fresh(spark, root, "early_warning_table"))
+    scores = an.fit_and_score(
+        table, F.lit(True), _out(spark, root, "early_warning_model"), _fresh(spark, root, "early_warning"),
+        feature_columns=(*CFG.feature_columns, *history.WEEK_COLUMNS), label_column="went_quiet",
+        keys=("as_of", "staff", "weeks")).scores
+    scored = scores.select("as_of", "staff", "weeks", F.col("label").cast("int").alias("went_quiet"), "probability")
+    today = scored.where(F.col("as_of") == F.lit(CFG.as_of)).select("staff", "probability")
+    tbl.snapshot_table(today, f"`{_namespace(spark, root)}`.early_warnings", "overwrite")
+    return scored
+
+
+def tune_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Compare penalties on people the models never saw; save the model with the best one."""
+    return tuning.tune_classifier(_stored_features(spark, root), _out(spark, root, "tuned_model"))
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return history.feature_drift(t.issues, t.worklogs, t.priorities, CFG)
@@ -479,6 +499,10 @@ def handover_plan(spark: SparkSession, root: str) -> DataFrame:
     return leaving.handover_plan(t.issues, t.worklogs, CFG.as_of, CFG.inactive_days)
 
 
+def departure_contagion(spark: SparkSession, root: str) -> DataFrame:
+    return leaving.departure_contagion(_t(spark, root).worklogs, CFG.as_of, CFG.inactive_days)
+
+
 # Approximate summaries
 
 def approx_active_authors_per_week(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""People who leave: how long they stayed, and who can take over their open issues."""
+"""People who leave: how long they stayed, who follows them, and who can take over their open issues."""
 
 from __future__ import annotations
 
@@ -69,6 +69,42 @@ def handover_plan(issues: DataFrame, worklogs: DataFrame, as_of: dt.date = dt.da
         "issue_seconds", "project_seconds")
 
 
+def departure_contagion(worklogs: DataFrame, as_of: dt.date = dt.date(2015, 4, 25), days: int = 25,
+                        months: int = 3) -> DataFrame:
+    """Per month, how many people had lost how many colleagues shortly before, and how many then left.
+
+    Colleagues have both logged work on one same issue before the month.  Someone leaves on
+    their last day, if that is more than `days` before `as_of`; months after the last full one
+    before `as_of` are left out, as nobody can be said to have left in them yet.  Only people
+    who left are paired with colleagues, and each pair is reduced to the first day that links it.
+    """
+    def month_after(date, n=1):
+        return F.add_months(F.trunc(date, "month"), n)
+
+    def each_month(first, last):
+        return F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month")
+
+    end = F.add_months(F.trunc(F.lit(as_of), "month"), -1)
+    on_issue = (worklogs.where("author IS NOT NULL AND startdate IS NOT NULL")
+                .groupBy("issueid", F.col("author").alias("staff"))
+                .agg(F.min(F.to_date("startdate")).alias("since"), F.max(F.to_date("startdate")).alias("until")))
+    people = (on_issue.groupBy("staff").agg(F.min("since").alias("first"), F.max("until").alias("last"))
+              .withColumn("left", F.datediff(F.lit(as_of), "last") > days))
+    left = (on_issue.join(people.where("left"), "staff")
+            .select("issueid", F.col("staff").alias("leaver"), F.col("last").alias("left_on")))
+    pairs = (on_issue.join(people, "staff").join(left, "issueid")
+             .where((F.col("last") >= month_after("left_on")) & (F.col("since") < month_after("left_on", months)))
+             .groupBy("staff", "last", "leaver", "left_on").agg(F.min("since").alias("since")))
+    lost = (pairs.select("staff", each_month(F.greatest(month_after("left_on"), month_after("since")),
+                                             F.least(month_after("left_on", months), F.trunc("last", "month"))))
+            .groupBy("staff", "month").agg(F.count("*").alias("lost_colleagues")))
+    present = people.select("staff", "left", "last", each_month(month_after("first"), F.least(F.trunc("last", "month"), end)))
+    return (present.join(lost, ["staff", "month"], "left")
+            .groupBy("month", F.coalesce("lost_colleagues", F.lit(0).cast("long")).alias("lost_colleagues"))
+            .agg(F.count("*").alias("people"),
+                 F.count_if(F.col("left") & (F.trunc("last", "month") == F.col("month"))).alias("leavers")))
+
+
 # Expected-result SQL (DuckDB), comparing all people of a project.
 _LABELS = """
 l AS (SELECT author AS staff,
@@ -107,3 +143,20 @@ SELECT id, assignee, CAST(row_number() OVER (PARTITION BY id ORDER BY issue_seco
        staff AS candidate, CAST(issue_seconds AS BIGINT) AS issue_seconds, CAST(project_seconds AS BIGINT) AS project_seconds
 FROM c QUALIFY place <= 3
 """
+
+DEPARTURE_CONTAGION_SQL = """
+WITH w AS (SELECT issueid, author AS staff, CAST(startdate AS DATE) AS d FROM worklogs
+           WHERE author IS NOT NULL AND startdate IS NOT NULL),
+p AS (SELECT staff, min(d) AS f, max(d) AS l, DATE '2015-04-25' - max(d) > 25 AS gone FROM w GROUP BY staff),
+m AS (SELECT CAST(unnest(generate_series(DATE '1990-01-01', DATE '2015-03-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+pm AS (SELECT month, staff, l, gone FROM m JOIN p ON f < month AND l >= month),
+c AS (SELECT pm.month, pm.staff, count(DISTINCT q.staff) AS lost
+      FROM pm JOIN w a ON a.staff = pm.staff AND a.d < pm.month
+      JOIN w b ON b.issueid = a.issueid AND b.d < pm.month
+      JOIN p q ON q.staff = b.staff AND q.gone AND q.staff <> pm.staff
+           AND q.l < pm.month AND q.l >= pm.month - INTERVAL 3 MONTH
+      GROUP BY ALL)
+SELECT month, coalesce(lost, 0) AS lost_colleagues, count(*) AS people,
+       count(*) FILTER (gone AND date_trunc('month', l) = month) AS leavers
+FROM pm LEFT JOIN c USING (month, staff) GROUP BY ALL
+"""

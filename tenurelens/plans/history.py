@@ -7,6 +7,8 @@ the later dates, so the repeated rows are person-days and not entries.
 * `feature_drift`: how the classifier's inputs are spread at each month end.
 * `forecast_table`: people still working on January 1 of each year, with their features
   on that day and whether they had gone quiet by late April, to test a forecast honestly.
+* `early_warning_table`: people still working at each quarterly snapshot, with the hours of
+  their last weeks and whether they had gone quiet by the next snapshot.
 """
 
 from __future__ import annotations
@@ -91,11 +93,55 @@ def forecast_table(issues: DataFrame, worklogs: DataFrame, priorities: DataFrame
              .distinct().orderBy("year").collect()] or [last_year]
     features = features_over_time(issues, worklogs, priorities, [dt.date(y, 1, 1) for y in years], 1, cfg) \
         .where("is_off = 0").select(F.year("as_of").alias("year"), "staff", *FEATURE_COLUMNS)
-    ends = [dt.date(y, *outcome) for y in years]
-    since = F.array_min(_dates_from(ends, F.date_add(F.to_date("created"), 1))).alias("since")
-    quiet = (logs.groupBy(F.col("author").alias("staff"), since).agg(F.max(F.to_date("startdate")).alias("last"))
-             .select("staff", "last", F.explode(_dates_from(ends, F.col("since"))).alias("end"))
-             .groupBy("staff", "end").agg(F.max("last").alias("last"))
-             .select("staff", F.year("end").alias("year"),
-                     F.when(F.datediff("end", "last") > cfg.inactive_days, 1).otherwise(0).alias("went_quiet")))
-    return features.join(quiet, ["staff", "year"])
+    quiet = _quiet_on(logs, [dt.date(y, *outcome) for y in years], 1, cfg)
+    return features.join(quiet.select("staff", F.year("end").alias("year"), "went_quiet"), ["staff", "year"])
+
+
+def _quiet_on(logs: DataFrame, ends: Sequence[dt.date], lag_days: int, cfg: FeatureConfig) -> DataFrame:
+    """staff, end and the inactivity label on that day, from work logs that counted by then."""
+    since = F.array_min(_dates_from(ends, F.date_add(F.to_date("created"), lag_days))).alias("since")
+    return (logs.groupBy(F.col("author").alias("staff"), since).agg(F.max(F.to_date("startdate")).alias("last"))
+            .select("staff", "last", F.explode(_dates_from(ends, F.col("since"))).alias("end"))
+            .groupBy("staff", "end").agg(F.max("last").alias("last"))
+            .select("staff", "end",
+                    F.when(F.datediff("end", "last") > cfg.inactive_days, 1).otherwise(0).alias("went_quiet")))
+
+
+WEEK_COLUMNS = tuple(f"seconds_week_{i}" for i in range(1, 14))
+
+
+def quarterly_snapshots(issues: DataFrame, worklogs: DataFrame, last: dt.date) -> list[dt.date]:
+    """Every third month's day like `last`, from the first row's creation up to `last`."""
+    created = issues.select("created").union(worklogs.select("created"))
+    first = created.agg(F.min(F.to_date("created"))).first()[0] or last
+    months = range(last.year * 12 + last.month - 1, first.year * 12 + first.month - 2, -3)
+    return sorted(d for d in (dt.date(n // 12, n % 12 + 1, last.day) for n in months) if d >= first) or [last]
+
+
+def early_warning_table(issues: DataFrame, worklogs: DataFrame, priorities: DataFrame,
+                        cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """as_of, staff, features, seconds of the last 13 weeks (also as an array) and went_quiet, for active people.
+
+    Snapshots are three months apart and end with the configured date, whose day must exist
+    in every month.  Week 1 is the seven days that end with the snapshot.  Each snapshot sees
+    only rows created by then; went_quiet is the label at the next one, null at the last.
+    """
+    dates = quarterly_snapshots(issues, worklogs, cfg.as_of)
+    logs = worklogs.where("author IS NOT NULL AND startdate IS NOT NULL")
+    features = features_over_time(issues, worklogs, priorities, dates, 0, cfg).where("is_off = 0").drop("is_off")
+    day, since = F.to_date("startdate"), F.to_date("created")
+    # Only the one or two snapshots whose weeks hold the day repeat an entry.
+    recent = F.filter(F.array(*[F.lit(d) for d in dates]),
+                      lambda d: (d >= since) & F.datediff(d, day).between(0, 7 * len(WEEK_COLUMNS) - 1))
+    week = F.floor(F.datediff("as_of", "day") / 7)
+    weeks = (logs.select(F.col("author").alias("staff"), day.alias("day"), "timeworked", F.explode(recent).alias("as_of"))
+             .groupBy("as_of", "staff")
+             .agg(*[F.sum(F.when(week == i, F.col("timeworked"))).alias(c) for i, c in enumerate(WEEK_COLUMNS)]))
+    following = F.create_map(*[F.lit(d) for pair in zip(dates[1:], dates) for d in pair]) if dates[1:] else None
+    quiet = _quiet_on(logs, dates, 0, cfg)
+    quiet = (quiet.select(F.try_element_at(following, F.col("end")).alias("as_of"), "staff", "went_quiet")
+             if following is not None else quiet.where("false").withColumnRenamed("end", "as_of"))
+    return (features.join(weeks, ["as_of", "staff"], "left").join(quiet, ["as_of", "staff"], "left")
+            .select("as_of", "staff", *cfg.feature_columns,
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in WEEK_COLUMNS], "went_quiet")
+            .withColumn("weeks", F.array(*WEEK_COLUMNS)))

@@ -59,6 +59,7 @@ CASES = [
     ("handover_plan", leaving.HANDOVER_PLAN_SQL),
     ("tenure_survival", leaving.TENURE_SURVIVAL_SQL),
     ("published_accuracy", reviews.PUBLISHED_ACCURACY_SQL),
+    ("departure_contagion", leaving.DEPARTURE_CONTAGION_SQL),
 ]
 
 
@@ -71,7 +72,8 @@ ODD_CASES = ["long_days", "days_off", "inactivity_label", "effort_stats", "pivot
              "workload_profile", "prepare_features_plan", "upsert_cells", "serve_cell_gets",
              "cells_to_profile", "serving_staleness", "lookup_family_versions",
              "person_week_activity", "name_variants", "monthly_inactivity", "label_backtest",
-             "project_inactivity", "effort_trend", "published_accuracy"]
+             "project_inactivity", "effort_trend", "published_accuracy",
+             "departure_contagion"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
