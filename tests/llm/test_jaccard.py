@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tenurelens.llm.components import connected_components
@@ -81,3 +82,18 @@ def test_components_of_chains_repeats_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (70, 70), (61, 50), (None, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(41)] + [(50, 50), (60, 50), (61, 50)]
+
+
+@pytest.mark.parametrize("percent", [67, 80, 90])
+def test_linked_sets_share_enough_of_few_fingerprints(percent):
+    likeness, random = Similarity(5, percent), np.random.default_rng(7)
+    for size in (3, 10, 57, 400, 3000):
+        for larger in {size, size * 100 // percent}:
+            common = -(-percent * (size + larger) // (100 + percent))
+            if common > size or common == larger:
+                continue
+            tokens = random.permutation(random.choice(1 << 40, size + larger - common, replace=False))
+            sides = [np.sort(tokens[:size]), np.sort(tokens[size - common:])]
+            known = [set(s[:likeness.fingerprints(len(s))[0]].tolist()) for s in sides]
+            assert len(known[0] & known[1]) >= max(likeness.fingerprints(len(s))[1] for s in sides) > 0
+            assert all(100 * len(k) <= 2 * (100 - percent) * len(s) + 200 for k, s in zip(known, sides, strict=True))
