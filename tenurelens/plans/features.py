@@ -30,35 +30,42 @@ def worklog_person_features(worklogs: DataFrame, cfg: FeatureConfig = DEFAULT_CO
     return attendance_measures(worklogs, cfg)
 
 
-def issue_person_features(issues: DataFrame, priorities: DataFrame,
-                          cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """staff, avg_timespent, diff_time and the share columns, for people with a known priority."""
+def issue_totals(issues: DataFrame, priorities: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, *by: str) -> DataFrame:
+    """Numbers of issues and sums of effort per staff and, where given, the columns `by`."""
     lookup = checked_broadcast(priorities.select(F.col("id").alias("priority"), "pname"))
     valid = effort_is_valid(F.col("timespent"), F.col("timeoriginalestimate"), cfg.outlier_factor)
     rows = (
         issues.where(F.col("assignee").isNotNull())
-        .select(F.col("assignee").alias("staff"), "issuetype", "priority",
+        .select(F.col("assignee").alias("staff"), *by, "issuetype", "priority",
                 cleaned(F.col("timespent"), valid).alias("spent"),
                 cleaned(F.col("timeoriginalestimate"), valid).alias("estimate"))
         .join(lookup, "priority", "left")
     )
     counts = [F.count_if(F.col("pname") == name).alias(f"n_{c}") for name, c in cfg.priority_columns]
     counts += [F.count_if(F.col("issuetype") == t).alias(f"n_issuetype{t}") for t in cfg.issue_types]
-    per = (rows.groupBy("staff")
-           .agg(F.count(F.lit(1)).alias("n_all"), F.count("pname").alias("n_known"),
-                F.sum("spent").alias("sum_spent"), F.sum("estimate").alias("sum_estimate"),
-                *counts)
-           .where(F.col("n_known") > 0))
+    return rows.groupBy("staff", *by).agg(
+        F.count(F.lit(1)).alias("n_all"), F.count("pname").alias("n_known"),
+        F.sum("spent").alias("sum_spent"), F.sum("estimate").alias("sum_estimate"), *counts)
+
+
+def issue_measures(totals: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG, *by: str) -> DataFrame:
+    """staff, the columns `by`, avg_timespent, diff_time and the share columns, where a priority is known."""
     shares = [(F.col(f"n_{c}") / F.col("n_known")).alias(c) for _, c in cfg.priority_columns]
     shares += [(F.col(f"n_issuetype{t}") / F.col("n_all")).alias(f"issuetype{t}") for t in cfg.issue_types]
-    return per.select(
-        "staff",
+    return totals.where(F.col("n_known") > 0).select(
+        "staff", *by,
         F.expr("sum_spent div n_all").alias("avg_timespent"),
         F.abs(F.col("sum_spent") - F.col("sum_estimate")).alias("diff_time"),
         *shares,
     )
 
 
+def issue_person_features(issues: DataFrame, priorities: DataFrame,
+                          cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """staff, avg_timespent, diff_time and the share columns, for people with a known priority."""
+    return issue_measures(issue_totals(issues, priorities, cfg), cfg)
+
+
 def prepare_features(issues: DataFrame, worklogs: DataFrame, priorities: DataFrame,
                      cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """One 47-column row per person: measures, shares, inactivity label.

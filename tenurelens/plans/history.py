@@ -1,8 +1,8 @@
 """Feature tables as of several past dates, built in one plan, and what they show.
 
 `features_over_time` gives each person one row per date, from the rows that had been
-created by then.  Work logs are summed per person and day before they are repeated for
-the later dates, so the repeated rows are person-days and not entries.
+created by then.  What each date adds is summed per person, and running totals give the
+state on it, so neither entries nor days are repeated for the later dates.
 
 * `feature_drift`: how the classifier's inputs are spread at each month end.
 * `forecast_table`: people still working on January 1 of each year, with their features
@@ -20,33 +20,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenurelens.config import DEFAULT_CONFIG, FEATURE_COLUMNS, FeatureConfig
-from tenurelens.operators.worklogs import attendance_measures
-from tenurelens.plans.features import issue_person_features
+from tenurelens.functions import calendar as cal
+from tenurelens.plans.features import issue_measures, issue_totals
 
 
 def _dates_from(dates: Sequence[dt.date], first: Column) -> Column:
     return F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d >= first)
 
 
+def _running(rows: DataFrame, *keys: str) -> DataFrame:
+    """Totals of the other columns up to each `since`, and the `until` from which the next ones hold."""
+    order = Window.partitionBy(*keys).orderBy("since")
+    return rows.select(*keys, "since", F.lead("since").over(order).alias("until"),
+                       *[F.sum(c).over(order).alias(c) for c in rows.columns if c not in (*keys, "since")])
+
+
+def _attendance_over_time(days: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """staff, since, until and the measures of attendance that hold in between, for people with an interior week.
+
+    `days` has staff, log_date, since and the seconds that were added to the day then.
+    """
+    def week(log_date: Column) -> Column:
+        day = cal.work_date(log_date, cfg.day_shift)
+        return F.struct(cal.week_year(day, cfg.iso_year).alias("year"), cal.week_number(day).alias("number"))
+
+    added = Window.partitionBy("staff", "log_date").orderBy("since")
+    weekend = cal.is_weekend(cal.work_date(F.col("log_date"), cfg.day_shift))
+    states = (days.withColumn("new", F.row_number().over(added) == 1)
+              .withColumn("long", F.coalesce(~weekend & (F.sum("seconds").over(added) > cfg.long_day_seconds), F.lit(False)).cast("int"))
+              .withColumn("long", F.col("long") - F.coalesce(F.lag("long").over(added), F.lit(0))))
+    changes = states.groupBy("staff", week(F.col("log_date")).alias("week"), "since").agg(
+        F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date"),
+        F.count_if(F.col("new") & weekend).alias("weekend_days"), F.sum("long").alias("long_days"),
+        F.count_if(F.col("new") & ~weekend).alias("worked"))
+    # A week counts from its first weekday on; each day worked in it is one day off less.
+    order = Window.partitionBy("staff", "week").orderBy("since")
+    begins = ((F.col("worked") > 0) & (F.sum("worked").over(order) == F.col("worked"))).cast("int")
+    person = changes.withColumn("weeks", begins).groupBy("staff", "since").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        *[F.sum(c).alias(c) for c in ("weekend_days", "long_days", "weeks", "worked")])
+    so_far = Window.partitionBy("staff").orderBy("since")
+    totals = person.select("staff", "since", F.lead("since").over(so_far).alias("until"),
+                           F.min("first_date").over(so_far).alias("first_date"), F.max("last_date").over(so_far).alias("last_date"),
+                           *[F.sum(c).over(so_far).alias(c) for c in ("weekend_days", "long_days", "weeks", "worked")])
+    # The first and the last week are left out, as they stood at the time.
+    edges = totals.select("staff", F.col("since").alias("at"),
+                          F.explode(F.array_distinct(F.array(week(F.col("first_date")), week(F.col("last_date"))))).alias("week"))
+    outer = (edges.join(_running(changes.select("staff", "week", "since", "worked"), "staff", "week"), ["staff", "week"])
+             .where((F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))) & (F.col("worked") > 0))
+             .groupBy("staff", F.col("at").alias("since")).agg(F.count("*").alias("outer_weeks"), F.sum("worked").alias("outer_worked")))
+    weeks = F.col("weeks") - F.coalesce("outer_weeks", F.lit(0))
+    return totals.join(outer, ["staff", "since"], "left").where(weeks > 0).select(
+        "staff", "since", "until", "last_date",
+        F.nullif("weekend_days", F.lit(0)).alias("times_sat_sun"), F.nullif("long_days", F.lit(0)).alias("times_ten"),
+        (cfg.week_length * weeks - F.col("worked") + F.coalesce("outer_worked", F.lit(0))).alias("num_daysoff"))
+
+
 def features_over_time(issues: DataFrame, worklogs: DataFrame, priorities: DataFrame, dates: Sequence[dt.date],
                        lag_days: int = 0, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """as_of, staff, the feature columns and is_off, for each of `dates`.
 
     A row counts from `lag_days` after the day it was created.
     """
-    def dated(rows: DataFrame, person: str) -> DataFrame:
-        each = rows.withColumn("_as_of", F.explode(_dates_from(dates, F.col("_since"))))
-        return each.withColumn(person, F.struct(F.col("_as_of").alias("as_of"), F.col(person).alias("name")))
-
-    since = F.array_min(_dates_from(dates, F.date_add(F.to_date("created"), lag_days))).alias("_since")
-    days = (worklogs.where("author IS NOT NULL AND startdate IS NOT NULL")
-            .groupBy("author", F.to_date("startdate").alias("startdate"), since)
-            .agg(F.sum("timeworked").alias("timeworked")))
-    effort = issues.where("assignee IS NOT NULL").select(
-        "assignee", "issuetype", "priority", "timespent", "timeoriginalestimate", since)
-    people = attendance_measures(dated(days, "author"), cfg, F.col("staff.as_of"))
-    return people.join(issue_person_features(dated(effort, "assignee"), priorities, cfg), "staff").select(
-        "staff.as_of", F.col("staff.name").alias("staff"), *cfg.feature_columns, "is_off")
+    since = F.array_min(_dates_from(dates, F.date_add(F.to_date("created"), lag_days)))
+    days = (worklogs.where("author IS NOT NULL AND startdate IS NOT NULL").withColumn("since", since).where("since IS NOT NULL")
+            .groupBy(F.col("author").alias("staff"), cal.log_date(F.col("startdate")).alias("log_date"), "since")
+            .agg(F.sum("timeworked").alias("seconds")))
+    totals = issue_totals(issues.withColumn("since", since).where("since IS NOT NULL"), priorities, cfg, "since")
+    effort = issue_measures(_running(totals, "staff"), cfg, "since", "until").withColumnsRenamed({"since": "from", "until": "to"})
+    both = _attendance_over_time(days, cfg).join(effort, "staff")
+    held = F.filter(_dates_from(dates, F.greatest("since", "from")),
+                    lambda d: F.coalesce(d < F.least("until", "to"), F.lit(True)))
+    label = F.when(F.datediff("as_of", "last_date") > cfg.inactive_days, 1).otherwise(0).alias("is_off")
+    return both.withColumn("as_of", F.explode(held)).select("as_of", "staff", *cfg.feature_columns, label)
 
 
 def month_ends(issues: DataFrame, worklogs: DataFrame) -> list[dt.date]:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import normalise
 from tenurelens import entrypoints as ep
-from tenurelens.config import FEATURE_COLUMNS
+from tenurelens.config import DEFAULT_CONFIG, FEATURE_COLUMNS
 from tenurelens.operators import model as m
 from tenurelens.plans import analysis, attrition_job, history
 from tenurelens.plans.features import features_before_year, prepare_features
@@ -122,3 +124,26 @@ def test_resume_refuses_other_parameters(spark, data_root, tmp_path):
     attrition_job.run_attrition_job(spark, t, str(tmp_path / "run"), stop_after="snapshot")
     with pytest.raises(ValueError, match="other parameters"):
         attrition_job.run_attrition_job(spark, t, str(tmp_path / "run"), version=1, stop_after="snapshot")
+
+
+def test_late_entries_change_only_later_dates(spark):
+    # Made-up entries of three people, many of them written months late or corrected by negative seconds.
+    rng, day = random.Random(5), dt.datetime(2014, 12, 1)
+    logs = [(i, rng.choice("abc"), day + dt.timedelta(days=rng.randrange(60)), rng.choice([9000, 30000, 40000, -20000]),
+             day + dt.timedelta(days=rng.randrange(200))) for i in range(300)]
+    work = [(i, rng.choice("abc"), rng.choice(["1", "3"]), rng.choice(["1", "2", None]), rng.choice([50, 900, None]), 100,
+             day + dt.timedelta(days=rng.randrange(200))) for i in range(60)]
+    worklogs = spark.createDataFrame(logs, "id long, author string, startdate timestamp_ntz, timeworked long, created timestamp_ntz")
+    issues = spark.createDataFrame(work, "id long, assignee string, issuetype string, priority string, timespent long, "
+                                         "timeoriginalestimate long, created timestamp_ntz")
+    priorities = spark.createDataFrame([("1", "Blocker"), ("2", "Major")], "id string, pname string")
+    dates = [dt.date(2014, 12, 20), dt.date(2015, 1, 10), dt.date(2015, 2, 1), dt.date(2015, 4, 1), dt.date(2015, 7, 1)]
+    table = history.features_over_time(issues, worklogs, priorities, dates)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode")], "rows are repeated for each date before a shuffle"
+    got = table.collect()
+    for date in dates:
+        known = F.to_date("created") <= F.lit(date)
+        want = prepare_features(issues.where(known), worklogs.where(known), priorities, replace(DEFAULT_CONFIG, as_of=date)).collect()
+        assert normalise([r[1:] for r in got if r.as_of == date]) == normalise(want)
+    assert len(got) > 9
