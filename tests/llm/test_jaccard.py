@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tenurelens.llm.components import connected_components
-from tenurelens.llm.jaccard import Similarity, near_duplicates
+from tenurelens.llm.jaccard import Similarity, _near_sets, near_duplicates, set_pieces
 
 from .texts import document_frame, odd_documents, prose
 
@@ -97,3 +97,27 @@ def test_linked_sets_share_enough_of_few_fingerprints(percent):
             known = [set(s[:likeness.fingerprints(len(s))[0]].tolist()) for s in sides]
             assert len(known[0] & known[1]) >= max(likeness.fingerprints(len(s))[1] for s in sides) > 0
             assert all(100 * len(k) <= 2 * (100 - percent) * len(s) + 200 for k, s in zip(known, sides, strict=True))
+
+
+@pytest.mark.parametrize("percent", [67, 80, 90])
+def test_linked_sets_share_enough_pieces(percent):
+    likeness, random = Similarity(5, percent), np.random.default_rng(8)
+    for size in [*range(3, 40), 57, 127, 128, 129, 400, 3000]:
+        for larger in {size, size + 1, size * 100 // percent}:
+            common = -(-percent * (size + larger) // (100 + percent))
+            if common > size or common == larger:
+                continue
+            tokens = random.permutation(random.integers(0, 1 << 64, size + larger - common, np.uint64))
+            ways = [[(needed, set(pieces.tolist())) for needed, pieces in set_pieces(np.sort(t), likeness)]
+                    for t in (tokens[:size], tokens[size - common:])]
+            for one, other in (ways, ways[::-1]):
+                assert any(len(pieces & theirs) >= needed for needed, pieces in one for _, theirs in other)
+
+
+def test_texts_made_of_common_phrases_are_not_candidates(spark):
+    chooser = random.Random(3)
+    phrases = [" ".join(f"w{chooser.randrange(10 ** 6)}" for _ in range(8)) for _ in range(300)]
+    rows = [(i, " ".join(chooser.choices(phrases, k=40))) for i in range(400)]
+    rows += [(1000 + i, f"{rows[i][1]} one more") for i in range(5)]
+    near = _near_sets(document_frame(spark, rows).select("text"), 320 * len(rows), Similarity(3, 90))
+    assert 10 <= near.count() <= 40
