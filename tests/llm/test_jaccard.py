@@ -1,11 +1,14 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tenurelens.llm.components import connected_components
 from tenurelens.llm.jaccard import Similarity, _near_sets, near_duplicates, set_pieces
+from tenurelens.llm.words import hashed_words, word_bytes
 
 from .texts import document_frame, odd_documents, prose
 
@@ -121,3 +124,15 @@ def test_texts_made_of_common_phrases_are_not_candidates(spark):
     rows += [(1000 + i, f"{rows[i][1]} one more") for i in range(5)]
     near = _near_sets(document_frame(spark, rows).select("text"), 320 * len(rows), Similarity(3, 90))
     assert 10 <= near.count() <= 40
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([prose(i, 300) for i in range(20)] * 150)
+    tracemalloc.start()
+    try:
+        words = sum(len(part.words) for part in hashed_words(texts, word_bytes("unspaced")))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 20 * 150 * 300 and texts.nbytes > 4_000_000
+    assert peak < 32_000_000
